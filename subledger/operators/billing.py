@@ -26,6 +26,7 @@ from subledger.functions.dates import first_of_month
 from subledger.functions.money import to_money
 from subledger.operators.audit import stamp_inserted
 from subledger.operators.keys import max_key, number_rows
+from subledger.session import cut_lineage
 
 
 def in_force(start: Column, end: Column, day: Column) -> Column:
@@ -90,6 +91,8 @@ def bill(subscribers: DataFrame, subscriptions: DataFrame, services: DataFrame,
     if subscriber_id is not None:
         # The subscriber must exist for a charge to be written.
         charges = charges.join(subscribers.select(F.col("id").alias("subscriber_id")), "subscriber_id", "left_semi")
+    # The balances, the ledger rows and the report all read the charges: compute them once.
+    charges = cut_lineage(charges)
     updated = apply_charges(subscribers, charges)
     ledger = ledger_entries(charges.withColumn("payment_date", F.lit(first_of_month(year, month))), payments, actor, at)
     return BillingRun(updated.drop("charge"), ledger, updated.select("id", "balance", "charge"))
@@ -116,7 +119,7 @@ def unbilled_charges(subscriptions: DataFrame, services: DataFrame, payments: Da
 def resume_billing(subscribers: DataFrame, subscriptions: DataFrame, services: DataFrame, payments: DataFrame,
                    month: int, year: int, actor: str, at: dt.datetime) -> BillingRun:
     """Bill only the subscribers whose charge for the month is not in the ledger yet."""
-    pending = unbilled_charges(subscriptions, services, payments, month, year)
+    pending = cut_lineage(unbilled_charges(subscriptions, services, payments, month, year))
     updated = apply_charges(subscribers, pending.select("subscriber_id", "amount"))
     ledger = ledger_entries(pending, payments, actor, at)
     return BillingRun(updated.drop("charge"), ledger, pending)
@@ -153,7 +156,7 @@ def backfill_year(subscribers: DataFrame, subscriptions: DataFrame, services: Da
     separate runs would. The window is partitioned by subscriber and holds at
     most twelve rows each.
     """
-    monthly = charges_by_month(subscriptions, services, year)
+    monthly = cut_lineage(charges_by_month(subscriptions, services, year))
     starting = subscribers.select(F.col("id").alias("subscriber_id"), F.col("balance").alias("start_balance"))
     running = monthly.join(starting, "subscriber_id").withColumn(
         "running_balance",
