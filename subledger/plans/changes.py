@@ -128,7 +128,8 @@ def subscribe_by_name(spark: SparkSession, root: str, subscriber_id: int = 2, se
     subscriptions = snap.table("subscriptions")
     new_rows = changes.subscribe_by_name(subscriptions, snap.table("services"), snap.table("packages"),
                                          subscriber_id, service_name, package_name, start, end)
-    keyed = fill_surrogate_keys(new_rows, subscriptions, ["id"])
+    keyed = fill_surrogate_keys(new_rows.withColumn("subscription_id", F.lit(None).cast("bigint")), subscriptions,
+                                ["id"])
     stamped = stamp_inserted(keyed, "subscriptions", actor or job_actor(spark), job_clock())
     published = publish(spark, {"new_subscriptions": stamped}, base=snap, appended={"subscriptions": stamped})
     return spark.read.parquet(*published.path("new_subscriptions")).select(
