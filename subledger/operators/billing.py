@@ -55,11 +55,22 @@ def monthly_charges(subscriptions: DataFrame, services: DataFrame, month: int, y
 @dataclass
 class BillingRun:
     """Outcome of a billing run: the new subscribers table, the ledger rows to
-    append, and the per-subscriber report (id, balance, charge)."""
+    append, and the charges (subscriber_id, amount[, payment_date]) they come
+    from, materialised once so every output reads the same figures."""
 
     subscribers: DataFrame
     ledger_rows: DataFrame
-    report: DataFrame
+    charges: DataFrame
+
+    def report(self, subscribers: DataFrame | None = None) -> DataFrame:
+        """id, balance, charge per subscriber (charge NULL when not billed).
+
+        Pass the published subscribers table to report the stored balances.
+        """
+        base = (subscribers if subscribers is not None else self.subscribers).select("id", "balance")
+        per_subscriber = self.charges.groupBy(F.col("subscriber_id").alias("id")).agg(
+            to_money(F.sum("amount")).alias("charge"))
+        return base.join(per_subscriber, "id", "left").select("id", "balance", "charge")
 
 
 def apply_charges(subscribers: DataFrame, charges: DataFrame) -> DataFrame:
@@ -95,7 +106,7 @@ def bill(subscribers: DataFrame, subscriptions: DataFrame, services: DataFrame,
     charges = cut_lineage(charges)
     updated = apply_charges(subscribers, charges)
     ledger = ledger_entries(charges.withColumn("payment_date", F.lit(first_of_month(year, month))), payments, actor, at)
-    return BillingRun(updated.drop("charge"), ledger, updated.select("id", "balance", "charge"))
+    return BillingRun(updated.drop("charge"), ledger, charges)
 
 
 def unbilled_charges(subscriptions: DataFrame, services: DataFrame, payments: DataFrame,
@@ -153,8 +164,8 @@ def backfill_year(subscribers: DataFrame, subscriptions: DataFrame, services: Da
     """Twelve monthly runs in order, computed as one job.
 
     Running balances are checked month by month against DECIMAL(10,2), as twelve
-    separate runs would. The window is partitioned by subscriber and holds at
-    most twelve rows each.
+    separate runs would; the window is partitioned by subscriber and holds at
+    most twelve rows each. ``charges`` holds one row per subscriber and month.
     """
     monthly = cut_lineage(charges_by_month(subscriptions, services, year))
     starting = subscribers.select(F.col("id").alias("subscriber_id"), F.col("balance").alias("start_balance"))
@@ -162,20 +173,22 @@ def backfill_year(subscribers: DataFrame, subscriptions: DataFrame, services: Da
         "running_balance",
         to_money(F.col("start_balance") + F.sum("amount").over(
             Window.partitionBy("subscriber_id").orderBy("month").rowsBetween(Window.unboundedPreceding, 0))))
-    per_subscriber = running.groupBy("subscriber_id").agg(
-        F.count(F.lit(1)).cast("int").alias("months_billed"),
-        F.sum("amount").cast("decimal(12,2)").alias("total_charged"),
+    final = running.groupBy(F.col("subscriber_id").alias("id")).agg(
         F.max_by("running_balance", "month").alias("final_balance"))
-    report = subscribers.select("id", "balance").join(
-        per_subscriber.withColumnRenamed("subscriber_id", "id"), "id", "left").select(
-        "id",
-        F.coalesce("months_billed", F.lit(0)).alias("months_billed"),
-        F.coalesce("total_charged", F.lit(0).cast("decimal(12,2)")).alias("total_charged"),
-        F.coalesce("final_balance", "balance").alias("balance"))
-    new_subscribers = subscribers.drop("balance").join(report.select("id", "balance"), "id").select(
-        *subscribers.columns)
+    new_subscribers = subscribers.join(final, "id", "left").withColumn(
+        "balance", F.coalesce("final_balance", "balance")).select(*subscribers.columns)
     ledger = ledger_entries(monthly.withColumnRenamed("month", "payment_date"), payments, actor, at)
-    return BillingRun(new_subscribers, ledger, report)
+    return BillingRun(new_subscribers, ledger, monthly)
+
+
+def year_report(subscribers: DataFrame, monthly: DataFrame) -> DataFrame:
+    """id, months_billed, total_charged (DECIMAL(12,2)), balance from a year's monthly charges."""
+    per_subscriber = monthly.groupBy(F.col("subscriber_id").alias("id")).agg(
+        F.count(F.lit(1)).cast("int").alias("months_billed"),
+        F.sum("amount").cast("decimal(12,2)").alias("total_charged"))
+    return subscribers.select("id", "balance").join(per_subscriber, "id", "left").select(
+        "id", F.coalesce("months_billed", F.lit(0)).alias("months_billed"),
+        F.coalesce("total_charged", F.lit(0).cast("decimal(12,2)")).alias("total_charged"), "balance")
 
 
 def revenue_by_service(subscriptions: DataFrame, services: DataFrame, year: int) -> DataFrame:

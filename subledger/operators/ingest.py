@@ -22,6 +22,7 @@ from subledger.operators.audit import stamp_inserted
 from subledger.operators.constraints import conform, missing_required, present_values, repeated_values, with_flag
 from subledger.operators.keys import max_key, number_rows
 from subledger.operators.screening import ages, in_arrears, payment_totals, underage
+from subledger.session import cut_lineage
 
 
 @dataclass
@@ -68,7 +69,8 @@ def ingest_subscribers(batch: DataFrame, subscribers: DataFrame, underpaying: Da
         (F.col("__dup_id"), "duplicate_key"),
         (F.col("__dup_phone"), "duplicate_phone"))
     judged = rows.withColumn("reject_reason", reason).withColumn("accepted", F.col("reject_reason").isNull())
-    judged = judged.drop("__underpaid", "__dup_id", "__dup_phone")
+    # Frozen once: every later branch (ids in use, numbering, verdicts) reads these rows.
+    judged = cut_lineage(judged.drop("__underpaid", "__dup_id", "__dup_phone"))
     taken = _union_ids(subscribers.select("id"), judged.select("id"))
     fresh = number_rows(judged.where(F.col("accepted") & F.col("id").isNull()).drop("id"),
                         ["received_at", "name", "phone", "address", "balance", "suspended", "last_payment_date",
@@ -110,6 +112,7 @@ def ingest_subscription_requests(requests: DataFrame, subscriptions: DataFrame,
     judged = cands.withColumn("package_id", F.when(F.col("__n_packages") == 1, F.col("__package_id"))).withColumn(
         "reject_reason", reason).withColumn("accepted", F.col("reject_reason").isNull()).drop(
         "__n_packages", "__package_id", "__last", "__total", "__known")
+    judged = cut_lineage(judged)
     order = ["received_at", "request_id", "service_id"]
     good = judged.where("accepted")
     numbered = number_rows(good, order, max_key(subscriptions), "id")
@@ -150,6 +153,7 @@ def ingest_movie_orders(batch: DataFrame, movie_orders: DataFrame, subscribers:
     cols = ["id", "subscriber_id", "movie_id", "order_date", "price", "received_at"]
     judged = rows.withColumn("reject_reason", reason).withColumn(
         "accepted", F.col("reject_reason").isNull()).select(*cols, "accepted", "reject_reason")
+    judged = cut_lineage(judged)
     taken = _union_ids(movie_orders.select("id"), judged.select("id"))
     fresh = number_rows(judged.where(F.col("accepted") & F.col("id").isNull()).drop("id"),
                         ["received_at", "subscriber_id", "movie_id", "order_date", "price"], max_key(taken), "id")

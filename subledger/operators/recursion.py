@@ -43,7 +43,8 @@ def package_walk(packages: DataFrame, seed: str = "tv", link: str = "id", patter
         fresh = step.join(found.select("id"), "id", "left_anti").select(
             "id", "name", "monthly_price", F.lit(depth).alias("depth")).dropDuplicates(["id"])
         fresh = cut_lineage(fresh)
-        found = cut_lineage(found.unionByName(fresh))
+        # Every piece of ``found`` is a written table, so the union never recomputes earlier rounds.
+        found = found.unionByName(fresh)
         frontier = fresh.select("id")
     return found
 
@@ -67,7 +68,8 @@ def transitive_closure(edges: DataFrame, src: str, dst: str, max_depth: int = MA
         extended = frontier.select("src", F.col("dst").alias("mid")).join(
             step_edges.select(F.col("src").alias("mid"), "dst"), "mid").select("src", "dst").distinct()
         fresh = cut_lineage(extended.join(found, ["src", "dst"], "left_anti").withColumn("hops", F.lit(hops)))
-        found = cut_lineage(found.unionByName(fresh))
+        # Every piece of ``found`` is a written table, so the union never recomputes earlier rounds.
+        found = found.unionByName(fresh)
         frontier = fresh
     return found
 

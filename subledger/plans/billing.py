@@ -90,7 +90,8 @@ def active_subscriptions(spark: SparkSession, root: str) -> DataFrame:
                                         BILLING_YEAR)
 
 
-def _run_and_publish(snap, run: billing.BillingRun):
+def _publish_run(snap, run: billing.BillingRun):
+    """Publish the new balances and the appended ledger rows together."""
     return publish(snap.spark, {"subscribers": run.subscribers}, base=snap, appended={"payments": run.ledger_rows})
 
 
@@ -98,16 +99,13 @@ def monthly_billing_run(spark: SparkSession, root: str, month: int = BILLING_MON
                         actor: str = BILLING_ACTOR) -> DataFrame:
     """Bill everyone for a month: publish new balances and the appended charge rows together.
 
-    Returns id, balance, charge from the published snapshot.
+    Returns id, balance (as published) and charge.
     """
     snap = open_snapshot(spark, root)
-    subscribers = snap.business("subscribers")
-    run = billing.bill(subscribers, snap.table("subscriptions"), snap.table("services"), snap.table("payments"),
-                       month, year, actor, job_clock())
-    # The report needs the charge, which the snapshot does not store: freeze it next to the tables.
-    published = publish(spark, {"subscribers": run.subscribers, "billing_report": run.report}, base=snap,
-                        appended={"payments": run.ledger_rows})
-    return spark.read.parquet(*published.path("billing_report"))
+    run = billing.bill(snap.business("subscribers"), snap.table("subscriptions"), snap.table("services"),
+                       snap.table("payments"), month, year, actor, job_clock())
+    published = _publish_run(snap, run)
+    return run.report(published.business("subscribers"))
 
 
 def bill_one_subscriber(spark: SparkSession, root: str, subscriber_id: int = 7, month: int = 1,
@@ -118,23 +116,23 @@ def bill_one_subscriber(spark: SparkSession, root: str, subscriber_id: int = 7,
     run = billing.bill(subscribers, snap.table("subscriptions"), snap.table("services"), snap.table("payments"),
                        month, year, actor, job_clock(), subscriber_id=subscriber_id)
     others = subscribers.where(F.col("id") != F.lit(subscriber_id))
-    published = publish(spark, {"subscribers": others.unionByName(run.subscribers), "billing_report": run.report},
-                        base=snap, appended={"payments": run.ledger_rows})
-    return spark.read.parquet(*published.path("billing_report"))
+    published = publish(spark, {"subscribers": others.unionByName(run.subscribers)}, base=snap,
+                        appended={"payments": run.ledger_rows})
+    mine = published.business("subscribers").where(F.col("id") == F.lit(subscriber_id))
+    return run.report(mine)
 
 
 def billing_restart_guard(spark: SparkSession, root: str, month: int = BILLING_MONTH, year: int = BILLING_YEAR,
                           actor: str = BILLING_ACTOR) -> DataFrame:
     """Resume a month's billing: charge only subscribers the ledger does not show as billed.
 
-    Returns the charges appended by this run (none when the month was finished).
+    Returns the charges this run appended (none when the month was finished).
     """
     snap = open_snapshot(spark, root)
     run = billing.resume_billing(snap.business("subscribers"), snap.table("subscriptions"), snap.table("services"),
                                  snap.table("payments"), month, year, actor, job_clock())
-    published = publish(spark, {"subscribers": run.subscribers, "billing_report": run.report}, base=snap,
-                        appended={"payments": run.ledger_rows})
-    return spark.read.parquet(*published.path("billing_report"))
+    _publish_run(snap, run)
+    return run.charges
 
 
 def billing_backfill_year(spark: SparkSession, root: str, year: int = 2022, actor: str = BILLING_ACTOR) -> DataFrame:
@@ -142,9 +140,8 @@ def billing_backfill_year(spark: SparkSession, root: str, year: int = 2022, acto
     snap = open_snapshot(spark, root)
     run = billing.backfill_year(snap.business("subscribers"), snap.table("subscriptions"), snap.table("services"),
                                 snap.table("payments"), year, actor, job_clock())
-    published = publish(spark, {"subscribers": run.subscribers, "billing_report": run.report}, base=snap,
-                        appended={"payments": run.ledger_rows})
-    return spark.read.parquet(*published.path("billing_report"))
+    published = _publish_run(snap, run)
+    return billing.year_report(published.business("subscribers"), run.charges)
 
 
 def monthly_revenue_by_service(spark: SparkSession, root: str, year: int = 2022) -> DataFrame:

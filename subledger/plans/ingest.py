@@ -10,17 +10,14 @@ from pyspark.sql import functions as F
 from subledger.operators import ingest, screening
 from subledger.operators.audit import job_clock
 from subledger.plans.common import AS_OF, job_actor, open_snapshot
-from subledger.session import cut_lineage
 from subledger.sources.snapshots import publish
 
 
 def _publish(spark, snap, table: str, result: ingest.IngestResult, quarantine: str):
-    # Verdicts are frozen once so the appended rows, the quarantine and the report agree.
-    verdicts = cut_lineage(result.verdicts)
-    accepted = result.accepted
-    published = publish(spark, {quarantine: verdicts.where(~F.col("accepted")), f"{quarantine}_report": verdicts},
-                        base=snap, appended={table: accepted})
-    return spark.read.parquet(*published.path(f"{quarantine}_report"))
+    """Append accepted rows and write the quarantine in one snapshot; return the verdicts."""
+    verdicts = result.verdicts
+    publish(spark, {quarantine: verdicts.where(~F.col("accepted"))}, base=snap, appended={table: result.accepted})
+    return verdicts
 
 
 def subscriber_ingest(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:

@@ -69,13 +69,19 @@ def snapshot_root(spark: SparkSession) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and return a DataFrame over it.
-
-    Used by iterative jobs (recursive walks) and by key assignment, whose
-    numbering must not change if a task is recomputed after an executor loss.
+    """Write ``df`` once as Parquet in the shared checkpoint folder and return a DataFrame over it.
+
+    Used by iterative jobs (recursive walks), by key assignment, whose numbering
+    must not change if a task is recomputed after an executor loss, and where
+    several outputs read one expensive intermediate result. Unlike an RDD
+    checkpoint, the write computes the input once, and the re-read table has
+    real size statistics, so later joins can still be planned as broadcasts
+    when (and only when) it is small.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/lineage/{new_run_id()}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def new_run_id() -> str:

@@ -28,6 +28,7 @@ from subledger.session import new_run_id, snapshot_root
 from subledger.sources.tables import read_table, scan_table, table_path
 
 MANIFEST = "_manifest"
+MANIFEST_SCHEMA = "table_name string, paths string, schema string"
 
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
@@ -62,7 +63,7 @@ class Snapshot:
             if not _path_exists(spark, f"{manifest}/_SUCCESS"):
                 raise RuntimeError(f"snapshot {root} was never published")
             paths, schemas = {}, {}
-            for row in spark.read.json(manifest).collect():
+            for row in spark.read.schema(MANIFEST_SCHEMA).json(manifest).collect():
                 paths[row["table_name"]] = json.loads(row["paths"])
                 schemas[row["table_name"]] = T.StructType.fromJson(json.loads(row["schema"]))
             return cls(spark, root, paths, schemas, published=True)
@@ -122,9 +123,10 @@ def publish(spark: SparkSession, changed: dict[str, DataFrame], base: Snapshot |
         entries[name] = (paths, struct)
     rows = [(name, json.dumps(paths), json.dumps(struct.jsonValue()))
             for name, (paths, struct) in sorted(entries.items())]
-    manifest = spark.createDataFrame(rows, "table_name string, paths string, schema string")
+    manifest = spark.createDataFrame(rows, MANIFEST_SCHEMA)
     manifest.coalesce(1).write.mode("errorifexists").json(f"{folder}/{MANIFEST}")
-    return Snapshot.open(spark, folder)
+    return Snapshot(spark, folder, {n: p for n, (p, _) in entries.items()},
+                    {n: st for n, (_, st) in entries.items()}, published=True)
 
 
 def _null_of(data_type: T.DataType):
