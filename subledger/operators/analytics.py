@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from subledger.functions.dates import as_date, date_plus_days_utc, month_of
 from subledger.functions.money import zero_money
-from subledger.operators.billing import in_force
+from subledger.operators.billing import in_force, month_starts_in_force
 from subledger.operators.screening import payment_totals
 
 
@@ -119,3 +119,39 @@ def overlapping_subscriptions(subscriptions: DataFrame) -> DataFrame:
     counted = valid.join(by_end, [*grp, "end_date"]).join(by_start, [*grp, "start_date"])
     overlaps = F.col("starts_upto") - F.col("ends_before") - F.lit(1)
     return counted.select("id", *grp, overlaps.cast("bigint").alias("overlaps")).where(F.col("overlaps") > 0)
+
+
+def package_popularity(subscriptions: DataFrame, packages: DataFrame) -> DataFrame:
+    """Per subscribed package: subscriptions, distinct subscribers and the catalogue row."""
+    counts = subscriptions.where(F.col("package_id").isNotNull()).groupBy("package_id").agg(
+        F.count(F.lit(1)).alias("subscriptions"), F.countDistinct("subscriber_id").alias("subscribers"))
+    catalogue = packages.select(F.col("id").alias("package_id"), "name", "monthly_price")
+    return counts.join(catalogue, "package_id").select("package_id", "name", "monthly_price", "subscriptions",
+                                                       "subscribers")
+
+
+def monthly_churn(subscriptions: DataFrame, year: int) -> DataFrame:
+    """Per first-of-month day of ``year``: subscribers in force, those gone by the next month, and new ones.
+
+    A subscriber is in force on a day when any of its subscriptions is. Months
+    are expanded per subscription (at most 13 rows each, December's successor
+    included), reduced to distinct (subscriber, month) pairs, and compared with
+    the neighbouring month by a window per subscriber, so no pairs are formed.
+    """
+    spans = subscriptions.select("subscriber_id", "start_date", "end_date")
+    this_year = month_starts_in_force(spans, year).select("subscriber_id", "month")
+    next_jan = month_starts_in_force(spans, year + 1).where(F.col("month") == F.lit(dt.date(year + 1, 1, 1))).select(
+        "subscriber_id", "month")
+    dec_before = month_starts_in_force(spans, year - 1).where(F.col("month") == F.lit(dt.date(year - 1, 12, 1))).select(
+        "subscriber_id", "month")
+    active = this_year.unionByName(next_jan).unionByName(dec_before).distinct()
+    per_subscriber = Window.partitionBy("subscriber_id").orderBy("month")
+    marked = active.select(
+        "subscriber_id", "month",
+        (F.lead("month").over(per_subscriber) == F.add_months("month", 1)).alias("stays"),
+        (F.lag("month").over(per_subscriber) == F.add_months("month", -1)).alias("was_there"))
+    in_year = marked.where(F.year("month") == F.lit(year))
+    return in_year.groupBy("month").agg(
+        F.count(F.lit(1)).alias("active_subscribers"),
+        F.count(F.when(~F.coalesce("stays", F.lit(False)), F.lit(1))).alias("churned_next_month"),
+        F.count(F.when(~F.coalesce("was_there", F.lit(False)), F.lit(1))).alias("new_this_month"))

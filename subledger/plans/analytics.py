@@ -68,6 +68,40 @@ FROM subscriptions a JOIN subscriptions b
  AND b.start_date <= a.end_date AND a.start_date <= b.end_date
 GROUP BY a.id, a.subscriber_id, a.service_id
 """
+# Subscriptions, distinct subscribers and catalogue row per subscribed package.
+PACKAGE_POPULARITY_SQL = """
+SELECT s.package_id, p.name, p.monthly_price, count(*) AS subscriptions, count(DISTINCT s.subscriber_id) AS subscribers
+FROM subscriptions s JOIN packages p ON p.id = s.package_id GROUP BY s.package_id, p.name, p.monthly_price
+"""
+# Per month of 2022: subscribers in force on the first, those not in force a month later, and new ones.
+MONTHLY_CHURN_SQL = """
+WITH m AS (SELECT CAST(make_date(2022, k, 1) AS DATE) AS d FROM range(1, 13) t(k)),
+a AS (SELECT DISTINCT m.d, s.subscriber_id FROM m JOIN subscriptions s
+      ON s.start_date <= m.d AND (s.end_date IS NULL OR s.end_date >= m.d)),
+nxt AS (SELECT DISTINCT m.d, s.subscriber_id FROM m JOIN subscriptions s
+        ON s.start_date <= CAST(m.d + INTERVAL 1 MONTH AS DATE)
+       AND (s.end_date IS NULL OR s.end_date >= CAST(m.d + INTERVAL 1 MONTH AS DATE))),
+prv AS (SELECT DISTINCT m.d, s.subscriber_id FROM m JOIN subscriptions s
+        ON s.start_date <= CAST(m.d - INTERVAL 1 MONTH AS DATE)
+       AND (s.end_date IS NULL OR s.end_date >= CAST(m.d - INTERVAL 1 MONTH AS DATE)))
+SELECT a.d AS month, count(*) AS active_subscribers,
+       count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM nxt WHERE nxt.d = a.d AND nxt.subscriber_id = a.subscriber_id))
+         AS churned_next_month,
+       count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM prv WHERE prv.d = a.d AND prv.subscriber_id = a.subscriber_id))
+         AS new_this_month
+FROM a GROUP BY a.d
+"""
+
+
+def package_popularity(spark: SparkSession, root: str) -> DataFrame:
+    """Subscriptions and distinct subscribers per subscribed package."""
+    snap = open_snapshot(spark, root)
+    return analytics.package_popularity(snap.table("subscriptions"), snap.table("packages"))
+
+
+def monthly_churn(spark: SparkSession, root: str, year: int = 2022) -> DataFrame:
+    """Subscribers in force, leaving and arriving, per month of a year."""
+    return analytics.monthly_churn(open_snapshot(spark, root).table("subscriptions"), year)
 
 
 def subscriber_account_statement(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
