@@ -110,7 +110,7 @@ def monthly_billing_run(spark: SparkSession, root: str, month: int = BILLING_MON
 
 def bill_one_subscriber(spark: SparkSession, root: str, subscriber_id: int = 7, month: int = 1,
                         year: int = 2022, actor: str = BILLING_ACTOR) -> DataFrame:
-    """Bill one subscriber for a month (the reference call bills subscriber 7 for January 2022)."""
+    """Bill one subscriber for a month (by default subscriber 7 for January 2022)."""
     snap = open_snapshot(spark, root)
     subscribers = snap.business("subscribers")
     run = billing.bill(subscribers, snap.table("subscriptions"), snap.table("services"), snap.table("payments"),

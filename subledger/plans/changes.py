@@ -25,7 +25,7 @@ log = logging.getLogger(__name__)
 
 SUBSCRIBER_COLUMNS = "id, name, address, phone, balance, last_payment_date, suspended, date_of_birth"
 
-# The reference's literal subscriber, with an id and phone of its own.
+# The default literal subscriber row: an id and phone not in use, other columns defaulted.
 LITERAL_SUBSCRIBERS = ({"id": 1000000001, "name": "Test Person", "address": "1 Test St", "phone": "555-0100"},)
 
 # Subscribers after adding 10.00 to subscriber 123's balance.

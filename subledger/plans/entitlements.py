@@ -8,10 +8,10 @@ from subledger.operators import entitlements, recursion
 from subledger.plans.common import open_snapshot
 from subledger.session import cut_lineage
 
-# The two checks the reference expects to hold.
-REFERENCE_REQUESTS = (("seller", "services", "SELECT"), ("moderator_role", "services", "INSERT"))
-# The role the reference drops; it does not exist, so nothing changes.
-REFERENCE_DROPPED_ROLE = "author_role"
+# Two default checks, both expected to hold on the operator's grants.
+DEFAULT_REQUESTS = (("seller", "services", "SELECT"), ("moderator_role", "services", "INSERT"))
+# The default role to drop; no such role exists, so the report equals the current privileges.
+DEFAULT_DROPPED_ROLE = "author_role"
 
 _EXPANDED = """
 WITH e AS (
@@ -56,7 +56,7 @@ eff AS (
 # Privileges held directly or through roles.
 EFFECTIVE_PRIVILEGES_SQL = (_CURRENT.replace("WITH e AS", "WITH RECURSIVE e AS") + ","
                             + _CLOSURE.format(members="role_members") + _EFFECTIVE + "SELECT * FROM eff")
-# Held-or-not answers to the reference's two requests.
+# Held-or-not answers to the two default requests.
 CHECK_PRIVILEGES_SQL = EFFECTIVE_PRIVILEGES_SQL.rsplit("SELECT * FROM eff", 1)[0] + """
 SELECT q.principal, q.object, q.privilege, EXISTS (
   SELECT 1 FROM eff WHERE eff.principal = q.principal AND eff.object = lower(q.object)
@@ -99,13 +99,13 @@ def effective_privileges(spark: SparkSession, root: str) -> DataFrame:
     return _effective(open_snapshot(spark, root))
 
 
-def check_privileges(spark: SparkSession, root: str, requests=REFERENCE_REQUESTS) -> DataFrame:
+def check_privileges(spark: SparkSession, root: str, requests=DEFAULT_REQUESTS) -> DataFrame:
     """Answer (principal, table, privilege) requests against the effective privileges."""
     effective = cut_lineage(_effective(open_snapshot(spark, root)))
     return entitlements.check_privileges(spark, requests, effective)
 
 
-def without_role(spark: SparkSession, root: str, role: str = REFERENCE_DROPPED_ROLE) -> DataFrame:
+def without_role(spark: SparkSession, root: str, role: str = DEFAULT_DROPPED_ROLE) -> DataFrame:
     """Effective privileges as they would be with a role dropped (changes nothing)."""
     snap = open_snapshot(spark, root)
     return entitlements.without_role(snap.table("acl_events"), snap.table("role_members"), role)

@@ -1,4 +1,4 @@
-"""Read-only report jobs over the subscription tables, with the reference's parameters."""
+"""Read-only report jobs over the subscription tables, with their default parameters."""
 
 from __future__ import annotations
 

@@ -6,7 +6,7 @@ import pytest
 
 from subledger.operators import entitlements, recursion
 
-# Made-up principals and events in the shape of the reference's grants.
+# Made-up principals and events, shaped like an operator's grant script.
 EVENTS = [
     (1, "GRANT", "dba", None, "*", "ALL"),
     (2, "GRANT", "client", None, "payments", "SELECT"),
