@@ -149,9 +149,12 @@ def snapshot_violations(tables: dict[str, DataFrame], specs: list[TableSpec] | N
             parts.append(df.join(dup, F.col(column) == dup["__v"], "left_semi").select(
                 *row(f"duplicate_{column}", F.lit(column))))
         for fk in spec.foreign_keys:
-            parent = tables[fk.parent].select(F.col(fk.parent_column).alias("__p")).distinct()
-            orphans = df.where(F.col(fk.column).isNotNull()).join(parent, F.col(fk.column) == parent["__p"],
-                                                                 "left_anti")
+            # Only the distinct key values of the child are shuffled against the parent; the
+            # (usually few) missing values then pick their rows out of the child in one pass.
+            parent = tables[fk.parent].select(F.col(fk.parent_column).alias("__v"))
+            used = df.where(F.col(fk.column).isNotNull()).select(F.col(fk.column).alias("__v")).distinct()
+            missing = used.join(parent, "__v", "left_anti")
+            orphans = df.join(missing, F.col(fk.column) == missing["__v"], "left_semi")
             parts.append(orphans.select(*row("orphan", F.lit(fk.column))))
     out = parts[0]
     for part in parts[1:]:

@@ -87,3 +87,34 @@ def test_subscription_request_ingest(spark, t):
     assert got[5]["reject_reason"] == "orphan"
     appended = result.accepted.collect()
     assert [(r["id"], r["ucr"]) for r in appended] == [(6, "me")]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_ingest_jobs_cover_every_distinct_row_once(spark, scale):
+    import os
+
+    from subledger.plans import ingest as jobs
+    from subledger.plans.common import open_snapshot
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    snap = open_snapshot(spark, root)
+
+    verdicts = jobs.subscriber_ingest(spark, root)
+    assert verdicts.count() == snap.table("subscriber_batch").distinct().count()
+    accepted = verdicts.where("accepted")
+    assert accepted.where(F.col("id").isNull() | F.col("reject_reason").isNotNull()).count() == 0
+    assert accepted.select("id").distinct().count() == accepted.count()
+    clash = accepted.join(snap.table("subscribers").select("id"), "id", "left_semi")
+    assert clash.count() == 0
+
+    orders = jobs.movie_order_ingest(spark, root)
+    assert orders.count() == snap.table("order_batch").distinct().count()
+    kept = orders.where("accepted")
+    assert kept.select("id").distinct().count() == kept.count()
+    assert kept.join(snap.table("movie_orders").select("id"), "id", "left_semi").count() == 0
+
+    requests = jobs.subscription_request_ingest(spark, root)
+    distinct_requests = snap.table("subscription_requests").select("request_id").distinct().count()
+    assert requests.select("request_id").distinct().count() == distinct_requests
+    good = requests.where("accepted")
+    assert good.where(F.col("subscription_id").isNull()).count() == 0
