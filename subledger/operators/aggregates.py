@@ -49,6 +49,11 @@ def monthly_starts_crosstab(subscriptions: DataFrame, year: int = 2022) -> DataF
     return pivoted.select("service_id", *[F.col(str(i + 1)).cast("int").alias(n) for i, n in enumerate(MONTH_NAMES)])
 
 
+def union_distinct(a: DataFrame, b: DataFrame) -> DataFrame:
+    """``UNION``: rows of either input, each distinct row once (columns matched by name)."""
+    return a.unionByName(b).distinct()
+
+
 def catalogue_price_points(services: DataFrame, packages: DataFrame) -> DataFrame:
-    """Distinct (name, monthly_price) pairs across services and packages (``UNION``)."""
-    return services.select("name", "monthly_price").unionByName(packages.select("name", "monthly_price")).distinct()
+    """Distinct (name, monthly_price) pairs across services and packages."""
+    return union_distinct(services.select("name", "monthly_price"), packages.select("name", "monthly_price"))

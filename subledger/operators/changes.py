@@ -132,6 +132,11 @@ def subscribe_by_name(subscriptions: DataFrame, services: DataFrame, packages: D
     return numbered.select("id", "subscriber_id", "service_id", "package_id", "start_date", "end_date")
 
 
+def delete_all(table: DataFrame) -> DataFrame:
+    """The table emptied, with the same columns and types."""
+    return table.where(F.lit(False))
+
+
 def delete_where(table: DataFrame, condition: Column) -> DataFrame:
     """Rows where ``condition`` is false or NULL."""
     return table.where(~F.coalesce(condition, F.lit(False)))

@@ -30,8 +30,7 @@ def package_walk(packages: DataFrame, seed: str = "tv", link: str = "id", patter
     is the seed rows; ``link='parent_id'`` walks the package tree downwards.
     """
     nodes = packages.select("id", "name", "monthly_price", F.col(link).alias("__link"))
-    found = cut_lineage(nodes.where(F.col("name") == F.lit(seed)).select(
-        "id", "name", "monthly_price", F.lit(0).alias("depth")))
+    found = nodes.where(F.col("name") == F.lit(seed)).select("id", "name", "monthly_price", F.lit(0).alias("depth"))
     frontier = found.select("id")
     depth = 0
     while not frontier.isEmpty():
@@ -58,7 +57,7 @@ def transitive_closure(edges: DataFrame, src: str, dst: str, max_depth: int = MA
     """
     base = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")).distinct()
     step_edges = cut_lineage(base)
-    found = cut_lineage(step_edges.withColumn("hops", F.lit(1)))
+    found = step_edges.withColumn("hops", F.lit(1))
     frontier = found
     hops = 1
     while not frontier.isEmpty():

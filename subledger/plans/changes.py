@@ -65,7 +65,8 @@ SELECT id, name, address, phone, CAST(coalesce(balance, 0.00) AS DECIMAL(10,2))
        coalesce(suspended, false) AS suspended, date_of_birth FROM subscriber_batch
 """
 # Movies with a new, empty age_rating column.
-ADD_NULLABLE_COLUMN_SQL = "SELECT id, title, genre, release_date, price, CAST(NULL AS VARCHAR) AS age_rating FROM movies"
+ADD_NULLABLE_COLUMN_SQL = ("SELECT id, title, genre, release_date, price, CAST(NULL AS VARCHAR) AS age_rating "
+                           "FROM movies")
 # Subscribers read with their declared columns.
 SCAN_TABLE_SQL = f"SELECT {SUBSCRIBER_COLUMNS} FROM subscribers"
 # Row counts of the seven operational tables.
@@ -149,7 +150,7 @@ def delete_all_rows(spark: SparkSession, root: str, tables=("subscribers", "movi
         counts = table.agg(F.count(F.lit(1)).alias("n")).select(
             "n", changes.blocking_rows(table, everything, name).alias("blocking")).first()
         if counts["blocking"] == 0:
-            emptied[name] = table.where(F.lit(False))
+            emptied[name] = changes.delete_all(table)
         report.append((name, counts["blocking"] == 0, 0 if counts["blocking"] == 0 else counts["n"],
                        counts["blocking"]))
     summary = spark.createDataFrame(report, "table_name string, deleted boolean, row_count bigint, "

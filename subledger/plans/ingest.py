@@ -8,43 +8,57 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subledger.operators import ingest, screening
+from subledger.operators.changes import ConstraintViolation
 from subledger.operators.audit import job_clock
 from subledger.plans.common import AS_OF, job_actor, open_snapshot
 from subledger.sources.snapshots import publish
 
 
-def _publish(spark, snap, table: str, result: ingest.IngestResult, quarantine: str):
-    """Append accepted rows and write the quarantine in one snapshot; return the verdicts."""
+def _publish(spark, snap, table: str, result: ingest.IngestResult, quarantine: str, on_error: str):
+    """Append accepted rows and write the quarantine in one snapshot; return the verdicts.
+
+    ``on_error='raise'`` refuses the whole batch, publishing nothing, when any
+    row is rejected (as a failing statement aborts its transaction);
+    ``'quarantine'`` sets rejected rows aside and accepts the rest.
+    """
     verdicts = result.verdicts
+    if on_error == "raise":
+        rejected = verdicts.where(~F.col("accepted")).groupBy("reject_reason").count().limit(10).collect()
+        if rejected:
+            raise ConstraintViolation(f"{table} batch refused: " + ", ".join(
+                f"{r['reject_reason']}={r['count']}" for r in rejected))
+    elif on_error != "quarantine":
+        raise ValueError(f"on_error must be 'raise' or 'quarantine', got {on_error!r}")
     publish(spark, {quarantine: verdicts.where(~F.col("accepted"))}, base=snap, appended={table: result.accepted})
     return verdicts
 
 
-def subscriber_ingest(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+def subscriber_ingest(spark: SparkSession, root: str, as_of: dt.date = AS_OF,
+                      on_error: str = "quarantine") -> DataFrame:
     """Validate new subscribers; append the accepted ones and quarantine the rest with a reason."""
     snap = open_snapshot(spark, root)
     under = screening.underpaying_subscribers(snap.table("subscriptions"), snap.table("services"),
                                               snap.table("packages"), snap.table("payments"), as_of)
     result = ingest.ingest_subscribers(snap.table("subscriber_batch"), snap.business("subscribers"), under)
-    return _publish(spark, snap, "subscribers", result, "subscriber_quarantine")
+    return _publish(spark, snap, "subscribers", result, "subscriber_quarantine", on_error)
 
 
 def subscription_request_ingest(spark: SparkSession, root: str, as_of: dt.date = AS_OF, actor: str | None = None,
-                                at: dt.datetime | None = None) -> DataFrame:
+                                at: dt.datetime | None = None, on_error: str = "quarantine") -> DataFrame:
     """Turn requests by name into stamped, numbered subscriptions; quarantine the rest."""
     snap = open_snapshot(spark, root)
     result = ingest.ingest_subscription_requests(
         snap.table("subscription_requests"), snap.table("subscriptions"), snap.table("subscribers"),
         snap.table("services"), snap.table("packages"), snap.table("payments"), as_of,
         actor or job_actor(spark), at or job_clock())
-    return _publish(spark, snap, "subscriptions", result, "request_quarantine")
+    return _publish(spark, snap, "subscriptions", result, "request_quarantine", on_error)
 
 
 def movie_order_ingest(spark: SparkSession, root: str, as_of: dt.date = AS_OF, actor: str | None = None,
-                       at: dt.datetime | None = None) -> DataFrame:
+                       at: dt.datetime | None = None, on_error: str = "quarantine") -> DataFrame:
     """Validate incoming movie orders; append the accepted ones and quarantine the rest."""
     snap = open_snapshot(spark, root)
     result = ingest.ingest_movie_orders(snap.table("order_batch"), snap.table("movie_orders"),
                                         snap.table("subscribers"), snap.table("movies"), as_of,
                                         actor or job_actor(spark), at or job_clock())
-    return _publish(spark, snap, "movie_orders", result, "order_quarantine")
+    return _publish(spark, snap, "movie_orders", result, "order_quarantine", on_error)

@@ -26,7 +26,8 @@ MOVIES_RELEASED_BETWEEN_SQL = (f"SELECT {MOVIE_COLUMNS} FROM movies "
 MOVIES_IN_GENRES_SQL = f"SELECT {MOVIE_COLUMNS} FROM movies WHERE genre IN ('comedy', 'drama')"
 # Balance above the exact mean balance.
 ABOVE_AVERAGE_BALANCE_SQL = (f"SELECT {SUBSCRIBER_COLUMNS} FROM subscribers "
-                             "WHERE balance * (SELECT count(*) FROM subscribers) > (SELECT sum(balance) FROM subscribers)")
+                             "WHERE balance * (SELECT count(*) FROM subscribers) "
+                             "> (SELECT sum(balance) FROM subscribers)")
 # Balance at least every service price (everyone when there are no services).
 CAN_AFFORD_EVERY_SERVICE_SQL = (f"SELECT {SUBSCRIBER_COLUMNS} FROM subscribers "
                                 "WHERE balance >= ALL (SELECT monthly_price FROM services)")

@@ -118,3 +118,14 @@ def test_ingest_jobs_cover_every_distinct_row_once(spark, scale):
     assert requests.select("request_id").distinct().count() == distinct_requests
     good = requests.where("accepted")
     assert good.where(F.col("subscription_id").isNull()).count() == 0
+
+
+def test_raise_mode_refuses_the_whole_batch(spark):
+    import os
+
+    from subledger.operators.changes import ConstraintViolation
+    from subledger.plans import ingest as jobs
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    with pytest.raises(ConstraintViolation):
+        jobs.movie_order_ingest(spark, root, on_error="raise")
