@@ -45,15 +45,17 @@ def stamp_updated(table_df: DataFrame, condition: Column, table: str | TableSpec
                   at: dt.datetime, assignments: dict[str, Column] | None = None) -> DataFrame:
     """Apply ``assignments`` where ``condition`` holds and stamp the last editor and edit time.
 
-    Matched rows are stamped even if no value changes. Every assignment sees
+    Matched rows are stamped even if no value changes; tables whose spec keeps
+    no update stamps (the service catalogue) only get the assignments. Every assignment sees
     the row's old values (one projection), and a NULL condition leaves the row
     unchanged. Creator and creation time are kept.
     """
-    audit = _spec(table).audit
+    spec = _spec(table)
     hit = F.coalesce(condition, F.lit(False))
     changes = dict(assignments or {})
-    changes[audit.editor] = _actor(actor)
-    changes[audit.edited] = F.lit(at).cast("timestamp")
+    if spec.stamp_on_update:
+        changes[spec.audit.editor] = _actor(actor)
+        changes[spec.audit.edited] = F.lit(at).cast("timestamp")
     return table_df.withColumns({
         name: F.when(hit, value.cast(table_df.schema[name].dataType) if name in table_df.columns else value)
         .otherwise(F.col(name))

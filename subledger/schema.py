@@ -53,6 +53,9 @@ class TableSpec:
     foreign_keys: tuple[ForeignKey, ...] = ()
     audit: AuditColumns | None = None
     stamp_on_update: bool = False
+    # Column each written file is sorted by, so Parquet row-group statistics
+    # let date filters skip most of a large fact table.
+    cluster_by: str | None = None
 
     @property
     def business_columns(self) -> list[str]:
@@ -130,6 +133,7 @@ SUBSCRIPTIONS = TableSpec(
                   ForeignKey("package_id", "packages")),
     audit=SHORT_AUDIT,
     stamp_on_update=True,
+    cluster_by="start_date",
 )
 
 MOVIE_ORDERS = TableSpec(
@@ -141,6 +145,7 @@ MOVIE_ORDERS = TableSpec(
     foreign_keys=(ForeignKey("subscriber_id", "subscribers"), ForeignKey("movie_id", "movies")),
     audit=SHORT_AUDIT,
     stamp_on_update=True,
+    cluster_by="order_date",
 )
 
 PAYMENTS = TableSpec(
@@ -151,6 +156,7 @@ PAYMENTS = TableSpec(
     foreign_keys=(ForeignKey("subscriber_id", "subscribers"),),
     audit=SHORT_AUDIT,
     stamp_on_update=True,
+    cluster_by="payment_date",
 )
 
 ACL_EVENTS = TableSpec(

@@ -112,12 +112,13 @@ def publish(spark: SparkSession, changed: dict[str, DataFrame], base: Snapshot |
         for name in names:
             entries[name] = (base.path(name), base.schema(name))
     for name, df in changed.items():
-        entries[name] = ([write_table(df, table_path(folder, name))], df.schema)
+        entries[name] = ([write_table(_clustered(name, df), table_path(folder, name))], df.schema)
     for name, df in (appended or {}).items():
         old_paths, struct = entries[name] if name in entries else ([], SPECS[name].struct())
         rows_df = df.select(*[df[f.name].cast(f.dataType) if f.name in df.columns else
                               _null_of(f.dataType).alias(f.name) for f in struct.fields])
-        entries[name] = (old_paths + [write_table(rows_df, f"{folder}/{name}.append.parquet")], struct)
+        entries[name] = (old_paths + [write_table(_clustered(name, rows_df), f"{folder}/{name}.append.parquet")],
+                         struct)
     for name, struct in (schemas or {}).items():
         paths = entries[name][0] if name in entries else base.path(name)
         entries[name] = (paths, struct)
@@ -129,6 +130,14 @@ def publish(spark: SparkSession, changed: dict[str, DataFrame], base: Snapshot |
                     {n: st for n, (_, st) in entries.items()}, published=True)
 
 
+def _clustered(name: str, df: DataFrame) -> DataFrame:
+    """Sort each output file of a fact table by its business date (a per-task sort, no shuffle)."""
+    spec = SPECS.get(name)
+    if spec is not None and spec.cluster_by and spec.cluster_by in df.columns:
+        return df.sortWithinPartitions(spec.cluster_by)
+    return df
+
+
 def _null_of(data_type: T.DataType):
     return F.lit(None).cast(data_type)
 
