@@ -32,9 +32,17 @@ def _sink_writer(sink: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def run_update_stream(aggregated: DataFrame, sink: str, checkpoint: str, available_now: bool = True,
                       processing_time: str | None = None):
-    """Start ``aggregated`` in update mode into ``sink``; with ``available_now`` wait until caught up."""
+    """Start ``aggregated`` in update mode into ``sink``; with ``available_now`` wait until caught up.
+
+    State (one entry per key and per seen id) grows with the tables, so it is
+    kept in RocksDB on local disk rather than on the executors' heap.
+    """
+    aggregated.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     writer = aggregated.writeStream.outputMode("update").foreachBatch(_sink_writer(sink)).option(
         "checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
