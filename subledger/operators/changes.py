@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from subledger.operators.constraints import conform, present_values, reference_counts, repeated_values
 from subledger.operators.keys import max_key, number_rows
-from subledger.schema import SPECS, TableSpec
+from subledger.schema import SPECS, TableSpec, referencing
 
 
 class ConstraintViolation(RuntimeError):
@@ -144,12 +144,7 @@ def delete_where(table: DataFrame, condition: Column) -> DataFrame:
 
 def referencing_children(tables: Mapping[str, DataFrame], parent: str) -> dict[str, tuple[DataFrame, str]]:
     """Child tables (among ``tables``) with a foreign key to ``parent``, with the key column."""
-    out = {}
-    for spec in SPECS.values():
-        for fk in spec.foreign_keys:
-            if fk.parent == parent and spec.name in tables:
-                out[spec.name] = (tables[spec.name], fk.column)
-    return out
+    return {child: (tables[child], fk.column) for child, fk in referencing(parent) if child in tables}
 
 
 def delete_blockers(deleted: DataFrame, tables: Mapping[str, DataFrame], parent: str) -> DataFrame:

@@ -172,3 +172,14 @@ def test_strict_scan_fails_on_type_mismatch(spark, t):
         os.path.join(root, "subscribers.parquet"))
     with pytest.raises(TypeError):
         Snapshot.open(spark, root).scan("subscribers")
+
+
+def test_deleting_a_referenced_subscriber_is_refused(spark):
+    from subledger.plans.changes import delete_subscribers_where
+    from subledger.plans.common import open_snapshot
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    with pytest.raises(changes.ConstraintViolation):
+        delete_subscribers_where(spark, root, F.col("id") == 1)
+    before = open_snapshot(spark, root).table("subscribers").count()
+    assert delete_subscribers_where(spark, root, F.col("id") == -1).count() == before
