@@ -104,7 +104,7 @@ def publish(spark: SparkSession, changed: dict[str, DataFrame], base: Snapshot |
     change without rewriting data (a widened table whose old files read NULL
     for the new column).
     """
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     folder = f"{(root or snapshot_root(spark)).rstrip('/')}/snap-{stamp}-{new_run_id()}"
     entries: dict[str, tuple[list[str], T.StructType]] = {}
     if base is not None:
@@ -148,6 +148,21 @@ def _is_base_table(base: Snapshot, name: str) -> bool:
     return _path_exists(base.spark, table_path(base.root, name))
 
 
+def latest_snapshot(spark: SparkSession, root: str | None = None) -> Snapshot | None:
+    """The most recently published snapshot under ``root`` (default: the session's snapshot folder).
+
+    Folders without a complete manifest (a job that stopped before publishing)
+    are skipped.
+    """
+    base = (root or snapshot_root(spark)).rstrip("/")
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{base}/snap-*/{MANIFEST}/_SUCCESS")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    statuses = fs.globStatus(pattern) or []
+    folders = sorted(str(st.getPath().getParent().getParent().toString()) for st in statuses)
+    return Snapshot.open(spark, folders[-1]) if folders else None
+
+
 def add_column(snapshot: Snapshot, table: str, column: str, data_type: T.DataType) -> Snapshot:
     """Publish a snapshot where ``table`` has one more nullable column.
 
