@@ -21,7 +21,7 @@ from subledger.functions.money import zero_money
 from subledger.operators.audit import stamp_inserted
 from subledger.operators.constraints import conform, missing_required, present_values, repeated_values, with_flag
 from subledger.operators.keys import max_key, number_rows
-from subledger.operators.screening import ages, in_arrears, payment_totals, underage
+from subledger.operators.screening import ages, in_arrears, only_keys, payment_totals, underage
 from subledger.session import cut_lineage
 
 
@@ -98,7 +98,7 @@ def ingest_subscription_requests(requests: DataFrame, subscriptions: DataFrame,
     catalogue = services.select(F.col("id").alias("service_id"), F.col("name").alias("service_name"))
     package_names = packages.groupBy(F.col("name").alias("package_name")).agg(
         F.count(F.lit(1)).alias("__n_packages"), F.min("id").alias("__package_id"))
-    totals = payment_totals(payments).select(
+    totals = payment_totals(only_keys(payments, "subscriber_id", reqs.select("subscriber_id"))).select(
         "subscriber_id", F.col("last_payment_date").alias("__last"), F.col("total_paid").alias("__total"))
     cands = reqs.join(catalogue, "service_name", "left").join(package_names, "package_name", "left").join(
         totals, "subscriber_id", "left")

@@ -19,6 +19,38 @@ from subledger.functions.money import zero_money
 LOOKBACK_MONTHS = 3
 
 
+def broadcast_limit_rows(spark, bytes_per_row: int = 16) -> int:
+    """How many key rows fit under the session's broadcast threshold (0 when broadcasts are off)."""
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
+    value = threshold.strip().lower()
+    units = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
+    for suffix in sorted(units, key=len, reverse=True):
+        if value.endswith(suffix):
+            value = str(int(float(value[: -len(suffix)]) * units[suffix]))
+            break
+    limit = int(value)
+    return max(limit, 0) // bytes_per_row
+
+
+def only_keys(table: DataFrame, column: str, keys: DataFrame | None, key_column: str | None = None) -> DataFrame:
+    """Rows of ``table`` whose ``column`` is among ``keys``, when that set is small enough to broadcast.
+
+    Screening a batch needs the history of the batch's subscribers only. The
+    distinct batch keys are counted first: when they fit under the session's
+    broadcast threshold they are broadcast and filter the large fact table
+    during its scan, before any aggregation. A larger key set is not
+    broadcast; the table is then returned whole and aggregated map-side
+    before the later join narrows it, which never shuffles raw fact rows.
+    """
+    if keys is None:
+        return table
+    name = key_column or keys.columns[0]
+    wanted = keys.select(F.col(name).alias(column)).where(F.col(column).isNotNull()).distinct()
+    if wanted.count() > broadcast_limit_rows(table.sparkSession):
+        return table
+    return table.join(F.broadcast(wanted), column, "left_semi")
+
+
 def payment_totals(payments: DataFrame) -> DataFrame:
     """subscriber_id, last_payment_date, total_paid (DECIMAL(20,2)) over every ledger entry."""
     return payments.groupBy("subscriber_id").agg(
@@ -33,15 +65,19 @@ def payment_summary(subscribers: DataFrame, payments: DataFrame) -> DataFrame:
 
 
 def underpaying_subscribers(subscriptions: DataFrame, services: DataFrame, packages: DataFrame,
-                            payments: DataFrame, as_of: dt.date | str) -> DataFrame:
+                            payments: DataFrame, as_of: dt.date | str, only: DataFrame | None = None) -> DataFrame:
     """Subscribers whose recent payments fall short of their unexpired subscriptions.
 
     Pairing every unexpired subscription with every payment since the cutoff
     and comparing the pair sums reduces to ``paid * n_subscriptions < due *
     n_payments``, which is computed from per-subscriber counts and sums.
+    ``only`` (a one-column DataFrame of subscriber ids) limits the work to those
+    subscribers.
     """
     as_of = as_date(as_of)
     cutoff = months_before(as_of, LOOKBACK_MONTHS)
+    subscriptions = only_keys(subscriptions, "subscriber_id", only)
+    payments = only_keys(payments, "subscriber_id", only)
     subs = subscriptions.where(F.col("end_date") > F.lit(as_of)).select("subscriber_id", "service_id", "package_id")
     service_prices = services.select(F.col("id").alias("service_id"), F.col("monthly_price").alias("sp"))
     package_prices = packages.select(F.col("id").alias("package_id"), F.col("monthly_price").alias("pp"))
@@ -77,7 +113,7 @@ def screen_underpayment(batch: DataFrame, flagged: DataFrame) -> DataFrame:
 
 def screen_arrears(requests: DataFrame, payments: DataFrame, as_of: dt.date | str) -> DataFrame:
     """request_id, subscriber_id, last_payment_date, total_paid, reject_reason ('arrears' or NULL)."""
-    totals = payment_totals(payments)
+    totals = payment_totals(only_keys(payments, "subscriber_id", requests.select("subscriber_id")))
     joined = requests.select("request_id", "subscriber_id").join(totals, "subscriber_id", "left")
     total = F.coalesce("total_paid", zero_money().cast("decimal(20,2)"))
     return joined.select(
@@ -87,7 +123,8 @@ def screen_arrears(requests: DataFrame, payments: DataFrame, as_of: dt.date | st
 
 def ages(orders: DataFrame, subscribers: DataFrame, movies: DataFrame, as_of: dt.date | str) -> DataFrame:
     """Adds ``age`` (whole years at ``as_of``) and ``genre`` to each order row."""
-    births = subscribers.select(F.col("id").alias("__sid"), "date_of_birth")
+    births = only_keys(subscribers, "id", orders.select("subscriber_id")).select(
+        F.col("id").alias("__sid"), "date_of_birth")
     genres = movies.select(F.col("id").alias("__mid"), "genre")
     joined = orders.join(births, F.col("subscriber_id") == F.col("__sid"), "left").join(
         genres, F.col("movie_id") == F.col("__mid"), "left")

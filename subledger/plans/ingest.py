@@ -37,9 +37,11 @@ def subscriber_ingest(spark: SparkSession, root: str, as_of: dt.date = AS_OF,
                       on_error: str = "quarantine") -> DataFrame:
     """Validate new subscribers; append the accepted ones and quarantine the rest with a reason."""
     snap = open_snapshot(spark, root)
+    batch = snap.table("subscriber_batch")
     under = screening.underpaying_subscribers(snap.table("subscriptions"), snap.table("services"),
-                                              snap.table("packages"), snap.table("payments"), as_of)
-    result = ingest.ingest_subscribers(snap.table("subscriber_batch"), snap.business("subscribers"), under)
+                                              snap.table("packages"), snap.table("payments"), as_of,
+                                              only=batch.select("id"))
+    result = ingest.ingest_subscribers(batch, snap.business("subscribers"), under)
     return _publish(spark, snap, "subscribers", result, "subscriber_quarantine", on_error)
 
 

@@ -75,9 +75,9 @@ def payment_summary(spark: SparkSession, root: str) -> DataFrame:
     return screening.payment_summary(snap.table("subscribers"), snap.table("payments"))
 
 
-def _underpaying(snap, as_of):
+def _underpaying(snap, as_of, only=None):
     return screening.underpaying_subscribers(snap.table("subscriptions"), snap.table("services"),
-                                             snap.table("packages"), snap.table("payments"), as_of)
+                                             snap.table("packages"), snap.table("payments"), as_of, only)
 
 
 def underpaying_subscribers(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
@@ -88,7 +88,8 @@ def underpaying_subscribers(spark: SparkSession, root: str, as_of=AS_OF) -> Data
 def screen_underpayment(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     """Mark incoming subscriber rows the underpayment rule rejects."""
     snap = open_snapshot(spark, root)
-    return screening.screen_underpayment(snap.table("subscriber_batch"), _underpaying(snap, as_of))
+    batch = snap.table("subscriber_batch")
+    return screening.screen_underpayment(batch, _underpaying(snap, as_of, only=batch.select("id")))
 
 
 def screen_arrears(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
