@@ -27,6 +27,7 @@ def test_july_charges_include_zero_and_suspended(t):
 
 
 def test_open_ended_subscription_is_active(t, spark):
+    # A made-up subscription without an end date.
     rows = [(9, 4, 1, None, dt.date(2022, 1, 1), None)]
     subs = frame(spark, "subscriptions", rows)
     assert charges(billing.monthly_charges(subs, t["services"], 7, 2022)) == {4: Decimal("29.99")}
@@ -61,6 +62,7 @@ def test_bill_one_equals_bill_all_for_that_subscriber(t):
 
 
 def test_overflowing_balance_fails_the_job(t, spark):
+    # A made-up subscriber whose balance is at the DECIMAL(10,2) limit.
     rows = [(1, "Rich", "x", "+1", Decimal("99999999.99"), None, False, None)]
     subscribers = frame(spark, "subscribers", rows)
     run = billing.bill(subscribers, t["subscriptions"], t["services"], t["payments"], 7, 2022, "j", AT)

@@ -31,6 +31,7 @@ def test_underpayment_uses_pairing_arithmetic(t):
 
 
 def test_screen_underpayment_marks_batch_rows(t, spark):
+    # Made-up sign-ups.
     batch = spark.createDataFrame(
         [(3, "Cy", "+44555", dt.datetime(2023, 8, 1)), (None, "New", "+1", dt.datetime(2023, 8, 1)),
          (1, "Ada", "+1555", dt.datetime(2023, 8, 1))],

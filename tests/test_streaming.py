@@ -15,6 +15,7 @@ def test_ledger_stream_survives_restart_and_redelivery(spark):
     source, sink, checkpoint = (os.path.join(folder, p) for p in ("in", "sink", "ckpt"))
     schema = "id long, subscriber_id long, amount decimal(10,2), payment_date date, ucr string, " \
              "dcr timestamp, ulc string, dlc timestamp"
+    # Made-up ledger entries.
     first = [(1, 1, Decimal("10.00"), dt.date(2023, 1, 1), None, None, None, None),
              (2, 1, Decimal("-2.00"), dt.date(2023, 3, 1), None, None, None, None),
              (3, 2, Decimal("0.00"), dt.date(2022, 1, 1), None, None, None, None)]
@@ -34,6 +35,7 @@ def test_ledger_stream_survives_restart_and_redelivery(spark):
 def test_order_revenue_stream_hot_share(spark):
     folder = tempfile.mkdtemp(prefix="orders-")
     source, sink, checkpoint = (os.path.join(folder, p) for p in ("in", "sink", "ckpt"))
+    # Made-up orders.
     rows = [(1, 1, 5, dt.date(2023, 1, 1), Decimal("2.00")), (2, 2, 5, dt.date(2023, 1, 1), Decimal("3.00")),
             (3, 1, 6, dt.date(2023, 1, 2), Decimal("1.00"))]
     df = spark.createDataFrame(rows, "id long, subscriber_id long, movie_id long, order_date date, "
