@@ -1,7 +1,7 @@
-"""Approximate summaries with bounded error.
+"""Summaries with bounded error: distinct counts, quantiles and heavy hitters.
 
-Each uses a mergeable sketch that Spark combines map-side, so a shuffle carries
-one small sketch per key and task, not the rows.
+Each is combined map-side, so a shuffle carries partial results (a quantile
+sketch, a partial count, deduplicated pairs) rather than raw rows.
 """
 
 from __future__ import annotations
@@ -14,10 +14,22 @@ from pyspark.sql import functions as F
 QUANTILE_PROBABILITIES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 
 
-def distinct_buyers_per_movie(movie_orders: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """movie_id, buyers: HyperLogLog++ estimate of distinct subscribers per movie."""
-    return movie_orders.groupBy("movie_id").agg(
-        F.approx_count_distinct("subscriber_id", rsd=relative_sd).cast("double").alias("buyers"))
+def distinct_buyers_per_movie(movie_orders: DataFrame, method: str = "exact", relative_sd: float = 0.01) -> DataFrame:
+    """movie_id, buyers: distinct subscribers per movie, as a double.
+
+    ``exact`` (the default) deduplicates (movie, subscriber) pairs map-side and
+    shuffles only those pairs, then counts per movie. ``hll`` uses
+    HyperLogLog++; meeting a 5% bound needs ``relative_sd`` near 0.01, i.e. a
+    dense buffer of about 13 KB per movie and task, which outweighs the pairs
+    when the catalogue is large and most movies have modest audiences.
+    """
+    if method == "exact":
+        buyers = F.countDistinct("subscriber_id")
+    elif method == "hll":
+        buyers = F.approx_count_distinct("subscriber_id", rsd=relative_sd)
+    else:
+        raise ValueError(f"method must be 'exact' or 'hll', got {method!r}")
+    return movie_orders.groupBy("movie_id").agg(buyers.cast("double").alias("buyers"))
 
 
 def balance_quantiles(subscribers: DataFrame, probabilities: Sequence[float] = QUANTILE_PROBABILITIES,

@@ -14,11 +14,14 @@ def snap(spark):
     return open_snapshot(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
-def test_distinct_buyers_within_five_percent(snap):
+@pytest.mark.parametrize("method", ["exact", "hll"])
+def test_distinct_buyers_within_five_percent(snap, method):
     orders = snap.table("movie_orders")
-    est = {r["movie_id"]: r["buyers"] for r in sketches.distinct_buyers_per_movie(orders).collect()}
-    exact = {r["movie_id"]: r["n"] for r in orders.groupBy("movie_id").agg(
-        F.countDistinct("subscriber_id").alias("n")).collect()}
+    est = {r["movie_id"]: r["buyers"] for r in sketches.distinct_buyers_per_movie(orders, method).collect()}
+    pairs = {(r["movie_id"], r["subscriber_id"]) for r in orders.select("movie_id", "subscriber_id").collect()}
+    exact = {}
+    for movie, _ in pairs:
+        exact[movie] = exact.get(movie, 0) + 1
     assert set(est) == set(exact)
     assert all(abs(est[m] - exact[m]) <= 0.05 * exact[m] for m in exact)
 
