@@ -42,7 +42,10 @@ def verify_file_schema(spark: SparkSession, path: str | list[str], spec: TableSp
     """
     spec = SPECS[spec] if isinstance(spec, str) else spec
     declared = {f.name: f.dataType for f in (schema or spec.struct()).fields}
-    stored = spark.read.option("mergeSchema", "true").parquet(*_paths(path)).schema
+    files = spark.read.parquet(*_paths(path)).inputFiles()
+    # One file has one footer; several are merged by a parallel Spark job.
+    reader = spark.read if len(files) <= 1 else spark.read.option("mergeSchema", "true")
+    stored = reader.parquet(*_paths(path)).schema
     for field in stored.fields:
         want = declared.get(field.name)
         if want is None:
