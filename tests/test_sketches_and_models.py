@@ -75,3 +75,11 @@ def test_recommendations_are_unseen_and_ranked(snap):
     seen = recs.join(orders.select("subscriber_id", "movie_id"), ["subscriber_id", "movie_id"], "left_semi")
     assert seen.count() == 0
     assert recs.groupBy("subscriber_id").count().where(F.col("count") > 5).count() == 0
+
+
+def test_risk_job_beats_chance_on_held_out_subscribers(spark):
+    from subledger.plans.learning import arrears_risk_model
+
+    scores = arrears_risk_model(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    assert scores.select("held_out_auc").first()[0] > 0.6
+    assert scores.count() == scores.select("id").distinct().count()
