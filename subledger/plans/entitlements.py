@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from subledger.operators import entitlements, recursion
 from subledger.plans.common import open_snapshot
-from subledger.session import cut_lineage
 
 # Two default checks, both expected to hold on the operator's grants.
 DEFAULT_REQUESTS = (("seller", "services", "SELECT"), ("moderator_role", "services", "INSERT"))
@@ -101,8 +100,7 @@ def effective_privileges(spark: SparkSession, root: str) -> DataFrame:
 
 def check_privileges(spark: SparkSession, root: str, requests=DEFAULT_REQUESTS) -> DataFrame:
     """Answer (principal, table, privilege) requests against the effective privileges."""
-    effective = cut_lineage(_effective(open_snapshot(spark, root)))
-    return entitlements.check_privileges(spark, requests, effective)
+    return entitlements.check_privileges(spark, requests, _effective(open_snapshot(spark, root)))
 
 
 def without_role(spark: SparkSession, root: str, role: str = DEFAULT_DROPPED_ROLE) -> DataFrame:
