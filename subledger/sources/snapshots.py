@@ -159,8 +159,8 @@ def latest_snapshot(spark: SparkSession, root: str | None = None) -> Snapshot |
     pattern = jvm.org.apache.hadoop.fs.Path(f"{base}/snap-*/{MANIFEST}/_SUCCESS")
     fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     statuses = fs.globStatus(pattern) or []
-    folders = sorted(str(st.getPath().getParent().getParent().toString()) for st in statuses)
-    return Snapshot.open(spark, folders[-1]) if folders else None
+    names = sorted(str(st.getPath().getParent().getParent().getName()) for st in statuses)
+    return Snapshot.open(spark, f"{base}/{names[-1]}") if names else None
 
 
 def add_column(snapshot: Snapshot, table: str, column: str, data_type: T.DataType) -> Snapshot:

@@ -183,3 +183,16 @@ def test_deleting_a_referenced_subscriber_is_refused(spark):
         delete_subscribers_where(spark, root, F.col("id") == 1)
     before = open_snapshot(spark, root).table("subscribers").count()
     assert delete_subscribers_where(spark, root, F.col("id") == -1).count() == before
+
+
+def test_failed_publish_leaves_no_visible_snapshot(spark, t):
+    from subledger.sources.snapshots import latest_snapshot
+
+    root = tempfile.mkdtemp(prefix="snapshots-")
+    first = publish(spark, {"subscribers": t["subscribers"]}, root=root)
+    broken = t["subscribers"].withColumn("balance", F.col("balance") * Decimal("1000000000"))
+    with pytest.raises(Exception):
+        publish(spark, {"movies": t["movies"], "subscribers": changes.update_where(
+            t["subscribers"], F.lit(True), {"balance": broken["balance"]})}, base=first, root=root)
+    assert latest_snapshot(spark, root).root == first.root
+    assert first.table("subscribers").count() == 5
