@@ -69,16 +69,25 @@ def _is_file(spark: SparkSession, path: str) -> bool:
 
 
 def read_stream(spark: SparkSession, paths: list[str], table: str, max_files: int | None = None) -> DataFrame:
-    """Stream the files of a table: a folder of parquet files, several folders, or one file."""
-    reader = spark.readStream.schema(SPECS[table].struct())
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    if len(paths) == 1 and _is_file(spark, paths[0]):
-        folder, name = paths[0].rstrip("/").rsplit("/", 1)
-        return reader.option("pathGlobFilter", name).parquet(folder)
-    if len(paths) == 1:
-        return reader.parquet(paths[0])
-    return reader.parquet("{" + ",".join(p.rstrip("/") for p in paths) + "}")
+    """Stream the files of a table stored as one or more folders (or a single file).
+
+    Each stored folder is its own file source, and the sources are unioned;
+    every source records its own progress in the query's checkpoint.
+    """
+    streams = []
+    for path in paths:
+        reader = spark.readStream.schema(SPECS[table].struct())
+        if max_files:
+            reader = reader.option("maxFilesPerTrigger", max_files)
+        if _is_file(spark, path):
+            folder, name = path.rstrip("/").rsplit("/", 1)
+            streams.append(reader.option("pathGlobFilter", name).parquet(folder))
+        else:
+            streams.append(reader.parquet(path))
+    out = streams[0]
+    for other in streams[1:]:
+        out = out.unionByName(other)
+    return out
 
 
 def ledger_totals(payments: DataFrame) -> DataFrame:

@@ -24,3 +24,24 @@ def test_billing_then_restart_guard_charges_nobody(spark):
         assert after_guard.table("payments").count() == after_run.table("payments").count()
     finally:
         spark.conf.unset(SNAPSHOT_DIR_CONF)
+
+
+def test_ledger_stream_reads_an_appended_ledger(spark):
+    from subledger.plans import streams
+    from subledger.plans.screening import payment_summary
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    folder = tempfile.mkdtemp(prefix="chain-")
+    spark.conf.set(SNAPSHOT_DIR_CONF, folder)
+    try:
+        billing.monthly_billing_run(spark, root)
+        snapshot = latest_snapshot(spark)
+        assert len(snapshot.path("payments")) == 2
+        streamed = {r["subscriber_id"]: (r["total_paid"], r["entries"])
+                    for r in streams.payment_ledger_stream(spark, snapshot.root).collect()}
+        batch = {r["id"]: r["total_paid"] for r in payment_summary(spark, snapshot.root).collect()
+                 if r["last_payment_date"] is not None}
+        assert {k: v[0] for k, v in streamed.items()} == batch
+        assert sum(v[1] for v in streamed.values()) == snapshot.table("payments").count()
+    finally:
+        spark.conf.unset(SNAPSHOT_DIR_CONF)
