@@ -13,13 +13,23 @@ TABLES = ("subscribers", "services", "packages", "movies", "subscriptions", "mov
           "acl_events", "role_members", "subscriber_batch", "subscription_requests", "order_batch")
 
 
-def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
+def _parquet_files(path: str) -> list[str]:
+    if os.path.isdir(path):
+        return sorted(os.path.join(d, f) for d, _, files in os.walk(path) for f in files if f.endswith(".parquet"))
+    return [path]
+
+
+def duckdb_rows(root: str, sql: str, tables: dict[str, list[str]] | None = None) -> tuple[list[str], list[tuple]]:
+    """Run ``sql`` with each table as a view over ``root/<table>.parquet``, or over ``tables[name]`` paths."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLES:
-        path = os.path.join(root, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+        paths = tables.get(name) if tables else None
+        paths = paths or [os.path.join(root, f"{name}.parquet")]
+        files = [f for p in paths if os.path.exists(p) for f in _parquet_files(p)]
+        if files:
+            listed = ", ".join(f"'{f}'" for f in files)
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet([{listed}], union_by_name = true)")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
@@ -44,8 +54,8 @@ def _key(row):
     return tuple((v is None, str(type(v)), v if v is not None else 0) for v in row)
 
 
-def assert_same(spark_df, root: str, sql: str, ordered: bool = False):
-    cols, expected = duckdb_rows(root, sql)
+def assert_same(spark_df, root: str, sql: str, ordered: bool = False, tables: dict[str, list[str]] | None = None):
+    cols, expected = duckdb_rows(root, sql, tables)
     got_cols = spark_df.columns
     assert [c.lower() for c in got_cols] == [c.lower() for c in cols], (got_cols, cols)
     got = normalise(tuple(r) for r in spark_df.collect())
