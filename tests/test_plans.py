@@ -49,3 +49,14 @@ def test_top_k_is_limited_before_the_shuffle(spark, root):
     df = analytics.top_movies_per_month(spark, root)
     df.write.format("noop").mode("overwrite").save()
     assert "WindowGroupLimit" in plan_text(df)
+
+
+def test_batch_screening_filters_history_before_aggregating(spark, root):
+    df = screening.screen_arrears(spark, root)
+    df.write.format("noop").mode("overwrite").save()
+    text = plan_text(df)
+    semi = text.find("LeftSemi")
+    partial = text.find("partial_max(payment_date")
+    assert semi != -1 and partial != -1
+    # The plan prints top-down: the semi join sits below (after) the partial aggregate.
+    assert partial < semi
