@@ -176,3 +176,27 @@ def flagged_subscribers(subscriptions: DataFrame, services: DataFrame, packages:
     """Subscribers flagged for underpayment or arrears (subscriber_id, possibly repeated)."""
     under = underpaying_subscribers(subscriptions, services, packages, payments, as_of).select("subscriber_id")
     return under.unionByName(arrears_subscribers(payments, as_of))
+
+
+# Aging buckets: (label, largest number of days since the last payment it covers).
+AGING_BUCKETS = (("0-30", 30), ("31-60", 60), ("61-90", 90), ("91-180", 180))
+AGING_OLDEST, AGING_NEVER = "181+", "never"
+
+
+def arrears_aging(subscribers: DataFrame, payments: DataFrame, as_of: dt.date | str) -> DataFrame:
+    """bucket, subscribers, total_balance, suspended: subscribers grouped by days since their last payment.
+
+    Buckets are 0-30, 31-60, 61-90, 91-180 and 181+ days before ``as_of``, and
+    'never' for subscribers without any ledger entry.
+    """
+    last = payment_totals(payments).select(F.col("subscriber_id").alias("id"), "last_payment_date")
+    days = F.datediff(F.lit(as_date(as_of)), F.col("last_payment_date"))
+    bucket = F.when(F.col("last_payment_date").isNull(), F.lit(AGING_NEVER))
+    for label, upper in AGING_BUCKETS:
+        bucket = bucket.when(days <= upper, F.lit(label))
+    bucket = bucket.otherwise(F.lit(AGING_OLDEST))
+    aged = subscribers.select("id", "balance", "suspended").join(last, "id", "left").withColumn("bucket", bucket)
+    return aged.groupBy("bucket").agg(
+        F.count(F.lit(1)).alias("subscribers"),
+        F.sum("balance").cast("decimal(20,2)").alias("total_balance"),
+        F.count(F.when(F.col("suspended"), F.lit(1))).alias("suspended"))

@@ -67,6 +67,21 @@ SELECT b.id, b.suspended OR f.subscriber_id IS NOT NULL AS suspended,
        f.subscriber_id IS NOT NULL AND NOT b.suspended AS newly_suspended
 FROM subscribers b LEFT JOIN f ON f.subscriber_id = b.id
 """
+# Subscribers per bucket of days since their last payment at 2023-09-01.
+ARREARS_AGING_SQL = """
+WITH t AS (SELECT subscriber_id, max(payment_date) AS last_payment_date FROM payments GROUP BY subscriber_id),
+a AS (SELECT b.balance, b.suspended,
+             CASE WHEN t.last_payment_date IS NULL THEN 'never'
+                  WHEN DATE '2023-09-01' - t.last_payment_date <= 30 THEN '0-30'
+                  WHEN DATE '2023-09-01' - t.last_payment_date <= 60 THEN '31-60'
+                  WHEN DATE '2023-09-01' - t.last_payment_date <= 90 THEN '61-90'
+                  WHEN DATE '2023-09-01' - t.last_payment_date <= 180 THEN '91-180'
+                  ELSE '181+' END AS bucket
+      FROM subscribers b LEFT JOIN t ON t.subscriber_id = b.id)
+SELECT bucket, count(*) AS subscribers, CAST(sum(balance) AS DECIMAL(20,2)) AS total_balance,
+       count(*) FILTER (WHERE suspended) AS suspended
+FROM a GROUP BY bucket
+"""
 
 
 def payment_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -117,3 +132,9 @@ def suspend_flagged(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     published = publish(spark, {"subscribers": updated.drop("newly_suspended"),
                                 "suspension_report": updated.select("id", "suspended", "newly_suspended")}, base=snap)
     return spark.read.parquet(*published.path("suspension_report"))
+
+
+def arrears_aging(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """Subscribers, balances and suspensions per bucket of days since the last payment."""
+    snap = open_snapshot(spark, root)
+    return screening.arrears_aging(snap.table("subscribers"), snap.table("payments"), as_of)

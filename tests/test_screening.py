@@ -98,3 +98,11 @@ def test_key_restriction_falls_back_when_keys_are_too_many(t, spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert broadcast_limit_rows(spark) > 1000
+
+
+def test_arrears_aging_buckets(t):
+    got = {r["bucket"]: (r["subscribers"], r["total_balance"], r["suspended"])
+           for r in screening.arrears_aging(t["subscribers"], t["payments"], AS_OF).collect()}
+    # Last payments: 1 and 2 are 92 and 93 days old, 3 is 31 days old, 4 is 608 days old, 5 never paid.
+    assert got == {"91-180": (2, Decimal("2000.01"), 0), "31-60": (1, Decimal("60.00"), 1),
+                   "181+": (1, Decimal("-5.00"), 0), "never": (1, Decimal("59.99"), 0)}
