@@ -83,3 +83,14 @@ def test_risk_job_beats_chance_on_held_out_subscribers(spark):
     scores = arrears_risk_model(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
     assert scores.select("held_out_auc").first()[0] > 0.6
     assert scores.count() == scores.select("id").distinct().count()
+
+
+def test_recommendations_fill_k_for_heavy_buyers(snap):
+    orders = snap.table("movie_orders")
+    k = 5
+    recs = learning.movie_recommendations(orders, k=k)
+    seen = orders.groupBy("subscriber_id").agg(F.countDistinct("movie_id").alias("n"))
+    movies = orders.select("movie_id").distinct().count()
+    got = {r["subscriber_id"]: r["count"] for r in recs.groupBy("subscriber_id").count().collect()}
+    for r in seen.collect():
+        assert got.get(r["subscriber_id"], 0) == min(k, movies - r["n"])
