@@ -35,7 +35,7 @@ flagged AS (
 UNDERPAYING_SUBSCRIBERS_SQL = _UNDERPAID + "SELECT * FROM flagged"
 # Incoming subscriber rows marked 'underpaid' when their id is flagged.
 SCREEN_UNDERPAYMENT_SQL = _UNDERPAID + """
-SELECT b.id, b.name, b.phone, b.received_at,
+SELECT b.id, b.name, b.phone, CAST(b.received_at AS TIMESTAMP) AS received_at,
        CASE WHEN f.subscriber_id IS NOT NULL THEN 'underpaid' END AS reject_reason
 FROM subscriber_batch b LEFT JOIN flagged f ON f.subscriber_id = b.id
 """
@@ -55,7 +55,7 @@ WITH o AS (
   SELECT b.id, b.subscriber_id, b.movie_id, b.received_at, m.genre,
          CAST(date_part('year', age(DATE '2023-09-01', s.date_of_birth)) AS INTEGER) AS age
   FROM order_batch b LEFT JOIN subscribers s ON s.id = b.subscriber_id LEFT JOIN movies m ON m.id = b.movie_id)
-SELECT id, subscriber_id, movie_id, received_at, age,
+SELECT id, subscriber_id, movie_id, CAST(received_at AS TIMESTAMP) AS received_at, age,
        CASE WHEN age < 18 AND genre = 'adult' THEN 'underage' END AS reject_reason FROM o
 """
 # Suspension after flagging underpayment or arrears at 2023-09-01.

@@ -20,7 +20,7 @@ WITH base AS (SELECT greatest((SELECT coalesce(max(id), 0) FROM movie_orders),
 SELECT CASE WHEN id IS NULL THEN (SELECT b FROM base) + row_number() OVER (
          PARTITION BY id IS NULL ORDER BY received_at NULLS FIRST, subscriber_id NULLS FIRST,
          movie_id NULLS FIRST, order_date NULLS FIRST, price NULLS FIRST) ELSE id END AS id,
-       subscriber_id, movie_id, order_date, price, received_at
+       subscriber_id, movie_id, order_date, price, CAST(received_at AS TIMESTAMP) AS received_at
 FROM order_batch
 """
 # Surrogate numbers for requests without one, continuing from the highest number in use.
@@ -36,7 +36,7 @@ FROM r
 """
 # Incoming subscribers missing a required value, one row per missing column.
 NULL_VIOLATIONS_SQL = """
-SELECT b.received_at, b.id, b.phone, c.column_name
+SELECT CAST(b.received_at AS TIMESTAMP) AS received_at, b.id, b.phone, c.column_name
 FROM subscriber_batch b, (VALUES ('name'), ('address'), ('phone')) c(column_name)
 WHERE (c.column_name = 'name' AND b.name IS NULL) OR (c.column_name = 'address' AND b.address IS NULL)
    OR (c.column_name = 'phone' AND b.phone IS NULL)
@@ -45,20 +45,21 @@ WHERE (c.column_name = 'name' AND b.name IS NULL) OR (c.column_name = 'address'
 UNIQUE_VIOLATIONS_SQL = """
 WITH ids AS (SELECT id FROM subscriber_batch WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1),
 phones AS (SELECT phone FROM subscriber_batch WHERE phone IS NOT NULL GROUP BY phone HAVING count(*) > 1)
-SELECT received_at, id, phone, 'id' AS column_name,
+SELECT CAST(received_at AS TIMESTAMP) AS received_at, id, phone, 'id' AS column_name,
        CASE WHEN id IN (SELECT id FROM subscribers) THEN 'already_exists' ELSE 'repeated_in_batch' END AS reason
 FROM subscriber_batch WHERE id IN (SELECT id FROM subscribers) OR id IN (SELECT id FROM ids)
 UNION ALL
-SELECT received_at, id, phone, 'phone',
+SELECT CAST(received_at AS TIMESTAMP), id, phone, 'phone',
        CASE WHEN phone IN (SELECT phone FROM subscribers) THEN 'already_exists' ELSE 'repeated_in_batch' END
 FROM subscriber_batch WHERE phone IN (SELECT phone FROM subscribers) OR phone IN (SELECT phone FROM phones)
 """
 # Incoming orders whose subscriber or movie does not exist.
 ORPHAN_VIOLATIONS_SQL = """
-SELECT id, subscriber_id, movie_id, received_at, 'subscriber_id' AS column_name FROM order_batch
+SELECT id, subscriber_id, movie_id, CAST(received_at AS TIMESTAMP) AS received_at, 'subscriber_id' AS column_name
+FROM order_batch
 WHERE subscriber_id IS NOT NULL AND subscriber_id NOT IN (SELECT id FROM subscribers)
 UNION ALL
-SELECT id, subscriber_id, movie_id, received_at, 'movie_id' FROM order_batch
+SELECT id, subscriber_id, movie_id, CAST(received_at AS TIMESTAMP), 'movie_id' FROM order_batch
 WHERE movie_id IS NOT NULL AND movie_id NOT IN (SELECT id FROM movies)
 """
 # Suspended subscribers still referenced, per referencing table.
