@@ -32,3 +32,24 @@ def test_random_periods_match_pairwise_count(spark):
     rows.append((1001, 1, 1, None, day0, day0))
     got = {r["id"]: r["overlaps"] for r in overlapping_subscriptions(frame(spark, "subscriptions", rows)).collect()}
     assert got == brute_force(rows)
+
+
+def test_month_expansion_matches_day_by_day_rule(spark):
+    from subledger.operators.billing import month_starts_in_force
+
+    rng = random.Random(5)
+    rows = []
+    for i in range(300):
+        # Made-up periods around the year, some open-ended, some inverted.
+        start = dt.date(2021, 6, 1) + dt.timedelta(days=rng.randint(0, 800))
+        end = None if i % 17 == 0 else start + dt.timedelta(days=rng.randint(-40, 400))
+        rows.append((i + 1, 1, 1, None, start, end))
+    df = frame(spark, "subscriptions", rows)
+    got = {(r["id"], r["month"]) for r in month_starts_in_force(df, 2022).collect()}
+    want = set()
+    for sid, _, _, _, start, end in rows:
+        for month in range(1, 13):
+            d = dt.date(2022, month, 1)
+            if start <= d and (end is None or end >= d):
+                want.add((sid, d))
+    assert got == want
