@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from subledger.functions.dates import as_date, date_plus_days_utc, month_of
+from subledger.functions.dates import as_date, date_plus_days_utc, month_of, months_before
 from subledger.functions.money import zero_money
 from subledger.operators.billing import in_force, month_starts_in_force
 from subledger.operators.screening import payment_totals
@@ -155,3 +155,36 @@ def monthly_churn(subscriptions: DataFrame, year: int) -> DataFrame:
         F.count(F.lit(1)).alias("active_subscribers"),
         F.count(F.when(~F.coalesce("stays", F.lit(False)), F.lit(1))).alias("churned_next_month"),
         F.count(F.when(~F.coalesce("was_there", F.lit(False)), F.lit(1))).alias("new_this_month"))
+
+
+def order_price_exceptions(movie_orders: DataFrame, movies: DataFrame) -> DataFrame:
+    """Orders paid above the movie's list price ('above_list') or at 0.00 ('free').
+
+    id, subscriber_id, movie_id, order_date, price, list_price, kind. The
+    catalogue side is small and joins by Spark's size-checked broadcast.
+    """
+    prices = movies.select(F.col("id").alias("movie_id"), F.col("price").alias("list_price"))
+    joined = movie_orders.select("id", "subscriber_id", "movie_id", "order_date", "price").join(
+        prices, "movie_id", "left")
+    kind = F.when(F.col("price") == F.lit(0), F.lit("free")).when(F.col("price") > F.col("list_price"),
+                                                                 F.lit("above_list"))
+    return joined.withColumn("kind", kind).where(F.col("kind").isNotNull()).select(
+        "id", "subscriber_id", "movie_id", "order_date", "price", "list_price", "kind")
+
+
+def expiring_subscriptions(subscriptions: DataFrame, subscribers: DataFrame, services: DataFrame,
+                           as_of: dt.date | str) -> DataFrame:
+    """Subscriptions ending within the month after ``as_of`` (a renewal list).
+
+    id, subscriber_id, subscriber_name, service_id, service_name, end_date for
+    every subscription with ``as_of <= end_date < as_of + 1 month``. The date
+    range reaches the Parquet scan.
+    """
+    start = as_date(as_of)
+    stop = months_before(start, -1)
+    ending = subscriptions.where((F.col("end_date") >= F.lit(start)) & (F.col("end_date") < F.lit(stop))).select(
+        "id", "subscriber_id", "service_id", "end_date")
+    names = services.select(F.col("id").alias("service_id"), F.col("name").alias("service_name"))
+    people = subscribers.select(F.col("id").alias("subscriber_id"), F.col("name").alias("subscriber_name"))
+    return ending.join(names, "service_id", "left").join(people, "subscriber_id", "left").select(
+        "id", "subscriber_id", "subscriber_name", "service_id", "service_name", "end_date")

@@ -91,6 +91,32 @@ SELECT a.d AS month, count(*) AS active_subscribers,
          AS new_this_month
 FROM a GROUP BY a.d
 """
+# Orders paid above the list price, or at zero.
+ORDER_PRICE_EXCEPTIONS_SQL = """
+SELECT o.id, o.subscriber_id, o.movie_id, o.order_date, o.price, m.price AS list_price,
+       CASE WHEN o.price = 0 THEN 'free' ELSE 'above_list' END AS kind
+FROM movie_orders o LEFT JOIN movies m ON m.id = o.movie_id
+WHERE o.price = 0 OR o.price > m.price
+"""
+# Subscriptions ending from 2023-09-01 up to (not including) 2023-10-01, with names.
+EXPIRING_SUBSCRIPTIONS_SQL = """
+SELECT s.id, s.subscriber_id, b.name AS subscriber_name, s.service_id, v.name AS service_name, s.end_date
+FROM subscriptions s LEFT JOIN services v ON v.id = s.service_id LEFT JOIN subscribers b ON b.id = s.subscriber_id
+WHERE s.end_date >= DATE '2023-09-01' AND s.end_date < DATE '2023-10-01'
+"""
+
+
+def order_price_exceptions(spark: SparkSession, root: str) -> DataFrame:
+    """Orders paid above the list price or at zero, for pricing and fraud review."""
+    snap = open_snapshot(spark, root)
+    return analytics.order_price_exceptions(snap.table("movie_orders"), snap.table("movies"))
+
+
+def expiring_subscriptions(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """Subscriptions ending in the month after the as-of date, with subscriber and service names."""
+    snap = open_snapshot(spark, root)
+    return analytics.expiring_subscriptions(snap.table("subscriptions"), snap.table("subscribers"),
+                                            snap.table("services"), as_of)
 
 
 def package_popularity(spark: SparkSession, root: str) -> DataFrame:

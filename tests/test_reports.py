@@ -1,5 +1,6 @@
 """Report operators on the hand-made edge fixture."""
 
+import datetime as dt
 from decimal import Decimal
 
 import pytest
@@ -118,3 +119,20 @@ def test_catalogue_price_points_removes_duplicates(t, spark):
     packages = frame(spark, "packages", [(1, "tv", None, Decimal("1.00"), None)])
     out = sorted(tuple(r) for r in aggregates.catalogue_price_points(services, packages).collect())
     assert out == [("TV", Decimal("1.00")), ("tv", Decimal("1.00"))]
+
+
+def test_order_price_exceptions(t, spark):
+    from subledger.operators.analytics import order_price_exceptions
+
+    got = {r["id"]: r["kind"] for r in order_price_exceptions(t["movie_orders"], t["movies"]).collect()}
+    assert got == {3: "above_list"}
+    # A made-up free order.
+    free = frame(spark, "movie_orders", [(9, 1, 1, dt.date(2023, 2, 1), Decimal("0.00"))])
+    assert [r["kind"] for r in order_price_exceptions(free, t["movies"]).collect()] == ["free"]
+
+
+def test_expiring_subscriptions_include_the_first_day(t):
+    from subledger.operators.analytics import expiring_subscriptions
+
+    out = expiring_subscriptions(t["subscriptions"], t["subscribers"], t["services"], "2023-09-01").collect()
+    assert [(r["id"], r["subscriber_name"], r["service_name"]) for r in out] == [(4, "Bo", "Trial")]
