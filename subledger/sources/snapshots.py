@@ -73,8 +73,11 @@ class Snapshot:
         return self.paths.get(name) or [table_path(self.root, name)]
 
     def schema(self, name: str) -> T.StructType:
+        """The recorded schema of a table, else its declared one."""
         if name in self.schemas:
             return self.schemas[name]
+        if name not in SPECS:
+            raise KeyError(f"snapshot {self.root} has no table {name}")
         return SPECS[name].struct()
 
     def table(self, name: str, columns: list[str] | None = None) -> DataFrame:

@@ -26,7 +26,8 @@ def _paths(path: str | list[str]) -> list[str]:
 def read_table(spark: SparkSession, path: str | list[str], spec: TableSpec | str,
                columns: list[str] | None = None, schema: T.StructType | None = None) -> DataFrame:
     """Read a parquet table stored at one or more paths with its declared (or given) schema."""
-    spec = SPECS[spec] if isinstance(spec, str) else spec
+    if schema is None:
+        spec = SPECS[spec] if isinstance(spec, str) else spec
     struct = schema or spec.struct()
     df = spark.read.schema(struct).parquet(*_paths(path))
     return df.select(*columns) if columns else df

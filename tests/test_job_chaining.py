@@ -45,3 +45,21 @@ def test_ledger_stream_reads_an_appended_ledger(spark):
         assert sum(v[1] for v in streamed.values()) == snapshot.table("payments").count()
     finally:
         spark.conf.unset(SNAPSHOT_DIR_CONF)
+
+
+def test_quarantine_is_readable_from_the_snapshot(spark):
+    from subledger.plans import ingest
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    folder = tempfile.mkdtemp(prefix="chain-")
+    spark.conf.set(SNAPSHOT_DIR_CONF, folder)
+    try:
+        verdicts = ingest.movie_order_ingest(spark, root)
+        snapshot = latest_snapshot(spark)
+        quarantined = snapshot.table("order_quarantine")
+        assert quarantined.count() == verdicts.where("NOT accepted").count() > 0
+        accepted = verdicts.where("accepted").count()
+        base = Snapshot.open(spark, root).table("movie_orders").count()
+        assert snapshot.table("movie_orders").count() == base + accepted
+    finally:
+        spark.conf.unset(SNAPSHOT_DIR_CONF)
