@@ -21,6 +21,9 @@ from subledger.session import build_session
 
 def find_job(name: str):
     for module_info in pkgutil.iter_modules(plans.__path__):
+        if module_info.name == "common":
+            # Shared helpers and defaults, not jobs.
+            continue
         module = importlib.import_module(f"{plans.__name__}.{module_info.name}")
         job = getattr(module, name, None)
         if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_"):
