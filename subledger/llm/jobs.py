@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subledger.llm import exact_dedup, packing, piece_bpe, topk_search
+from subledger.llm import exact_dedup, minhash, packing, piece_bpe, topk_search
 from subledger.llm.texts import read, texts
 
 
@@ -32,6 +32,12 @@ def exact_copies(spark: SparkSession, root: str) -> DataFrame:
         (keep == F.col("doc_id")).alias("kept"), "text_sha256")
 
 
+def near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """For every document, its group of near copies by shingles of four words."""
+    groups = minhash.near_duplicates(read(spark, root, "documents"), shingle_words=4)
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The ten nearest vectors of every hundredth one, by exact inner product."""
     return topk_search.top_k(read(spark, root, "embeddings"), F.col("vec_id") % 100 == 0)
