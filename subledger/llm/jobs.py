@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subledger.llm import exact_dedup, minhash, packing, piece_bpe, topk_search
+from subledger.llm import exact_dedup, minhash, packing, piece_bpe, repeated_text, topk_search
 from subledger.llm.texts import read, texts
 
 
@@ -38,6 +38,14 @@ def near_copies(spark: SparkSession, root: str) -> DataFrame:
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """For every document, how much of it repeats earlier documents, and a digest of the rest."""
+    cleaned = repeated_text.without_repeats(read(spark, root, "documents"))
+    removed = F.aggregate(F.zip_with("ends", "starts", lambda e, s: e - s), F.lit(0).cast("long"), lambda a, x: a + x)
+    return cleaned.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("starts").cast("long").alias("n_spans"),
+                          F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The ten nearest vectors of every hundredth one, by exact inner product."""
     return topk_search.top_k(read(spark, root, "embeddings"), F.col("vec_id") % 100 == 0)
