@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subledger.llm import exact_dedup, minhash, packing, piece_bpe, repeated_text, topk_search
+from subledger.llm import exact_dedup, minhash, packing, piece_bpe, repeated_text, topk_search, warc
 from subledger.llm.texts import read, texts
+from subledger.session import shared_dir
 
 
 def tokenizer_file(name: str) -> str:
@@ -21,6 +22,13 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     return packing.pack_documents(read(spark, root, "documents"), tokenizer_file("word_bpe_49k.json"))
 
 
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """All pages written to WARC archives in the shared folder, and read back from them."""
+    pages = warc.pages_with_payload(read(spark, root, "pages"))
+    records = warc.read_archives(warc.write_archives(pages, f"{shared_dir(spark)}/archives"))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
 def exact_copies(spark: SparkSession, root: str) -> DataFrame:
     """For every document, which one of its exact copies stays."""
     docs = read(spark, root, "documents")
