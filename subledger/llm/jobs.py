@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subledger.llm import exact_dedup, minhash, packing, piece_bpe, repeated_text, topk_search, warc
+from subledger.llm import exact_dedup, line_runs, minhash, packing, piece_bpe, repeated_text, topk_search, warc
 from subledger.llm.texts import read, texts
 from subledger.session import shared_dir
 
@@ -54,6 +54,11 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
                           F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """All documents without the runs of three or more lines that repeat earlier ones."""
+    return line_runs.without_repeated_lines(read(spark, root, "documents"))
+
+
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The ten nearest vectors of every hundredth one, by exact inner product."""
     return topk_search.top_k(read(spark, root, "embeddings"), F.col("vec_id") % 100 == 0)
