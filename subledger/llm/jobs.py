@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subledger.llm import exact_dedup, line_runs, minhash, packing, piece_bpe, repeated_text, topk_search, warc
+from subledger.llm import exact_dedup, line_runs, minhash, packing, piece_bpe, repeated_text, suffix_tree, topk_search, warc
 from subledger.llm.texts import read, texts
 from subledger.session import shared_dir
 
@@ -59,6 +59,12 @@ def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     return line_runs.without_repeated_lines(read(spark, root, "documents"))
 
 
+def text_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's probability, learnt from nine tenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    return suffix_tree.score_texts(read(spark, root, "documents"), held_out)
+
+
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The ten nearest vectors of every hundredth one, by exact inner product."""
     return topk_search.top_k(read(spark, root, "embeddings"), F.col("vec_id") % 100 == 0)

@@ -15,11 +15,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from subledger.llm.hashing import PrefixHash, chunks, mix
+from subledger.llm.packed import INTS, LONGS, flat, part_of, rows, signed, spark_schema
 from subledger.llm.suffix_sort import equal_to_previous, sort_suffixes
-from subledger.llm.texts import text_blocks
+from subledger.llm.texts import text_blocks, texts
 
 ANCHOR_BYTES = 20
 #: From so many different runs on, an anchor's strings are dealt out one by one.
@@ -98,42 +98,13 @@ def _among(values: np.ndarray, found: np.ndarray) -> np.ndarray:
     return found[at] == values if len(found) else np.zeros(len(values), bool)
 
 
-def _flat(table: pa.Table, column: str, kind: type) -> np.ndarray:
-    """All values of an array column, one row after another."""
-    values = [np.asarray(x.values if x.values is not None else []) for x in table[column]]
-    return np.concatenate(values).astype(kind) if values else np.empty(0, kind)
-
-
-def _rows(columns: dict[str, np.ndarray], by: np.ndarray, fixed: dict[str, int], name: str, schema: pa.Schema) -> pa.Table:
-    """One row for each value of ``by``, called ``name``, with the columns' values as arrays."""
-    order = np.argsort(by, kind="stable")
-    group, first = np.unique(by[order], return_index=True)
-    ends = pa.array(np.r_[first, len(by)].astype(np.int32)) if len(by) else pa.array([0], pa.int32())
-    made = {name: group} | {k: np.full(len(group), v) for k, v in fixed.items()}
-    made |= {k: pa.ListArray.from_arrays(ends, pa.array(v[order])) for k, v in columns.items()}
-    return pa.table([pa.array(made[f.name]).cast(f.type) for f in schema], schema=schema)
-
-
-LONGS, INTS = pa.list_(pa.int64()), pa.list_(pa.int32())
 ANCHORS = pa.schema([("part", pa.int32()), ("block", pa.int32()), ("anchor", LONGS), ("contents", INTS), ("several", INTS)])
 SHARED = pa.schema([("to", pa.int32()), ("anchor", LONGS), ("common", INTS)])
 RUNS = pa.schema([("part", pa.int32()), ("block", pa.int32()), ("anchor", LONGS), ("common", INTS), ("n", INTS),
                   ("to_anchor", INTS), ("least", LONGS), ("most", LONGS), ("bytes", pa.binary())])
 EARLIER = pa.schema([("to", pa.int32()), ("key", LONGS), ("first", INTS), ("n", INTS), ("doc", LONGS), ("common", LONGS)])
 
-
-def _ddl(schema: pa.Schema) -> T.StructType:
-    from pyspark.sql.pandas.types import from_arrow_schema
-
-    return from_arrow_schema(schema)
-
-
-def _signed(x: np.ndarray) -> np.ndarray:
-    return x.view(np.int64)
-
-
-def _part(key: np.ndarray, parts: int) -> np.ndarray:
-    return ((key >> np.uint64(20)) % np.uint64(parts)).astype(np.int64)
+KEPT = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("starts", LONGS), ("ends", LONGS), ("kept", pa.binary())])
 
 
 def anchors_of_block(block: pa.Table, length: int, parts: int) -> pa.Table:
@@ -151,25 +122,25 @@ def anchors_of_block(block: pa.Table, length: int, parts: int) -> pa.Table:
     contents = np.add.reduceat(new, first) if len(first) else first
     several = (np.maximum.reduceat(doc, first) > np.minimum.reduceat(doc, first)) if len(first) else first
     number = block["block"][0].as_py() if len(block) else 0
-    return _rows({"anchor": _signed(distinct), "contents": contents, "several": several.astype(np.int32)},
-                 _part(distinct, parts), {"block": number}, "part", ANCHORS)
+    return rows({"anchor": signed(distinct), "contents": contents, "several": several.astype(np.int32)},
+                 part_of(distinct, parts), {"block": number}, "part", ANCHORS)
 
 
 def shared_anchors(part: pa.Table) -> pa.Table:
     """Tell each block which of its anchors other documents have as well."""
-    anchor, contents, several = (_flat(part, c, np.int64) for c in ("anchor", "contents", "several"))
+    anchor, contents, several = (flat(part, c, np.int64) for c in ("anchor", "contents", "several"))
     block = np.repeat(part["block"].to_numpy(), [len(x) for x in part["anchor"]]).astype(np.int64)
     _, which, n = np.unique(anchor, return_inverse=True, return_counts=True)
     shared = (n + np.bincount(which, several, len(n)))[which] > 1
     common = (np.bincount(which, contents, len(n)) >= COMMON_ANCHOR)[which]
-    return _rows({"anchor": anchor[shared], "common": common[shared].astype(np.int32)}, block[shared], {}, "to", SHARED)
+    return rows({"anchor": anchor[shared], "common": common[shared].astype(np.int32)}, block[shared], {}, "to", SHARED)
 
 
 def runs_of_block(block: pa.Table, shared: pa.Table, length: int, parts: int) -> pa.Table:
     """The different runs with shared anchors, each with its bytes and the smallest and largest id that has it."""
     if not len(block) or not len(shared):
         return RUNS.empty_table()
-    anchor, common = _flat(shared, "anchor", np.int64).view(np.uint64), _flat(shared, "common", bool)
+    anchor, common = flat(shared, "anchor", np.int64).view(np.uint64), flat(shared, "common", bool)
     order = np.argsort(anchor)
     anchor, common = anchor[order], np.sort(anchor[common])
     out = []
@@ -185,10 +156,10 @@ def runs_of_block(block: pa.Table, shared: pa.Table, length: int, parts: int) ->
             continue
         least, most = doc[first], doc[np.r_[first[1:], len(doc)] - 1]
         runs = runs.take(first)
-        part = _part(np.where(runs.common, runs.key, runs.anchor), parts)
+        part = part_of(np.where(runs.common, runs.key, runs.anchor), parts)
         order = np.argsort(part, kind="stable")
         runs, least, most, part = runs.take(order), least[order], most[order], part[order]
-        table = _rows({"anchor": _signed(runs.anchor), "common": runs.common, "n": runs.n, "to_anchor": runs.to_anchor,
+        table = rows({"anchor": signed(runs.anchor), "common": runs.common, "n": runs.n, "to_anchor": runs.to_anchor,
                        "least": least, "most": most}, part, {"block": block["block"][0].as_py()}, "part",
                       pa.schema([f for f in RUNS if f.name != "bytes"]))
         owner, k = _spread(runs.n + length - 1)
@@ -202,8 +173,8 @@ def runs_of_block(block: pa.Table, shared: pa.Table, length: int, parts: int) ->
 def earlier_documents(part: pa.Table, length: int) -> pa.Table:
     """For each block's runs, the smallest id that has each of their strings, where it can matter to the block."""
     data = np.frombuffer(b"".join(part["bytes"].to_pylist()), np.uint8)
-    anchor, n, to_anchor, least, most = (_flat(part, c, np.int64) for c in ("anchor", "n", "to_anchor", "least", "most"))
-    common = _flat(part, "common", bool)
+    anchor, n, to_anchor, least, most = (flat(part, c, np.int64) for c in ("anchor", "n", "to_anchor", "least", "most"))
+    common = flat(part, "common", bool)
     block = np.repeat(part["block"].to_numpy(), [len(x) for x in part["anchor"]]).astype(np.int64)
     start, hashes = np.cumsum(n + length - 1) - (n + length - 1), PrefixHash(data)
     key = _keys(hashes, start, n, to_anchor, length)
@@ -237,14 +208,14 @@ def earlier_documents(part: pa.Table, length: int) -> pa.Table:
     span = (np.cumsum(spans) - spans)[which][run] + nth
     useful = doc[at][span] < most[run]
     run, span = run[useful], span[useful]
-    return _rows({"key": _signed(key[run]), "first": k[at][span], "n": length_of[span], "doc": doc[at][span],
+    return rows({"key": signed(key[run]), "first": k[at][span], "n": length_of[span], "doc": doc[at][span],
                   "common": np.where(common[run], anchor[run], 0)}, block[run], {}, "to", EARLIER)
 
 
 def covered_spans(block: pa.Table, earlier: pa.Table, length: int) -> Iterator[tuple[int, bytes, np.ndarray, np.ndarray]]:
     """For each text of a block: its id, its bytes, and where the spans that repeat earlier documents start and end."""
-    key, doc, common = (_flat(earlier, c, np.int64) for c in ("key", "doc", "common"))
-    first, n = _flat(earlier, "first", np.int64), _flat(earlier, "n", np.int64)
+    key, doc, common = (flat(earlier, c, np.int64) for c in ("key", "doc", "common"))
+    first, n = flat(earlier, "first", np.int64), flat(earlier, "n", np.int64)
     order = np.argsort(key.view(np.uint64), kind="stable")
     key, doc, first, n = key[order].view(np.uint64), doc[order], first[order], n[order]
     common = np.unique(common[common != 0]).view(np.uint64)
@@ -271,11 +242,11 @@ def _earlier(documents: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
     """``documents`` in blocks, and for each block what earlier documents have in common with it."""
     blocks = text_blocks(documents, BLOCK_BYTES)
     parts = max(256, blocks.agg(F.max("block")).first()[0] or 0)
-    anchors = blocks.groupBy("block").applyInArrow(lambda t: anchors_of_block(t, length, parts), _ddl(ANCHORS))
-    shared = anchors.groupBy("part").applyInArrow(shared_anchors, _ddl(SHARED))
+    anchors = blocks.groupBy("block").applyInArrow(lambda t: anchors_of_block(t, length, parts), spark_schema(ANCHORS))
+    shared = anchors.groupBy("part").applyInArrow(shared_anchors, spark_schema(SHARED))
     runs = blocks.groupBy("block").cogroup(shared.groupBy("to")).applyInArrow(
-        lambda t, s: runs_of_block(t, s, length, parts), _ddl(RUNS))
-    return blocks, runs.groupBy("part").applyInArrow(lambda t: earlier_documents(t, length), _ddl(EARLIER))
+        lambda t, s: runs_of_block(t, s, length, parts), spark_schema(RUNS))
+    return blocks, runs.groupBy("part").applyInArrow(lambda t: earlier_documents(t, length), spark_schema(EARLIER))
 
 
 def without_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -285,18 +256,13 @@ def without_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", t
     the ``kept`` bytes. Strings are judged on the input and never span documents; overlaps count. A null
     text is empty, and rows that repeat an id don't count against each other. Rows without an id are left out.
     """
-    from subledger.llm.texts import texts
-
     blocks, earlier = _earlier(texts(docs, id_col, text_col).where("doc_id IS NOT NULL"), length)
 
     def clean(block: pa.Table, found: pa.Table) -> pa.Table:
-        rows = []
+        cleaned = []
         for doc_id, data, starts, ends in covered_spans(block, found, length):
             edges = np.r_[0, np.stack([starts, ends], axis=1).ravel(), len(data)].reshape(-1, 2)
-            rows.append((doc_id, len(data), starts, ends, b"".join(data[a:b].tobytes() for a, b in edges)))
-        return pa.table([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 5, KEPT.types)], schema=KEPT)
+            cleaned.append((doc_id, len(data), starts, ends, b"".join(data[a:b].tobytes() for a, b in edges)))
+        return pa.table([pa.array(c, t) for c, t in zip(zip(*cleaned) if cleaned else [[]] * 5, KEPT.types)], schema=KEPT)
 
-    return blocks.groupBy("block").cogroup(earlier.groupBy("to")).applyInArrow(clean, _ddl(KEPT))
-
-
-KEPT = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("starts", LONGS), ("ends", LONGS), ("kept", pa.binary())])
+    return blocks.groupBy("block").cogroup(earlier.groupBy("to")).applyInArrow(clean, spark_schema(KEPT))
