@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subledger.llm import exact_dedup, line_runs, minhash, packing, piece_bpe, repeated_text, suffix_tree, topk_search, warc
+from subledger.llm import exact_dedup, line_runs, minhash, packing, piece_bpe, quality, repeated_text, suffix_tree, topk_search, warc
 from subledger.llm.texts import read, texts
 from subledger.session import shared_dir
 
@@ -65,6 +65,14 @@ def text_scores(spark: SparkSession, root: str) -> DataFrame:
     return suffix_tree.score_texts(read(spark, root, "documents"), held_out)
 
 
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's quality, learnt from two thirds of the labels; the others can measure it."""
+    docs, held_out = read(spark, root, "documents"), F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = quality.train(docs, read(spark, root, "labels").where(~held_out))
+    return quality.score_quality(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The ten nearest vectors of every hundredth one, by exact inner product."""
     return topk_search.top_k(read(spark, root, "embeddings"), F.col("vec_id") % 100 == 0)

@@ -249,12 +249,15 @@ def _earlier(documents: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
     return blocks, runs.groupBy("part").applyInArrow(lambda t: earlier_documents(t, length), spark_schema(EARLIER))
 
 
-def without_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def without_repeats(
+    docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text", whole_characters: bool = False
+) -> DataFrame:
     """Remove what repeats an earlier document: every byte of a string of ``length`` bytes that a smaller id has too.
 
     Returns ``doc_id``, ``n_bytes``, the removed spans (``starts``, ``ends``, in bytes of the UTF-8 text) and
     the ``kept`` bytes. Strings are judged on the input and never span documents; overlaps count. A null
     text is empty, and rows that repeat an id don't count against each other. Rows without an id are left out.
+    With ``whole_characters``, what is left of a character that a span cuts is not kept either.
     """
     blocks, earlier = _earlier(texts(docs, id_col, text_col).where("doc_id IS NOT NULL"), length)
 
@@ -262,7 +265,18 @@ def without_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", t
         cleaned = []
         for doc_id, data, starts, ends in covered_spans(block, found, length):
             edges = np.r_[0, np.stack([starts, ends], axis=1).ravel(), len(data)].reshape(-1, 2)
-            cleaned.append((doc_id, len(data), starts, ends, b"".join(data[a:b].tobytes() for a, b in edges)))
+            kept = b"".join(data[a:b].tobytes() for a, b in edges)
+            if whole_characters:
+                kept = kept.decode("utf-8", "ignore").encode("utf-8")
+            cleaned.append((doc_id, len(data), starts, ends, kept))
         return pa.table([pa.array(c, t) for c, t in zip(zip(*cleaned) if cleaned else [[]] * 5, KEPT.types)], schema=KEPT)
 
     return blocks.groupBy("block").cogroup(earlier.groupBy("to")).applyInArrow(clean, spark_schema(KEPT))
+
+
+def drop_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with all its rows and columns, but without text that repeats an earlier document."""
+    cleaned = without_repeats(docs, length, id_col, text_col, whole_characters=True).where(F.size("starts") > 0)
+    cleaned = cleaned.select(F.col("doc_id").alias("__id"), F.col("kept").cast("string").alias("__kept")).dropDuplicates(["__id"])
+    joined = docs.join(cleaned, F.col(id_col) == F.col("__id"), "left")
+    return joined.withColumn(text_col, F.coalesce("__kept", text_col)).select(*docs.columns)
