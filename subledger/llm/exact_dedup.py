@@ -14,9 +14,12 @@ def _shared_slots(rows: DataFrame, slot: Column) -> DataFrame:
 
 
 def exact_duplicates(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", prefix_chars: int = 64, slots: int = 1 << 20
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: str = "largest", prefix_chars: int = 64,
+    slots: int = 1 << 20,
 ) -> DataFrame:
-    """Documents whose text occurs more than once: ``doc_id``, ``keep_id`` (the largest id), ``group_size``.
+    """Documents whose text occurs more than once: ``doc_id``, ``keep_id``, ``group_size``.
+
+    ``keep`` says which id of a group ``keep_id`` is, the ``largest`` or the ``smallest``.
 
     Rows are first grouped by the text's length, the survivors by a hash of the first ``prefix_chars``
     characters, and only texts that still share a group are read in full and hashed. The first two
@@ -36,7 +39,8 @@ def exact_duplicates(
     prefixes = _shared_slots(keys.join(F.broadcast(lengths), "length_slot", "left_semi"), F.col("prefix_slot"))
     survivors = documents.withColumn("slot", by_prefix).join(F.broadcast(prefixes), "slot", "left_semi")
     members = cut_lineage(survivors.select("doc_id", F.sha2("text", 256).alias("digest")))
-    groups = members.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    chosen = {"largest": F.max, "smallest": F.min}[keep]
+    groups = members.groupBy("digest").agg(chosen("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     # Stored first, so that adaptive execution can split the rows of a text that is copied very often.
     groups = cut_lineage(groups.where("group_size > 1"))
     return members.join(groups, "digest").select("doc_id", "keep_id", "group_size").distinct()

@@ -27,7 +27,7 @@ def part_of(key: np.ndarray, parts: int) -> np.ndarray:
 
 def flat(table: pa.Table, column: str, kind: type) -> np.ndarray:
     """All values of an array column, one row after another."""
-    values = [np.asarray(x.values if x.values is not None else []) for x in table[column]]
+    values = [np.asarray(x.values) for x in table[column] if x.values is not None]
     return np.concatenate(values).astype(kind) if values else np.empty(0, kind)
 
 

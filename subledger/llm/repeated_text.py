@@ -3,7 +3,7 @@
 Every string of ``length`` bytes has an anchor: of the shorter strings inside it, the one with the smallest
 hash. Equal strings have equal anchors, so only strings whose anchor occurs in several documents have to be
 sorted, and they meet in the part that their anchor belongs to. Neighbouring strings with the same anchor
-travel together, as one *run*.
+travel together, as one *run*. Whole copies of an earlier text are known beforehand and take no part.
 """
 
 from __future__ import annotations
@@ -16,12 +16,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from subledger.llm.exact_dedup import exact_duplicates
 from subledger.llm.hashing import PrefixHash, chunks, mix
 from subledger.llm.packed import INTS, LONGS, flat, part_of, rows, signed, spark_schema
 from subledger.llm.suffix_sort import equal_to_previous, sort_suffixes
-from subledger.llm.texts import text_blocks, texts
+from subledger.llm.texts import cut_lineage, text_blocks, texts
 
-ANCHOR_BYTES = 20
+ANCHOR_BYTES = 24
 #: From so many different runs on, an anchor's strings are dealt out one by one.
 COMMON_ANCHOR = 2000
 BLOCK_BYTES = 8_000_000
@@ -100,16 +101,21 @@ def _among(values: np.ndarray, found: np.ndarray) -> np.ndarray:
 
 ANCHORS = pa.schema([("part", pa.int32()), ("block", pa.int32()), ("anchor", LONGS), ("contents", INTS), ("several", INTS)])
 SHARED = pa.schema([("to", pa.int32()), ("anchor", LONGS), ("common", INTS)])
-RUNS = pa.schema([("part", pa.int32()), ("block", pa.int32()), ("anchor", LONGS), ("common", INTS), ("n", INTS),
+RUNS = pa.schema([("part", pa.int32()), ("block", pa.int32()), ("common", INTS), ("n", INTS),
                   ("to_anchor", INTS), ("least", LONGS), ("most", LONGS), ("bytes", pa.binary())])
 EARLIER = pa.schema([("to", pa.int32()), ("key", LONGS), ("first", INTS), ("n", INTS), ("doc", LONGS), ("common", LONGS)])
 
 KEPT = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("starts", LONGS), ("ends", LONGS), ("kept", pa.binary())])
 
 
-def anchors_of_block(block: pa.Table, length: int, parts: int) -> pa.Table:
+def _originals(block: pa.Table, told: pa.Table) -> pa.Table:
+    """The texts of a block that aren't copies of an earlier one."""
+    return block.filter(~np.isin(block["doc_id"].to_numpy(), flat(told, "copies", np.int64)))
+
+
+def anchors_of_block(block: pa.Table, told: pa.Table, length: int, parts: int) -> pa.Table:
     """The anchors of a block's texts, how many different runs each has, and whether it is in several texts."""
-    found = []
+    block, found = _originals(block, told), []
     for ids, data, starts in chunks(block["doc_id"], block["text"]):
         runs, _ = find_runs(data, starts, length)
         found.append((runs.anchor, runs.key, ids[runs.row]))
@@ -138,8 +144,7 @@ def shared_anchors(part: pa.Table) -> pa.Table:
 
 def runs_of_block(block: pa.Table, shared: pa.Table, length: int, parts: int) -> pa.Table:
     """The different runs with shared anchors, each with its bytes and the smallest and largest id that has it."""
-    if not len(block) or not len(shared):
-        return RUNS.empty_table()
+    block = _originals(block, shared)
     anchor, common = flat(shared, "anchor", np.int64).view(np.uint64), flat(shared, "common", bool)
     order = np.argsort(anchor)
     anchor, common = anchor[order], np.sort(anchor[common])
@@ -159,7 +164,7 @@ def runs_of_block(block: pa.Table, shared: pa.Table, length: int, parts: int) ->
         part = part_of(np.where(runs.common, runs.key, runs.anchor), parts)
         order = np.argsort(part, kind="stable")
         runs, least, most, part = runs.take(order), least[order], most[order], part[order]
-        table = rows({"anchor": signed(runs.anchor), "common": runs.common, "n": runs.n, "to_anchor": runs.to_anchor,
+        table = rows({"common": runs.common, "n": runs.n, "to_anchor": runs.to_anchor,
                        "least": least, "most": most}, part, {"block": block["block"][0].as_py()}, "part",
                       pa.schema([f for f in RUNS if f.name != "bytes"]))
         owner, k = _spread(runs.n + length - 1)
@@ -173,10 +178,11 @@ def runs_of_block(block: pa.Table, shared: pa.Table, length: int, parts: int) ->
 def earlier_documents(part: pa.Table, length: int) -> pa.Table:
     """For each block's runs, the smallest id that has each of their strings, where it can matter to the block."""
     data = np.frombuffer(b"".join(part["bytes"].to_pylist()), np.uint8)
-    anchor, n, to_anchor, least, most = (flat(part, c, np.int64) for c in ("anchor", "n", "to_anchor", "least", "most"))
+    n, to_anchor, least, most = (flat(part, c, np.int64) for c in ("n", "to_anchor", "least", "most"))
     common = flat(part, "common", bool)
-    block = np.repeat(part["block"].to_numpy(), [len(x) for x in part["anchor"]]).astype(np.int64)
+    block = np.repeat(part["block"].to_numpy(), [len(x) for x in part["n"]]).astype(np.int64)
     start, hashes = np.cumsum(n + length - 1) - (n + length - 1), PrefixHash(data)
+    anchor = signed(mix(hashes.between(start + to_anchor, start + to_anchor + ANCHOR_BYTES)))
     key = _keys(hashes, start, n, to_anchor, length)
     _, one, which = np.unique(key, return_index=True, return_inverse=True)
     smallest = np.full(len(one), np.iinfo(np.int64).max)
@@ -220,6 +226,7 @@ def covered_spans(block: pa.Table, earlier: pa.Table, length: int) -> Iterator[t
     key, doc, first, n = key[order].view(np.uint64), doc[order], first[order], n[order]
     common = np.unique(common[common != 0]).view(np.uint64)
     common.sort()
+    copies = set(flat(earlier, "copies", np.int64))
     for ids, data, starts in chunks(block["doc_id"], block["text"]):
         change = np.zeros(len(data) + 1, np.int32)
         if len(key):
@@ -234,6 +241,8 @@ def covered_spans(block: pa.Table, earlier: pa.Table, length: int) -> Iterator[t
             np.add.at(change, begin + n[span[later]] + length - 1, -1)
         covered = np.cumsum(change[:-1]) > 0
         for doc_id, a, b in zip(ids, starts, starts[1:]):
+            if doc_id in copies and b - a >= length:
+                covered[a:b] = True
             edges = np.diff(np.r_[False, covered[a:b], False].astype(np.int8))
             yield doc_id, data[a:b], np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
 
@@ -242,11 +251,17 @@ def _earlier(documents: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
     """``documents`` in blocks, and for each block what earlier documents have in common with it."""
     blocks = text_blocks(documents, BLOCK_BYTES)
     parts = max(256, blocks.agg(F.max("block")).first()[0] or 0)
-    anchors = blocks.groupBy("block").applyInArrow(lambda t: anchors_of_block(t, length, parts), spark_schema(ANCHORS))
-    shared = anchors.groupBy("part").applyInArrow(shared_anchors, spark_schema(SHARED))
-    runs = blocks.groupBy("block").cogroup(shared.groupBy("to")).applyInArrow(
-        lambda t, s: runs_of_block(t, s, length, parts), spark_schema(RUNS))
-    return blocks, runs.groupBy("part").applyInArrow(lambda t: earlier_documents(t, length), spark_schema(EARLIER))
+    copies = exact_duplicates(documents, keep="smallest").where("doc_id <> keep_id")
+    copies = blocks.select("doc_id", "block").join(copies, "doc_id", "left_semi")
+    copies = cut_lineage(copies.groupBy(F.col("block").alias("to")).agg(F.collect_set("doc_id").alias("copies")))
+    with_copies = lambda told: told.unionByName(copies, allowMissingColumns=True).groupBy("to")
+
+    texts_of, ddl = blocks.groupBy("block"), spark_schema
+    anchors = texts_of.cogroup(copies.groupBy("to")).applyInArrow(lambda t, c: anchors_of_block(t, c, length, parts), ddl(ANCHORS))
+    shared = with_copies(anchors.groupBy("part").applyInArrow(shared_anchors, ddl(SHARED)))
+    runs = texts_of.cogroup(shared).applyInArrow(lambda t, s: runs_of_block(t, s, length, parts), ddl(RUNS))
+    found = runs.groupBy("part").applyInArrow(lambda t: earlier_documents(t, length), ddl(EARLIER))
+    return blocks, with_copies(found)
 
 
 def without_repeats(
@@ -271,7 +286,7 @@ def without_repeats(
             cleaned.append((doc_id, len(data), starts, ends, kept))
         return pa.table([pa.array(c, t) for c, t in zip(zip(*cleaned) if cleaned else [[]] * 5, KEPT.types)], schema=KEPT)
 
-    return blocks.groupBy("block").cogroup(earlier.groupBy("to")).applyInArrow(clean, spark_schema(KEPT))
+    return blocks.groupBy("block").cogroup(earlier).applyInArrow(clean, spark_schema(KEPT))
 
 
 def drop_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
