@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subledger.llm.components import components
@@ -68,11 +68,15 @@ def signatures(row: np.ndarray, element: np.ndarray, n_rows: int, m: int) -> np.
     return places.reshape(n_rows, m)
 
 
-SKETCH = "doc_id long, n_shingles long, digest array<long>, bands array<long>, bytes binary"
+SKETCH = "doc_id long, n_shingles long, digest array<long>, bands array<long>, places binary"
+#: How far a signature's estimate may fall short of the similarity: four standard deviations with 120 places.
+MARGIN = 0.16
+#: For the exclusive or of two bytes, how many of their halves agree.
+AGREEING = np.array([(x < 16) + (x % 16 == 0) for x in range(256)], np.uint8)
 
 
 def sketch_texts(documents: DataFrame, shingle_words: int, bands: int, band_rows: int) -> DataFrame:
-    """For each text the size and digest of its shingle set, the hashes of its bands, and a byte of each place."""
+    """For each text the size and digest of its shingle set, the hashes of its bands, and half a byte of each place."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -86,51 +90,83 @@ def sketch_texts(documents: DataFrame, shingle_words: int, bands: int, band_rows
                 hashes = np.zeros((len(ids), bands), np.uint64) + np.arange(bands, dtype=np.uint64)
                 for k in range(band_rows):
                     hashes = mix(hashes + places[:, k::band_rows].astype(np.uint64))
+                halves = ((places[:, ::2] & 15) | (places[:, 1::2] & 15) << 4).astype(np.uint8)
                 lists = lambda x: pa.FixedSizeListArray.from_arrays(pa.array(x.view(np.int64).ravel()), x.shape[1])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(ids), pa.array(n.astype(np.int64)), lists(digest).cast(pa.list_(pa.int64())),
                      lists(hashes).cast(pa.list_(pa.int64())),
-                     pa.array([x.tobytes() for x in places.astype(np.uint8)], pa.binary())],
-                    ["doc_id", "n_shingles", "digest", "bands", "bytes"])
+                     pa.array([x.tobytes() for x in halves], pa.binary())],
+                    ["doc_id", "n_shingles", "digest", "bands", "places"])
 
     return documents.mapInArrow(sketch, SKETCH)
 
 
-def candidate_pairs(sketches: DataFrame, similarity: float, block_rows: int = 512) -> DataFrame:
-    """Pairs that share a band and whose sizes and signatures allow the ``similarity``: ``a`` < ``b``, ``likeness``.
+def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Estimated similarity of sets from how many half bytes of their ``places`` agree; one in sixteen does by chance."""
+    agree = AGREEING[a ^ b].sum(axis=-1) / (2 * a.shape[-1])
+    return (agree - 1 / 16) * 16 / 15
 
-    The members of a band's bucket are dealt into blocks, and each pair of blocks is compared in a task
-    of its own, so a bucket of any size is compared in full and only likely pairs leave the task. A pair
-    is likely when its signatures agree in at most 0.15 fewer places than asked for, over four standard
-    deviations of a signature with 160 places.
+
+def _banded(sketches: DataFrame) -> DataFrame:
+    return sketches.select("doc_id", "group", F.explode("bands").alias("band"))
+
+
+def _sizes_allow(a: Column, b: Column, similarity: float) -> Column:
+    return F.least(a, b) >= similarity * F.greatest(a, b)
+
+
+def first_pairs(sketches: DataFrame, similarity: float) -> DataFrame:
+    """Likely links (``a``, ``b``) between each document and the first one of each bucket that it is in."""
+    banded = _banded(sketches)
+    buckets = cut_lineage(banded.groupBy("band").agg(F.min("doc_id").alias("a"), F.count("*").alias("n")).where("n > 1"))
+    pairs = banded.join(buckets, "band").where("doc_id <> a").select("a", F.col("doc_id").alias("b")).distinct()
+    side = lambda name: sketches.select(F.col("doc_id").alias(name), F.struct("n_shingles", "places").alias(f"{name}_sketch"))
+
+    @F.pandas_udf("boolean")
+    def likely(a, b):
+        import pandas as pd
+
+        both = [np.frombuffer(b"".join(x), np.uint8).reshape(len(x), -1) for x in (a, b)]
+        return pd.Series(likeness(*both) >= similarity - MARGIN)
+
+    both = pairs.join(side("a"), "a").join(side("b"), "b")
+    both = both.where(_sizes_allow(F.col("a_sketch.n_shingles"), F.col("b_sketch.n_shingles"), similarity))
+    return both.where(likely("a_sketch.places", "b_sketch.places")).select("a", "b")
+
+
+def open_pairs(sketches: DataFrame, similarity: float, block_rows: int = 512) -> DataFrame:
+    """Likely links (``a``, ``b``) between documents that share a bucket but are in different groups so far.
+
+    The members of a bucket are dealt into blocks, and each pair of blocks is compared in a task of its own.
+    So a bucket of any size is compared in full, and no pair within a group leaves the task.
     """
-    banded = sketches.select("doc_id", "n_shingles", "bytes", F.explode("bands").alias("band"))
-    buckets = cut_lineage(banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"))
-    blocks = F.ceil(F.col("n") / block_rows)
-    own, other = F.pmod(F.xxhash64("doc_id"), blocks), F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))
-    members = banded.join(buckets, "band").select("*", own.alias("own"), other.alias("other")).select(
-        "band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
-        "doc_id", "n_shingles", "bytes")
+    banded = _banded(sketches)
+    buckets = banded.groupBy("band").agg(F.count("*").alias("n"), F.min("group").alias("low"), F.max("group").alias("high"))
+    buckets = cut_lineage(buckets.where("low < high").select("band", F.ceil(F.col("n") / block_rows).alias("blocks")))
+    own, other = F.pmod(F.xxhash64("doc_id"), "blocks"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    members = banded.join(buckets, "band").select("doc_id", "band", own.alias("own"), other.alias("other")).join(
+        sketches.select("doc_id", "group", "n_shingles", "places"), "doc_id")
+    members = members.select("band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
+                             "doc_id", "group", "n_shingles", "places")
 
     def compare(table: pa.Table) -> pa.Table:
         order = np.argsort(table["doc_id"].to_numpy())
-        ids, n = table["doc_id"].to_numpy()[order], table["n_shingles"].to_numpy()[order]
-        places = np.frombuffer(b"".join(table["bytes"].to_pylist()), np.uint8).reshape(len(ids), -1)[order]
-        found = []
+        ids, group, n = (table[c].to_numpy()[order] for c in ("doc_id", "group", "n_shingles"))
+        places = np.frombuffer(b"".join(table["places"].to_pylist()), np.uint8).reshape(len(ids), -1)[order]
+        found = [np.empty((0, 2), np.int64)]
         for i in range(len(ids) - 1):
-            near = np.flatnonzero(np.minimum(n[i], n[i + 1 :]) >= similarity * np.maximum(n[i], n[i + 1 :])) + i + 1
-            likeness = (places[near] == places[i]).mean(axis=1) if len(near) else np.empty(0)
-            likely = likeness >= similarity - 0.15
-            found.append((np.full(likely.sum(), ids[i]), ids[near[likely]], likeness[likely]))
-        a, b, likeness = (np.concatenate(x) for x in zip(*found)) if found else (np.empty(0, np.int64),) * 2 + (np.empty(0),)
-        return pa.table({"a": a, "b": b, "likeness": likeness})
+            fits = np.minimum(n[i], n[i + 1 :]) >= similarity * np.maximum(n[i], n[i + 1 :])
+            near = np.flatnonzero(fits & (group[i + 1 :] != group[i])) + i + 1
+            near = near[likeness(places[near], places[i]) >= similarity - MARGIN]
+            found.append(np.stack([np.full(len(near), ids[i]), ids[near]], axis=1))
+        pairs = np.concatenate(found)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
-    pairs = members.groupBy("band", "low", "high").applyInArrow(compare, "a long, b long, likeness double")
-    return pairs.distinct()
+    return members.groupBy("band", "low", "high").applyInArrow(compare, "a long, b long").distinct()
 
 
 def near_duplicates(
-    docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8, bands: int = 32, band_rows: int = 5,
+    docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8, bands: int = 24, band_rows: int = 5,
     id_col: str = "doc_id", text_col: str = "text",
 ) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of ``similarity`` or more.
@@ -139,26 +175,24 @@ def near_duplicates(
     linked to, directly or through others. Words lie between ASCII white space, A-Z count as lower case.
     A text with fewer words than a shingle has one shingle of all of them; one without words, or a null
     text, has no shingles and is linked with nothing. Equal sets are one class and enter the search once.
-    Two texts at the similarity share a band with a probability of at least 0.99999, and every link is
-    confirmed on the full sets. Repeated ids count as one document; rows without an id are left out.
+    Two texts at a similarity of 0.8 share a band with a probability of 0.9999, closer ones are surer, and
+    every link is confirmed on the full sets. Repeated ids count as one document; rows without an id are left out.
+
+    Documents are first linked with the first one of their buckets. That joins most of a large group with one
+    link for each member, and only documents that are still apart are compared with each other.
     """
     documents = texts(docs, id_col, text_col).where("doc_id IS NOT NULL")
     sketches = cut_lineage(sketch_texts(documents, shingle_words, bands, band_rows))
     filled = sketches.where("n_shingles > 0")
     classes = cut_lineage(filled.groupBy("digest").agg(F.min("doc_id").alias("class_id")))
-    firsts = filled.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
-    pairs = cut_lineage(candidate_pairs(firsts.dropDuplicates(["doc_id"]), similarity))
-    asked = cut_lineage(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
-    sets = cut_lineage(full_sets(documents.join(asked, "doc_id", "left_semi"), shingle_words))
-
-    # First the likeliest link of each document, then whatever could still join two groups.
-    best = pairs.groupBy("b").agg(F.max_by("a", "likeness").alias("a"))
-    links = cut_lineage(confirmed(best.select("a", "b"), sets, similarity))
-    groups = cut_lineage(components(links))
-    label = lambda side: groups.select(F.col("node").alias(side), F.col("component").alias(f"{side}_group"))
-    open_pairs = pairs.join(label("a"), "a", "left").join(label("b"), "b", "left").where(
-        F.coalesce("a_group", "a") != F.coalesce("b_group", "b")).select("a", "b")
-    links = links.union(confirmed(open_pairs, sets, similarity))
+    firsts = filled.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    firsts = cut_lineage(firsts.select("doc_id", "n_shingles", "bands", "places", F.col("doc_id").alias("group")))
+
+    links = confirmed(cut_lineage(first_pairs(firsts, similarity)), documents, shingle_words, similarity)
+    groups = cut_lineage(components(links)).select(F.col("node").alias("doc_id"), "component")
+    grouped = firsts.drop("group").join(groups, "doc_id", "left").withColumn("group", F.coalesce("component", "doc_id"))
+    more = cut_lineage(open_pairs(cut_lineage(grouped.drop("component")), similarity))
+    links = links.union(confirmed(more, documents, shingle_words, similarity))
     groups = cut_lineage(components(links)).withColumnRenamed("node", "class_id")
 
     members = filled.select("doc_id", "digest").join(classes, "digest").select("doc_id", "class_id")
@@ -182,13 +216,16 @@ def full_sets(documents: DataFrame, shingle_words: int) -> DataFrame:
     return documents.mapInArrow(collect, "doc_id long, shingles array<long>").dropDuplicates(["doc_id"])
 
 
-def confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """The ``pairs`` (``a``, ``b``) whose full sets reach the ``similarity``."""
+def confirmed(pairs: DataFrame, documents: DataFrame, shingle_words: int, similarity: float) -> DataFrame:
+    """The stored ``pairs`` (``a``, ``b``) whose full sets reach the ``similarity``."""
+    asked = cut_lineage(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+    sets = cut_lineage(full_sets(documents.join(asked, "doc_id", "left_semi"), shingle_words))
     side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"{name}_set"))
     both = pairs.join(side("a"), "a").join(side("b"), "b")
     shared = F.size(F.array_intersect("a_set", "b_set"))
     # In whole hundredths, so that a pair exactly at the similarity counts.
-    return both.where(100 * shared >= round(100 * similarity) * (F.size("a_set") + F.size("b_set") - shared)).select("a", "b")
+    enough = 100 * shared >= round(100 * similarity) * (F.size("a_set") + F.size("b_set") - shared)
+    return cut_lineage(both.where(enough).select("a", "b"))
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
