@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from subledger.llm.components import components
 from subledger.llm.hashing import PrefixHash, chunks, lower, mix, words
+from subledger.llm.packed import flat
 from subledger.llm.texts import cut_lineage, texts
 
 
@@ -134,33 +135,45 @@ def first_pairs(sketches: DataFrame, similarity: float) -> DataFrame:
     return both.where(likely("a_sketch.places", "b_sketch.places")).select("a", "b")
 
 
-def open_pairs(sketches: DataFrame, similarity: float, block_rows: int = 512) -> DataFrame:
-    """Likely links (``a``, ``b``) between documents that share a bucket but are in different groups so far.
+def open_links(sketches: DataFrame, documents: DataFrame, shingle_words: int, similarity: float, block_rows: int = 512) -> DataFrame:
+    """Links (``a``, ``b``) between documents that share a bucket but are in different groups so far.
 
-    The members of a bucket are dealt into blocks, and each pair of blocks is compared in a task of its own.
-    So a bucket of any size is compared in full, and no pair within a group leaves the task.
+    The members of a bucket are dealt into blocks, and each pair of blocks is compared in a task of its own,
+    on the full sets where sizes and signatures allow a link. So a bucket of any size is compared in full, and
+    only links leave the task. Documents that share several buckets are compared in the first of them.
     """
     banded = _banded(sketches)
     buckets = banded.groupBy("band").agg(F.count("*").alias("n"), F.min("group").alias("low"), F.max("group").alias("high"))
     buckets = cut_lineage(buckets.where("low < high").select("band", F.ceil(F.col("n") / block_rows).alias("blocks")))
+    places = cut_lineage(banded.join(buckets, "band").select("doc_id", "band", "blocks"))
+    sets = full_sets(documents.join(places.select("doc_id").distinct(), "doc_id", "left_semi"), shingle_words)
     own, other = F.pmod(F.xxhash64("doc_id"), "blocks"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    members = banded.join(buckets, "band").select("doc_id", "band", own.alias("own"), other.alias("other")).join(
-        sketches.select("doc_id", "group", "n_shingles", "places"), "doc_id")
+    members = places.select("doc_id", "band", own.alias("own"), other.alias("other")).join(
+        cut_lineage(sketches.select("doc_id", "group", "places", "bands").join(sets, "doc_id")), "doc_id")
     members = members.select("band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
-                             "doc_id", "group", "n_shingles", "places")
-
-    def compare(table: pa.Table) -> pa.Table:
-        order = np.argsort(table["doc_id"].to_numpy())
-        ids, group, n = (table[c].to_numpy()[order] for c in ("doc_id", "group", "n_shingles"))
-        places = np.frombuffer(b"".join(table["places"].to_pylist()), np.uint8).reshape(len(ids), -1)[order]
-        found = [np.empty((0, 2), np.int64)]
+                             "doc_id", "group", "places", "bands", "shingles")
+
+    def compare(key: tuple, table: pa.Table) -> pa.Table:
+        band, table = key[0].as_py(), table.sort_by("doc_id").combine_chunks()
+        ids, group = table["doc_id"].to_numpy(), table["group"].to_numpy()
+        places = np.frombuffer(b"".join(table["places"].to_pylist()), np.uint8).reshape(len(ids), -1)
+        bands, elements = flat(table, "bands", np.int64).reshape(len(ids), -1), flat(table, "shingles", np.int64)
+        n = np.array([len(x) for x in table["shingles"]])
+        start, found = np.cumsum(n) - n, [np.empty((0, 2), np.int64)]
         for i in range(len(ids) - 1):
             fits = np.minimum(n[i], n[i + 1 :]) >= similarity * np.maximum(n[i], n[i + 1 :])
             near = np.flatnonzero(fits & (group[i + 1 :] != group[i])) + i + 1
             near = near[likeness(places[near], places[i]) >= similarity - MARGIN]
-            found.append(np.stack([np.full(len(near), ids[i]), ids[near]], axis=1))
-        pairs = np.concatenate(found)
-        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+            near = near[bands[i][(bands[near] == bands[i]).argmax(axis=1)] == band]
+            if len(near):
+                mine = np.sort(elements[start[i] : start[i] + n[i]])
+                theirs = np.concatenate([elements[start[k] : start[k] + n[k]] for k in near])
+                same = mine[np.minimum(np.searchsorted(mine, theirs), n[i] - 1)] == theirs
+                shared = np.add.reduceat(same.astype(np.int64), np.cumsum(n[near]) - n[near])
+                near = near[100 * shared >= round(100 * similarity) * (n[i] + n[near] - shared)]
+                found.append(np.stack([np.full(len(near), ids[i]), ids[near]], axis=1))
+        links = np.concatenate(found)
+        return pa.table({"a": links[:, 0], "b": links[:, 1]})
 
     return members.groupBy("band", "low", "high").applyInArrow(compare, "a long, b long").distinct()
 
@@ -191,9 +204,8 @@ def near_duplicates(
     links = confirmed(cut_lineage(first_pairs(firsts, similarity)), documents, shingle_words, similarity)
     groups = cut_lineage(components(links)).select(F.col("node").alias("doc_id"), "component")
     grouped = firsts.drop("group").join(groups, "doc_id", "left").withColumn("group", F.coalesce("component", "doc_id"))
-    more = cut_lineage(open_pairs(cut_lineage(grouped.drop("component")), similarity))
-    links = links.union(confirmed(more, documents, shingle_words, similarity))
-    groups = cut_lineage(components(links)).withColumnRenamed("node", "class_id")
+    more = open_links(cut_lineage(grouped.drop("component")), documents, shingle_words, similarity)
+    groups = cut_lineage(components(links.union(more))).withColumnRenamed("node", "class_id")
 
     members = filled.select("doc_id", "digest").join(classes, "digest").select("doc_id", "class_id")
     found = members.join(groups, "class_id", "left").select(
