@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterator
 
@@ -15,7 +16,7 @@ from subledger.llm.texts import cut_lineage, texts
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 #: Words whose token ids a worker remembers.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_000_000
 
 
 def fullest(counts: dict[int, int], room: int) -> dict[int, int]:
@@ -114,6 +115,8 @@ class WordIds:
     """
 
     def __init__(self, path: str):
+        # Spark already keeps all cores busy; the library's own threads would only compete for them.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer, self.known = Tokenizer.from_file(path), {}

@@ -15,7 +15,7 @@ from subledger.llm.texts import texts
 SPACE = "▁"
 #: A run of spaces and the word behind it. Merge-type vocabularies have no piece that ends one word and begins the next.
 WORD = re.compile(" *[^ ]+| +$")
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_000_000
 
 
 class PieceCodec:
