@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from subledger.llm.components import components
 from subledger.llm.hashing import PrefixHash, chunks, lower, mix, words
 from subledger.llm.packed import flat
-from subledger.llm.texts import cut_lineage, texts
+from subledger.llm.texts import cut_lineage, texts, texts_of
 
 
 def shingle_sets(data: np.ndarray, starts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -146,7 +146,7 @@ def open_links(sketches: DataFrame, documents: DataFrame, shingle_words: int, si
     buckets = banded.groupBy("band").agg(F.count("*").alias("n"), F.min("group").alias("low"), F.max("group").alias("high"))
     buckets = cut_lineage(buckets.where("low < high").select("band", F.ceil(F.col("n") / block_rows).alias("blocks")))
     places = cut_lineage(banded.join(buckets, "band").select("doc_id", "band", "blocks"))
-    sets = full_sets(documents.join(places.select("doc_id").distinct(), "doc_id", "left_semi"), shingle_words)
+    sets = full_sets(texts_of(documents, cut_lineage(places.select("doc_id").distinct())), shingle_words)
     own, other = F.pmod(F.xxhash64("doc_id"), "blocks"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     members = places.select("doc_id", "band", own.alias("own"), other.alias("other")).join(
         cut_lineage(sketches.select("doc_id", "group", "places", "bands").join(sets, "doc_id")), "doc_id")
@@ -231,7 +231,7 @@ def full_sets(documents: DataFrame, shingle_words: int) -> DataFrame:
 def confirmed(pairs: DataFrame, documents: DataFrame, shingle_words: int, similarity: float) -> DataFrame:
     """The stored ``pairs`` (``a``, ``b``) whose full sets reach the ``similarity``."""
     asked = cut_lineage(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
-    sets = cut_lineage(full_sets(documents.join(asked, "doc_id", "left_semi"), shingle_words))
+    sets = cut_lineage(full_sets(texts_of(documents, asked), shingle_words))
     side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"{name}_set"))
     both = pairs.join(side("a"), "a").join(side("b"), "b")
     shared = F.size(F.array_intersect("a_set", "b_set"))

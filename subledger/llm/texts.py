@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from subledger.session import cut_lineage
 
-__all__ = ["cut_lineage", "read", "texts", "text_blocks"]
+__all__ = ["cut_lineage", "read", "texts", "texts_of", "text_blocks"]
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -31,3 +31,14 @@ def text_blocks(documents: DataFrame, block_bytes: int, least: int = 256) -> Dat
     total = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(least, math.ceil(total / block_bytes))
     return documents.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int"))
+
+
+def texts_of(documents: DataFrame, ids: DataFrame, slots: int = 1 << 20) -> DataFrame:
+    """The ``documents`` whose ``doc_id`` is in the stored table ``ids``.
+
+    Most of the others are left out before texts are shuffled, by the slots that hashes of the ids fall in.
+    Their number is fixed, so they can be broadcast; a very long list of ids wants more of them.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(slots))
+    near = documents.withColumn("slot", slot).join(F.broadcast(ids.select(slot.alias("slot")).distinct()), "slot", "left_semi")
+    return near.drop("slot").join(ids.hint("merge"), "doc_id", "left_semi")
