@@ -18,8 +18,8 @@ from subledger.schema import SPECS, TableSpec
 
 
 def job_clock() -> dt.datetime:
-    """The job's timestamp, taken once on the driver (UTC, microseconds)."""
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    """The job's time, taken once on the driver. It has a time zone, so it is right wherever the driver runs."""
+    return dt.datetime.now(dt.timezone.utc)
 
 
 def _spec(table: str | TableSpec) -> TableSpec:

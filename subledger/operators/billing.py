@@ -92,16 +92,18 @@ def ledger_entries(charges: DataFrame, payments: DataFrame, actor: str, at: dt.d
     return stamp_inserted(numbered.select("id", "subscriber_id", "amount", "payment_date"), "payments", actor, at)
 
 
+def of_subscribers(charges: DataFrame, subscribers: DataFrame) -> DataFrame:
+    """Only charges whose subscriber exists."""
+    return charges.join(subscribers.select(F.col("id").alias("subscriber_id")), "subscriber_id", "left_semi")
+
+
 def bill(subscribers: DataFrame, subscriptions: DataFrame, services: DataFrame, payments: DataFrame,
          month: int, year: int, actor: str, at: dt.datetime, subscriber_id: int | None = None) -> BillingRun:
     """Bill every subscriber (or one, when ``subscriber_id`` is given) for a month."""
     if subscriber_id is not None:
         subscriptions = subscriptions.where(F.col("subscriber_id") == F.lit(subscriber_id))
         subscribers = subscribers.where(F.col("id") == F.lit(subscriber_id))
-    charges = monthly_charges(subscriptions, services, month, year)
-    if subscriber_id is not None:
-        # The subscriber must exist for a charge to be written.
-        charges = charges.join(subscribers.select(F.col("id").alias("subscriber_id")), "subscriber_id", "left_semi")
+    charges = of_subscribers(monthly_charges(subscriptions, services, month, year), subscribers)
     # The balances, the ledger rows and the report all read the charges: compute them once.
     charges = cut_lineage(charges)
     updated = apply_charges(subscribers, charges)
@@ -130,7 +132,8 @@ def unbilled_charges(subscriptions: DataFrame, services: DataFrame, payments: Da
 def resume_billing(subscribers: DataFrame, subscriptions: DataFrame, services: DataFrame, payments: DataFrame,
                    month: int, year: int, actor: str, at: dt.datetime) -> BillingRun:
     """Bill only the subscribers whose charge for the month is not in the ledger yet."""
-    pending = cut_lineage(unbilled_charges(subscriptions, services, payments, month, year))
+    pending = unbilled_charges(subscriptions, services, payments, month, year)
+    pending = cut_lineage(of_subscribers(pending, subscribers))
     updated = apply_charges(subscribers, pending.select("subscriber_id", "amount"))
     ledger = ledger_entries(pending, payments, actor, at)
     return BillingRun(updated.drop("charge"), ledger, pending)
@@ -167,7 +170,7 @@ def backfill_year(subscribers: DataFrame, subscriptions: DataFrame, services: Da
     separate runs would; the window is partitioned by subscriber and holds at
     most twelve rows each. ``charges`` holds one row per subscriber and month.
     """
-    monthly = cut_lineage(charges_by_month(subscriptions, services, year))
+    monthly = cut_lineage(of_subscribers(charges_by_month(subscriptions, services, year), subscribers))
     starting = subscribers.select(F.col("id").alias("subscriber_id"), F.col("balance").alias("start_balance"))
     running = monthly.join(starting, "subscriber_id").withColumn(
         "running_balance",

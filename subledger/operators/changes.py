@@ -17,8 +17,8 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subledger.operators.constraints import conform, present_values, reference_counts, repeated_values
-from subledger.operators.keys import max_key, number_rows
+from subledger.operators.constraints import conform, missing_required, present_values, reference_counts, repeated_values
+from subledger.operators.keys import fill_surrogate_keys, max_key, number_rows
 from subledger.schema import SPECS, TableSpec, referencing
 
 
@@ -73,20 +73,32 @@ def clashes(table: DataFrame, new_rows: DataFrame, columns: Iterable[str]) -> Da
     return out
 
 
-def insert_rows(table: DataFrame, rows: DataFrame, spec: TableSpec | str) -> DataFrame:
-    """Append ``rows`` (conformed to the declared schema) to ``table``.
+def checked_rows(table: DataFrame, rows: DataFrame, spec: TableSpec | str) -> DataFrame:
+    """``rows`` in the declared schema, ready to append to ``table``.
 
-    Raises ConstraintViolation, before anything is written, when a key or a
-    unique column clashes with the table or repeats among the new rows.
+    Rows without a key get the next ones. Raises ConstraintViolation, before anything is written, when a
+    required value is missing, or when a key or a unique column clashes with the table or repeats among the
+    new rows.
     """
     spec = SPECS[spec] if isinstance(spec, str) else spec
     new_rows = conform(rows, spec)
-    checked = [c for c in ([spec.key] if spec.key else []) + list(spec.unique)]
-    found = clashes(table, new_rows, checked).limit(20).collect()
+    if spec.key:
+        new_rows = fill_surrogate_keys(new_rows, table, [c for c in new_rows.columns if c != spec.key], spec.key)
+    required = [c for c in spec.required if c != spec.key]
+    missing = new_rows.select(F.explode(missing_required(required)).alias("column_name")).groupBy("column_name").count()
+    found = [f"{r['column_name']} missing in {r['count']} rows" for r in missing.collect()]
+    clashing = clashes(table, new_rows, ([spec.key] if spec.key else []) + list(spec.unique))
+    if n := clashing.count():
+        examples = ", ".join(f"{r['column_name']}={r['value']}" for r in clashing.limit(20).collect())
+        found.append(f"{n} clashing values, such as {examples}")
     if found:
-        raise ConstraintViolation(f"insert into {spec.name} refused: " + ", ".join(
-            f"{r['column_name']}={r['value']}" for r in found))
-    return table.unionByName(new_rows.select(*table.columns), allowMissingColumns=False)
+        raise ConstraintViolation(f"insert into {spec.name} refused: " + "; ".join(found))
+    return new_rows
+
+
+def insert_rows(table: DataFrame, rows: DataFrame, spec: TableSpec | str) -> DataFrame:
+    """``table`` with ``rows`` appended, checked and numbered as by ``checked_rows``."""
+    return table.unionByName(checked_rows(table, rows, spec).select(*table.columns), allowMissingColumns=False)
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Mapping], spec: TableSpec | str) -> DataFrame:

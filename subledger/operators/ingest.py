@@ -27,10 +27,11 @@ from subledger.session import cut_lineage
 
 @dataclass
 class IngestResult:
-    """Per-row verdicts and the rows to append."""
+    """Per-row verdicts, the rows to append, and the whole incoming rows that were rejected, with their reason."""
 
     verdicts: DataFrame
     accepted: DataFrame
+    rejected: DataFrame
 
 
 def first_reason(*rules: tuple[Column, str]) -> Column:
@@ -79,7 +80,7 @@ def ingest_subscribers(batch: DataFrame, subscribers: DataFrame, underpaying: Da
     accepted = verdicts.where("accepted").select(*subscribers.columns)
     return IngestResult(
         verdicts.select("id", "name", "phone", "received_at", "balance", "suspended", "accepted", "reject_reason"),
-        accepted)
+        accepted, verdicts.where("NOT accepted"))
 
 
 def ingest_subscription_requests(requests: DataFrame, subscriptions: DataFrame, subscribers: DataFrame,
@@ -124,9 +125,10 @@ def ingest_subscription_requests(requests: DataFrame, subscriptions: DataFrame,
     accepted = stamp_inserted(good.select("id", "subscriber_id", "service_id", "package_id", "start_date",
                                           "end_date", "subscription_id"), "subscriptions", actor, at)
     verdict_cols = ["request_id", "service_id", "package_id", "subscription_id", "accepted", "reject_reason"]
-    rejected = judged.where(~F.col("accepted")).withColumn("subscription_id", F.lit(None).cast("bigint"))
-    verdicts = good.select(*verdict_cols).unionByName(rejected.select(*verdict_cols))
-    return IngestResult(verdicts, accepted)
+    rejected = judged.where(~F.col("accepted"))
+    verdicts = good.select(*verdict_cols).unionByName(
+        rejected.withColumn("subscription_id", F.lit(None).cast("bigint")).select(*verdict_cols))
+    return IngestResult(verdicts, accepted, rejected)
 
 
 def ingest_movie_orders(batch: DataFrame, movie_orders: DataFrame, subscribers: DataFrame, movies: DataFrame,
@@ -159,4 +161,4 @@ def ingest_movie_orders(batch: DataFrame, movie_orders: DataFrame, subscribers:
                         ["received_at", "subscriber_id", "movie_id", "order_date", "price"], max_key(taken), "id")
     verdicts = judged.where(~(F.col("accepted") & F.col("id").isNull())).unionByName(fresh.select(*judged.columns))
     accepted = stamp_inserted(verdicts.where("accepted").select(*cols[:-1]), "movie_orders", actor, at)
-    return IngestResult(verdicts, accepted)
+    return IngestResult(verdicts, accepted, verdicts.where("NOT accepted"))

@@ -16,11 +16,8 @@ from pyspark.sql import functions as F
 
 from subledger.session import cut_lineage
 
-MAX_DEPTH = 1000
 
-
-def package_walk(packages: DataFrame, seed: str = "tv", link: str = "id", pattern: str = "tv",
-                 max_depth: int = MAX_DEPTH) -> DataFrame:
+def package_walk(packages: DataFrame, seed: str = "tv", link: str = "id", pattern: str = "tv") -> DataFrame:
     """Packages reachable from those named ``seed``.
 
     A package joins the result when its ``link`` column equals the id of a
@@ -35,8 +32,6 @@ def package_walk(packages: DataFrame, seed: str = "tv", link: str = "id", patter
     depth = 0
     while not frontier.isEmpty():
         depth += 1
-        if depth > max_depth:
-            raise RuntimeError(f"package walk deeper than {max_depth} levels")
         step = nodes.where(F.col("name").like(pattern)).join(
             frontier.select(F.col("id").alias("__link")), "__link", "left_semi")
         fresh = step.join(found.select("id"), "id", "left_anti").select(
@@ -48,7 +43,7 @@ def package_walk(packages: DataFrame, seed: str = "tv", link: str = "id", patter
     return found
 
 
-def transitive_closure(edges: DataFrame, src: str, dst: str, max_depth: int = MAX_DEPTH) -> DataFrame:
+def transitive_closure(edges: DataFrame, src: str, dst: str) -> DataFrame:
     """All (src, dst, hops) pairs reachable over one or more ``edges`` rows.
 
     ``hops`` is the fewest edges on a path. Semi-naive evaluation: each round
@@ -62,8 +57,6 @@ def transitive_closure(edges: DataFrame, src: str, dst: str, max_depth: int = MA
     hops = 1
     while not frontier.isEmpty():
         hops += 1
-        if hops > max_depth:
-            raise RuntimeError(f"closure deeper than {max_depth} hops")
         extended = frontier.select("src", F.col("dst").alias("mid")).join(
             step_edges.select(F.col("src").alias("mid"), "dst"), "mid").select("src", "dst").distinct()
         fresh = cut_lineage(extended.join(found, ["src", "dst"], "left_anti").withColumn("hops", F.lit(hops)))

@@ -19,52 +19,15 @@ from subledger.functions.money import zero_money
 LOOKBACK_MONTHS = 3
 
 
-def broadcast_limit_rows(spark, bytes_per_row: int = 16) -> int:
-    """How many key rows fit under the session's broadcast threshold (0 when broadcasts are off)."""
-    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
-    value = threshold.strip().lower()
-    units = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
-    for suffix in sorted(units, key=len, reverse=True):
-        if value.endswith(suffix):
-            value = str(int(float(value[: -len(suffix)]) * units[suffix]))
-            break
-    limit = int(value)
-    return max(limit, 0) // bytes_per_row
-
-
-def small_key_set(keys: DataFrame | None, column: str, key_column: str | None = None) -> DataFrame | None:
-    """The distinct non-NULL keys as ``column`` when they fit under the session's broadcast threshold.
-
-    Returns None when ``keys`` is None or too large to broadcast; the count is
-    one small job over the batch.
+def only_keys(table: DataFrame, column: str, keys: DataFrame | None) -> DataFrame:
+    """Rows of ``table`` whose ``column`` is among ``keys`` (one column); all rows when ``keys`` is None.
+
+    Screening a batch needs the history of the batch's subscribers only. Spark broadcasts the distinct keys
+    or shuffles both sides, by their size; the rows are the same.
     """
     if keys is None:
-        return None
-    name = key_column or keys.columns[0]
-    wanted = keys.select(F.col(name).alias(column)).where(F.col(column).isNotNull()).distinct()
-    if wanted.count() > broadcast_limit_rows(keys.sparkSession):
-        return None
-    return wanted
-
-
-def keep_keys(table: DataFrame, column: str, key_set: DataFrame | None) -> DataFrame:
-    """Rows of ``table`` whose ``column`` is in the (small, checked) ``key_set``; all rows when None."""
-    if key_set is None:
         return table
-    return table.join(F.broadcast(key_set.withColumnRenamed(key_set.columns[0], column)), column, "left_semi")
-
-
-def only_keys(table: DataFrame, column: str, keys: DataFrame | None, key_column: str | None = None) -> DataFrame:
-    """Rows of ``table`` whose ``column`` is among ``keys``, when that set is small enough to broadcast.
-
-    Screening a batch needs the history of the batch's subscribers only. The
-    distinct batch keys are counted first: when they fit under the session's
-    broadcast threshold they are broadcast and filter the large fact table
-    during its scan, before any aggregation. A larger key set is not
-    broadcast; the table is then returned whole and aggregated map-side
-    before the later join narrows it, which never shuffles raw fact rows.
-    """
-    return keep_keys(table, column, small_key_set(keys, column, key_column))
+    return table.join(keys.select(F.col(keys.columns[0]).alias(column)).distinct(), column, "left_semi")
 
 
 def payment_totals(payments: DataFrame) -> DataFrame:
@@ -92,9 +55,8 @@ def underpaying_subscribers(subscriptions: DataFrame, services: DataFrame, packa
     """
     as_of = as_date(as_of)
     cutoff = months_before(as_of, LOOKBACK_MONTHS)
-    key_set = small_key_set(only, "subscriber_id")
-    subscriptions = keep_keys(subscriptions, "subscriber_id", key_set)
-    payments = keep_keys(payments, "subscriber_id", key_set)
+    subscriptions = only_keys(subscriptions, "subscriber_id", only)
+    payments = only_keys(payments, "subscriber_id", only)
     subs = subscriptions.where(F.col("end_date") > F.lit(as_of)).select("subscriber_id", "service_id", "package_id")
     service_prices = services.select(F.col("id").alias("service_id"), F.col("monthly_price").alias("sp"))
     package_prices = packages.select(F.col("id").alias("package_id"), F.col("monthly_price").alias("pp"))

@@ -102,7 +102,7 @@ def monthly_billing_run(spark: SparkSession, root: str, month: int = BILLING_MON
     Returns id, balance (as published) and charge.
     """
     snap = open_snapshot(spark, root)
-    run = billing.bill(snap.business("subscribers"), snap.table("subscriptions"), snap.table("services"),
+    run = billing.bill(snap.table("subscribers"), snap.table("subscriptions"), snap.table("services"),
                        snap.table("payments"), month, year, actor, job_clock())
     published = _publish_run(snap, run)
     return run.report(published.business("subscribers"))
@@ -112,7 +112,7 @@ def bill_one_subscriber(spark: SparkSession, root: str, subscriber_id: int = 7,
                         year: int = 2022, actor: str = BILLING_ACTOR) -> DataFrame:
     """Bill one subscriber for a month (by default subscriber 7 for January 2022)."""
     snap = open_snapshot(spark, root)
-    subscribers = snap.business("subscribers")
+    subscribers = snap.table("subscribers")
     run = billing.bill(subscribers, snap.table("subscriptions"), snap.table("services"), snap.table("payments"),
                        month, year, actor, job_clock(), subscriber_id=subscriber_id)
     others = subscribers.where(F.col("id") != F.lit(subscriber_id))
@@ -126,19 +126,20 @@ def billing_restart_guard(spark: SparkSession, root: str, month: int = BILLING_M
                           actor: str = BILLING_ACTOR) -> DataFrame:
     """Resume a month's billing: charge only subscribers the ledger does not show as billed.
 
-    Returns the charges this run appended (none when the month was finished).
+    Returns the charges this run appended. When the month was finished there are none, and nothing is published.
     """
     snap = open_snapshot(spark, root)
-    run = billing.resume_billing(snap.business("subscribers"), snap.table("subscriptions"), snap.table("services"),
+    run = billing.resume_billing(snap.table("subscribers"), snap.table("subscriptions"), snap.table("services"),
                                  snap.table("payments"), month, year, actor, job_clock())
-    _publish_run(snap, run)
+    if not run.charges.isEmpty():
+        _publish_run(snap, run)
     return run.charges
 
 
 def billing_backfill_year(spark: SparkSession, root: str, year: int = 2022, actor: str = BILLING_ACTOR) -> DataFrame:
     """Bill every month of a year in order; report months billed, total and final balance."""
     snap = open_snapshot(spark, root)
-    run = billing.backfill_year(snap.business("subscribers"), snap.table("subscriptions"), snap.table("services"),
+    run = billing.backfill_year(snap.table("subscribers"), snap.table("subscriptions"), snap.table("services"),
                                 snap.table("payments"), year, actor, job_clock())
     published = _publish_run(snap, run)
     return billing.year_report(published.business("subscribers"), run.charges)

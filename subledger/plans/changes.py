@@ -78,7 +78,7 @@ def credit_balance(spark: SparkSession, root: str, subscriber_id: int = 123,
                    delta: Decimal = Decimal("10.00")) -> DataFrame:
     """Add a fixed amount to matching balances and publish the new subscribers table."""
     snap = open_snapshot(spark, root)
-    subscribers = snap.business("subscribers")
+    subscribers = snap.table("subscribers")
     updated = changes.update_where(subscribers, F.col("id") == F.lit(subscriber_id),
                                    {"balance": F.col("balance") + F.lit(delta)})
     return publish(spark, {"subscribers": updated}, base=snap).business("subscribers")
@@ -87,7 +87,7 @@ def credit_balance(spark: SparkSession, root: str, subscriber_id: int = 123,
 def add_package_price_to_balance(spark: SparkSession, root: str) -> DataFrame:
     """Raise balances by the price of one subscribed package (lowest subscription id) and publish."""
     snap = open_snapshot(spark, root)
-    subscribers = snap.business("subscribers")
+    subscribers = snap.table("subscribers")
     priced = snap.table("subscriptions").where(F.col("package_id").isNotNull()).join(
         snap.table("packages").select(F.col("id").alias("package_id"), "monthly_price"), "package_id").select(
         "subscriber_id", "id", "monthly_price")
@@ -99,9 +99,8 @@ def add_package_price_to_balance(spark: SparkSession, root: str) -> DataFrame:
 def insert_literal_rows(spark: SparkSession, root: str, rows=LITERAL_SUBSCRIBERS) -> DataFrame:
     """Append literal subscribers with defaults; refuse the insert on a key or phone clash."""
     snap = open_snapshot(spark, root)
-    subscribers = snap.business("subscribers")
-    grown = changes.insert_rows(subscribers, changes.literal_rows(spark, rows, "subscribers"), "subscribers")
-    return publish(spark, {"subscribers": grown}, base=snap).business("subscribers")
+    new_rows = changes.checked_rows(snap.table("subscribers"), changes.literal_rows(spark, rows, "subscribers"), "subscribers")
+    return publish(spark, {}, base=snap, appended={"subscribers": new_rows}).business("subscribers")
 
 
 def insert_services_from_packages(spark: SparkSession, root: str, actor: str | None = None) -> DataFrame:

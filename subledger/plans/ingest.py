@@ -23,13 +23,15 @@ def _publish(spark, snap, table: str, result: ingest.IngestResult, quarantine: s
     """
     verdicts = result.verdicts
     if on_error == "raise":
-        rejected = verdicts.where(~F.col("accepted")).groupBy("reject_reason").count().limit(10).collect()
+        rejected = verdicts.where(~F.col("accepted")).groupBy("reject_reason").count().collect()
         if rejected:
             raise ConstraintViolation(f"{table} batch refused: " + ", ".join(
                 f"{r['reject_reason']}={r['count']}" for r in rejected))
     elif on_error != "quarantine":
         raise ValueError(f"on_error must be 'raise' or 'quarantine', got {on_error!r}")
-    publish(spark, {quarantine: verdicts.where(~F.col("accepted"))}, base=snap, appended={table: result.accepted})
+    known = snap.published and quarantine in snap.paths  # rows of earlier batches stay
+    publish(spark, {} if known else {quarantine: result.rejected}, base=snap,
+            appended={table: result.accepted} | ({quarantine: result.rejected} if known else {}))
     return verdicts
 
 

@@ -128,7 +128,7 @@ def suspend_flagged(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     flagged = cut_lineage(screening.flagged_subscribers(snap.table("subscriptions"), snap.table("services"),
                                                         snap.table("packages"), snap.table("payments"),
                                                         as_of).distinct())
-    updated = screening.suspend(snap.business("subscribers"), flagged)
+    updated = screening.suspend(snap.table("subscribers"), flagged)
     published = publish(spark, {"subscribers": updated.drop("newly_suspended"),
                                 "suspension_report": updated.select("id", "suspended", "newly_suspended")}, base=snap)
     return spark.read.parquet(*published.path("suspension_report"))

@@ -99,3 +99,38 @@ def test_revenue_by_service_sums_to_monthly_charges(t):
         total = sum(r["revenue"] for r in revenue.where(F.col("month") == F.lit(day)).collect())
         expected = sum(charges(billing.monthly_charges(t["subscriptions"], t["services"], month, 2022)).values())
         assert total == expected
+
+
+def test_absent_subscribers_are_not_billed(spark):
+    import datetime as dt
+
+    from subledger.operators import billing
+
+    # Made-up rows: subscriber 2 has a subscription but no account.
+    day = dt.date(2022, 1, 1)
+    subscribers = spark.createDataFrame([(1, 5)], "id long, balance long").selectExpr("id", "CAST(balance AS DECIMAL(10,2)) balance")
+    subscriptions = spark.createDataFrame([(1, 1, 9, day, day), (2, 2, 9, day, day)],
+                                          "id long, subscriber_id long, service_id long, start_date date, end_date date")
+    services = spark.createDataFrame([(9, 3)], "id long, p long").selectExpr("id", "CAST(p AS DECIMAL(10,2)) monthly_price")
+    payments = spark.createDataFrame([], "id long, subscriber_id long, amount decimal(10,2), payment_date date")
+    at = dt.datetime(2022, 1, 2, tzinfo=dt.timezone.utc)
+    run = billing.bill(subscribers, subscriptions, services, payments, 1, 2022, "test", at)
+    assert [r["subscriber_id"] for r in run.ledger_rows.collect()] == [1]
+
+
+def test_job_clock_is_right_in_any_time_zone(monkeypatch, spark):
+    import datetime as dt
+    import time
+
+    from pyspark.sql import functions as F
+
+    from subledger.operators.audit import job_clock
+
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        stamped = spark.range(1).select(F.lit(job_clock()).cast("timestamp").cast("double")).first()[0]
+        assert abs(stamped - dt.datetime.now(dt.timezone.utc).timestamp()) < 60
+    finally:
+        monkeypatch.undo()
+        time.tzset()

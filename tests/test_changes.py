@@ -196,3 +196,16 @@ def test_failed_publish_leaves_no_visible_snapshot(spark, t):
             t["subscribers"], F.lit(True), {"balance": broken["balance"]})}, base=first, root=root)
     assert latest_snapshot(spark, root).root == first.root
     assert first.table("subscribers").count() == 5
+
+
+def test_insert_numbers_rows_and_refuses_missing_values(spark):
+    from subledger.operators import changes
+
+    # Made-up subscribers.
+    table = changes.conform(changes.literal_rows(
+        spark, [{"id": 7, "name": "Ann", "address": "Kyiv", "phone": "+380 1"}], "subscribers"), "subscribers")
+    rows = [{"name": "Bob", "address": "Lviv", "phone": "+380 2"}]
+    grown = changes.insert_rows(table, changes.literal_rows(spark, rows, "subscribers"), "subscribers")
+    assert sorted((r["id"], r["name"]) for r in grown.collect()) == [(7, "Ann"), (8, "Bob")]
+    with pytest.raises(changes.ConstraintViolation, match="name missing"):
+        changes.insert_rows(table, changes.literal_rows(spark, [{"address": "Lviv", "phone": "+380 3"}], "subscribers"), "subscribers")

@@ -86,18 +86,14 @@ def test_months_before_clamps_to_month_end():
     assert months_before(dt.date(2023, 9, 1), 3) == dt.date(2023, 6, 1)
 
 
-def test_key_restriction_falls_back_when_keys_are_too_many(t, spark):
-    from subledger.operators.screening import broadcast_limit_rows, only_keys
-
+def test_key_restriction_keeps_the_same_rows_however_it_is_joined(t, spark):
     keys = spark.createDataFrame([(1,), (3,)], "subscriber_id long")
-    assert only_keys(t["payments"], "subscriber_id", keys).count() == 3
+    assert screening.only_keys(t["payments"], "subscriber_id", keys).count() == 3
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        assert broadcast_limit_rows(spark) == 0
-        assert only_keys(t["payments"], "subscriber_id", keys).count() == 5
+        assert screening.only_keys(t["payments"], "subscriber_id", keys).count() == 3
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert broadcast_limit_rows(spark) > 1000
 
 
 def test_arrears_aging_buckets(t):
