@@ -264,17 +264,9 @@ def _earlier(documents: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
     return blocks, with_copies(found)
 
 
-def without_repeats(
-    docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text", whole_characters: bool = False
-) -> DataFrame:
-    """Remove what repeats an earlier document: every byte of a string of ``length`` bytes that a smaller id has too.
-
-    Returns ``doc_id``, ``n_bytes``, the removed spans (``starts``, ``ends``, in bytes of the UTF-8 text) and
-    the ``kept`` bytes. Strings are judged on the input and never span documents; overlaps count. A null
-    text is empty, and rows that repeat an id don't count against each other. Rows without an id are left out.
-    With ``whole_characters``, what is left of a character that a span cuts is not kept either.
-    """
-    blocks, earlier = _earlier(texts(docs, id_col, text_col).where("doc_id IS NOT NULL"), length)
+def _cleaned(documents: DataFrame, length: int, whole_characters: bool) -> DataFrame:
+    """``KEPT`` for each of ``documents``, and their column ``rest``, if they have one, as it is."""
+    blocks, earlier = _earlier(documents.where("doc_id IS NOT NULL"), length)
 
     def clean(block: pa.Table, found: pa.Table) -> pa.Table:
         cleaned = []
@@ -284,14 +276,36 @@ def without_repeats(
             if whole_characters:
                 kept = kept.decode("utf-8", "ignore").encode("utf-8")
             cleaned.append((doc_id, len(data), starts, ends, kept))
-        return pa.table([pa.array(c, t) for c, t in zip(zip(*cleaned) if cleaned else [[]] * 5, KEPT.types)], schema=KEPT)
+        table = pa.table([pa.array(c, t) for c, t in zip(zip(*cleaned) if cleaned else [[]] * 5, KEPT.types)], schema=KEPT)
+        return table.append_column("rest", block["rest"]) if "rest" in block.column_names else table
+
+    schema = spark_schema(KEPT)
+    if "rest" in documents.columns:
+        schema = schema.add(documents.schema["rest"])
+    return blocks.groupBy("block").cogroup(earlier).applyInArrow(clean, schema)
+
 
-    return blocks.groupBy("block").cogroup(earlier).applyInArrow(clean, spark_schema(KEPT))
+def without_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Remove what repeats an earlier document: every byte of a string of ``length`` bytes that a smaller id has too.
+
+    Returns ``doc_id``, ``n_bytes``, the removed spans (``starts``, ``ends``, in bytes of the UTF-8 text) and
+    the ``kept`` bytes. Strings are judged on the input and never span documents; overlaps count. A null
+    text is empty, and rows that repeat an id don't count against each other. Rows without an id are left out.
+    """
+    return _cleaned(texts(docs, id_col, text_col), length, whole_characters=False)
 
 
 def drop_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with all its rows and columns, but without text that repeats an earlier document."""
-    cleaned = without_repeats(docs, length, id_col, text_col, whole_characters=True).where(F.size("starts") > 0)
-    cleaned = cleaned.select(F.col("doc_id").alias("__id"), F.col("kept").cast("string").alias("__kept")).dropDuplicates(["__id"])
-    joined = docs.join(cleaned, F.col(id_col) == F.col("__id"), "left")
-    return joined.withColumn(text_col, F.coalesce("__kept", text_col)).select(*docs.columns)
+    """``docs`` with all its rows and columns, but without text that repeats an earlier document.
+
+    What is left of a character that a removed span cuts goes as well. Null texts and rows without an id stay
+    as they are.
+    """
+    others = [c for c in docs.columns if c != text_col]
+    documents = docs.select(
+        F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
+        F.struct(*others, F.col(text_col).isNull().alias("__no_text")).alias("rest"))
+    cleaned = _cleaned(documents, length, whole_characters=True)
+    text = F.when(~F.col("rest")["__no_text"], F.col("kept").cast("string"))
+    cleaned = cleaned.select(*(text.alias(c) if c == text_col else F.col("rest")[c].alias(c) for c in docs.columns))
+    return cleaned.union(docs.where(F.col(id_col).isNull()))
