@@ -123,18 +123,26 @@ class WordIds:
 
     def __call__(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit numbers."""
-        words = text.encode("utf-8", "replace").split()
+        data = text.encode("utf-8", "replace")
+        # The tokenizer ignores case, except in the names of special tokens.
+        words = (data if b"<|" in data else data.lower()).split()
         found = list(map(self.known.get, words))
         if None in found:
-            new = list({w for w, ids in zip(words, found) if ids is None})
-            if len(self.known) + len(new) > REMEMBERED_WORDS:
+            if len(self.known) > REMEMBERED_WORDS:
                 self.known = {}
-                new = list(set(words))
-            encoded = self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, encoded))
+            self._learn({w for w in words if w not in self.known})
             found = map(self.known.__getitem__, words)
         return b"".join(found)
 
+    def _learn(self, new: set[bytes]) -> None:
+        # A full stop or comma behind a letter or digit is a token of its own, so such words share their stem's ids.
+        marked = [w for w in new if w[-1:] in (b".", b",") and w[-2:-1].isalnum()]
+        needed = new.difference(marked).union((w[:-1] for w in marked), (b".", b",") if marked else ())
+        missing = [w for w in needed if w not in self.known]
+        encoded = self.tokenizer.encode_batch([w.decode() for w in missing], add_special_tokens=False)
+        self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(missing, encoded))
+        self.known.update((w, self.known[w[:-1]] + self.known[w[-1:]]) for w in marked)
+
 
 _encoders: dict[str, WordIds] = {}
 
