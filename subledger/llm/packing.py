@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
+from itertools import islice
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +20,8 @@ from subledger.llm.texts import cut_lineage, texts
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 #: Words whose token ids a worker remembers.
 REMEMBERED_WORDS = 1_000_000
+#: ASCII marks; an apostrophe can begin a token together with letters.
+MARKS = b'!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'
 
 
 def fullest(counts: dict[int, int], room: int) -> dict[int, int]:
@@ -129,19 +134,35 @@ class WordIds:
         found = list(map(self.known.get, words))
         if None in found:
             if len(self.known) > REMEMBERED_WORDS:
-                self.known = {}
+                # Frequent words are met early.
+                self.known = dict(islice(self.known.items(), REMEMBERED_WORDS // 2))
             self._learn({w for w in words if w not in self.known})
             found = map(self.known.__getitem__, words)
         return b"".join(found)
 
     def _learn(self, new: set[bytes]) -> None:
-        # A full stop or comma behind a letter or digit is a token of its own, so such words share their stem's ids.
-        marked = [w for w in new if w[-1:] in (b".", b",") and w[-2:-1].isalnum()]
-        needed = new.difference(marked).union((w[:-1] for w in marked), (b".", b",") if marked else ())
-        missing = [w for w in needed if w not in self.known]
-        encoded = self.tokenizer.encode_batch([w.decode() for w in missing], add_special_tokens=False)
-        self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(missing, encoded))
-        self.known.update((w, self.known[w[:-1]] + self.known[w[-1:]]) for w in marked)
+        """Remember the ids of ``new`` words.
+
+        Letters and the marks behind them are always tokens of their own. Such words are the most, and their
+        letters go straight to the tokenizer's model; only marks and other words need all of its steps.
+        """
+        split, stems, other = {}, {}, set()
+        for word in new:
+            stem = word.rstrip(MARKS)
+            letters = stem.decode()
+            if letters.isalpha() and letters == letters.lower() and is_normalized("NFC", letters):
+                split[word] = stem, word[len(stem) :]
+                stems[stem] = letters
+            else:
+                other.add(word)
+        other |= {marks for _, marks in split.values() if marks}
+        parts = self.tokenizer.pre_tokenizer.pre_tokenize_str(" ".join(stems.values()))
+        tokenize = self.tokenizer.model.tokenize
+        ids = {stem: array("I", [t.id for t in tokenize(part)]).tobytes() for stem, (part, _) in zip(stems, parts, strict=True)}
+        other = [w for w in other if w not in self.known]
+        encoded = self.tokenizer.encode_batch([w.decode() for w in other], add_special_tokens=False)
+        self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(other, encoded))
+        self.known.update((w, ids[stem] + self.known[marks] if marks else ids[stem]) for w, (stem, marks) in split.items())
 
 
 _encoders: dict[str, WordIds] = {}
