@@ -56,8 +56,11 @@ def effective_from(grants: DataFrame, closure: DataFrame) -> DataFrame:
         F.max("direct").alias("direct"))
 
 
-def effective_privileges(acl_events: DataFrame, role_members: DataFrame) -> DataFrame:
-    return effective_from(current_grants(acl_events), role_closure(role_members))
+def effective_privileges(acl_events: DataFrame, role_members: DataFrame,
+                         principals: Iterable[str] | None = None) -> DataFrame:
+    """What each principal may do, or only each of ``principals``, whose roles alone are then followed."""
+    effective = effective_from(current_grants(acl_events), role_closure(role_members, principals))
+    return effective if principals is None else effective.where(F.col("principal").isin(list(principals)))
 
 
 def without_role(acl_events: DataFrame, role_members: DataFrame, role: str) -> DataFrame:

@@ -5,12 +5,13 @@ loop of joins on the driver's plan: each round joins only the rows found in the
 previous round (the frontier) to the edges, removes rows already found with an
 anti join, and cuts the plan's lineage in the shared checkpoint folder so the
 plan stays small however deep the walk goes. The walk stops when a round finds
-nothing; cycles therefore end it, and a depth limit raises instead of
-returning a partial answer.
+nothing, so cycles end it too.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,8 +44,8 @@ def package_walk(packages: DataFrame, seed: str = "tv", link: str = "id", patter
     return found
 
 
-def transitive_closure(edges: DataFrame, src: str, dst: str) -> DataFrame:
-    """All (src, dst, hops) pairs reachable over one or more ``edges`` rows.
+def transitive_closure(edges: DataFrame, src: str, dst: str, starts: Iterable[str] | None = None) -> DataFrame:
+    """All (src, dst, hops) pairs reachable over one or more ``edges`` rows, or only those from ``starts``.
 
     ``hops`` is the fewest edges on a path. Semi-naive evaluation: each round
     extends only the pairs first found in the previous round, so every pair is
@@ -53,6 +54,8 @@ def transitive_closure(edges: DataFrame, src: str, dst: str) -> DataFrame:
     base = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")).distinct()
     step_edges = cut_lineage(base)
     found = step_edges.withColumn("hops", F.lit(1))
+    if starts is not None:
+        found = found.where(F.col("src").isin(list(starts)))
     frontier = found
     hops = 1
     while not frontier.isEmpty():
@@ -66,7 +69,10 @@ def transitive_closure(edges: DataFrame, src: str, dst: str) -> DataFrame:
     return found
 
 
-def role_closure(role_members: DataFrame) -> DataFrame:
-    """member, role, hops: every role a member belongs to, directly or through nesting."""
-    closure = transitive_closure(role_members, "member", "role")
+def role_closure(role_members: DataFrame, members: Iterable[str] | None = None) -> DataFrame:
+    """member, role, hops: every role a member belongs to, directly or through nesting.
+
+    With ``members``, only their roles are followed.
+    """
+    closure = transitive_closure(role_members, "member", "role", members)
     return closure.select(F.col("src").alias("member"), F.col("dst").alias("role"), F.col("hops").cast("int"))

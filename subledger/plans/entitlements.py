@@ -100,7 +100,9 @@ def effective_privileges(spark: SparkSession, root: str) -> DataFrame:
 
 def check_privileges(spark: SparkSession, root: str, requests=DEFAULT_REQUESTS) -> DataFrame:
     """Answer (principal, table, privilege) requests against the effective privileges."""
-    return entitlements.check_privileges(spark, requests, _effective(open_snapshot(spark, root)))
+    snap, asked = open_snapshot(spark, root), {principal for principal, _, _ in requests}
+    effective = entitlements.effective_privileges(snap.table("acl_events"), snap.table("role_members"), asked)
+    return entitlements.check_privileges(spark, requests, effective)
 
 
 def without_role(spark: SparkSession, root: str, role: str = DEFAULT_DROPPED_ROLE) -> DataFrame:

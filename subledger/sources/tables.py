@@ -35,7 +35,7 @@ def read_table(spark: SparkSession, path: str | list[str], spec: TableSpec | str
 
 def verify_file_schema(spark: SparkSession, path: str | list[str], spec: TableSpec | str,
                        schema: T.StructType | None = None) -> None:
-    """Fail when any file under ``path`` stores a declared column with another type.
+    """Fail when any file under ``path`` stores a declared column with another type, or none has a required one.
 
     Footers of all files are merged (Spark reads them in parallel for large
     folders), so a file written before a column was added is fine, while a file
@@ -47,6 +47,9 @@ def verify_file_schema(spark: SparkSession, path: str | list[str], spec: TableSp
     # One file has one footer; several are merged by a parallel Spark job.
     reader = spark.read if len(files) <= 1 else spark.read.option("mergeSchema", "true")
     stored = reader.parquet(*_paths(path)).schema
+    absent = [c for c in spec.required if c not in stored.names]
+    if absent:
+        raise TypeError(f"{spec.name}: no file has the required columns {', '.join(absent)}")
     for field in stored.fields:
         want = declared.get(field.name)
         if want is None:

@@ -102,3 +102,11 @@ def test_role_closure_matches_brute_force_with_cycles(spark):
     got = {(r["member"], r["role"]): r["hops"] for r in recursion.role_closure(df).collect()}
     assert got == brute_force_closure(edges)
     assert all(h >= 1 for h in got.values())
+
+
+def test_asked_principals_have_the_same_privileges_as_in_the_full_report(acl):
+    events, members = acl
+    everyone = entitlements.effective_privileges(events, members).collect()
+    for principal in {r["principal"] for r in everyone}:
+        asked = entitlements.effective_privileges(events, members, [principal]).collect()
+        assert sorted(asked) == sorted(r for r in everyone if r["principal"] == principal)
