@@ -55,7 +55,7 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
-    """All documents without the runs of three or more lines that repeat earlier ones."""
+    """All documents without the runs of three or more lines, or of over 50 words, that repeat earlier ones."""
     return line_runs.without_repeated_lines(read(spark, root, "documents"))
 
 

@@ -1,8 +1,10 @@
-"""Repeated runs of lines, found in a suffix array over line ids that is built by prefix doubling."""
+"""Repeated runs of lines, found by ranking the suffixes of all texts by more and more of their lines."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -10,13 +12,12 @@ from subledger.llm.texts import cut_lineage, texts
 
 
 def numbered_lines(documents: DataFrame) -> DataFrame:
-    """Lines with other than white space: ``doc_id``, ``at`` (their number in the text), ``seq`` (among these lines), two hashes."""
-    lines = F.transform(F.split("text", "\n", -1), lambda line, i: F.struct(i.alias("at"), line.alias("line")))
-    filled = F.filter(lines, lambda x: x["line"].rlike(r"\S"))
-    each = documents.select("doc_id", F.posexplode(filled).alias("seq", "x"))
+    """Lines with other than white space: ``doc_id``, ``seq`` (their number among these lines), two hashes, ``words``."""
+    filled = F.filter(F.split("text", "\n", -1), lambda line: line.rlike(r"\S"))
+    each = documents.select("doc_id", F.posexplode(filled).alias("seq", "line"))
     # 128 bits in two hashes, so that different lines don't meet however many there are.
-    return each.select("doc_id", "seq", F.col("x.at").alias("at"), F.xxhash64("x.line").alias("first"),
-                       F.xxhash64(F.lit("second"), "x.line").alias("second"))
+    return each.select("doc_id", "seq", F.xxhash64("line").alias("first"), F.xxhash64(F.lit("second"), "line").alias("second"),
+                       F.regexp_count("line", F.lit(r"\S+")).alias("words"))
 
 
 def _ranked(suffixes: DataFrame) -> DataFrame:
@@ -27,45 +28,49 @@ def _ranked(suffixes: DataFrame) -> DataFrame:
     suffixes = cut_lineage(suffixes)
     pairs = suffixes.groupBy("first", "second").agg(F.count("*").alias("n")).where("n > 1").orderBy("first", "second")
     pairs = cut_lineage(pairs.select("first", "second", F.monotonically_increasing_id().alias("rank")))
-    return suffixes.join(pairs, ["first", "second"]).select("doc_id", "seq", "rank")
-
-
-def _ahead(rank: str, lines: int) -> Column:
-    """The rank of the suffix that begins ``lines`` further on in the same document, or null."""
-    window = Window.partitionBy("doc_id").orderBy("seq").rangeBetween(lines, lines)
-    return F.first(rank).over(window)
+    return cut_lineage(suffixes.join(pairs, ["first", "second"]).drop("first", "second"))
 
 
-def repeated_runs(documents: DataFrame, min_lines: int) -> DataFrame:
-    """Places where ``min_lines`` lines begin that an earlier place has too: ``doc_id``, ``seq``.
-
-    Ranks by the first ``depth`` lines give ranks by twice as many: a suffix is ranked by its own rank and
-    that of the suffix ``depth`` lines on. Once ``min_lines`` are covered, suffixes of equal rank are an
-    interval of the suffix array whose common prefix is long enough; all but its earliest place are copies.
-    Places are ordered by id and line. In one document a copy doesn't overlap the place it repeats.
-    """
-    ranks, depth = _ranked(numbered_lines(documents).select("doc_id", "seq", "first", "second")), 1
-    while depth < min_lines:
-        step = min(depth, min_lines - depth)
-        pairs = ranks.select("doc_id", "seq", F.col("rank").alias("first"), _ahead("rank", step).alias("second"))
-        ranks, depth = _ranked(pairs.where("second IS NOT NULL")), depth + step
-    ranks = cut_lineage(ranks)
+def _copies(ranks: DataFrame, lines: int) -> DataFrame:
+    """The places of suffixes that are equal in ``lines`` lines, but for the earliest and those that overlap it."""
     earliest = ranks.groupBy("rank").agg(F.min(F.struct("doc_id", "seq")).alias("from"))
-    copies = ranks.join(cut_lineage(earliest), "rank")
-    apart = (F.col("from.doc_id") < F.col("doc_id")) | (F.col("from.seq") + min_lines <= F.col("seq"))
-    return copies.where(apart).select("doc_id", "seq")
+    apart = (F.col("from.doc_id") < F.col("doc_id")) | (F.col("from.seq") + lines <= F.col("seq"))
+    return ranks.join(cut_lineage(earliest), "rank").where(apart).select("doc_id", "seq", (F.col("seq") + lines).alias("ends"))
 
 
-def without_repeated_lines(docs: DataFrame, min_lines: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Delete runs of ``min_lines`` or more lines that an earlier document, or the same one further up, has too.
+def repeated_runs(documents: DataFrame, min_lines: int, max_words: int) -> DataFrame:
+    """Runs that an earlier place has too: ``doc_id``, ``seq`` of the first line, ``ends`` (after the last one).
 
+    They have ``min_lines`` lines, or fewer with more than ``max_words`` words; longer runs consist of these.
+    Ranks by the first lines of a suffix give ranks by more of them: a suffix is ranked by its own rank and
+    that of the suffix one line on. Suffixes of equal rank are an interval of the suffix array with a common
+    prefix of that many lines; all but its earliest place are copies. Places are ordered by id and line. In
+    one document a copy doesn't overlap the place it repeats.
+    """
+    ranks = _ranked(numbered_lines(documents).withColumn("run_words", F.col("words")))
+    found = []
+    next_line = Window.partitionBy("doc_id").orderBy("seq").rangeBetween(1, 1)
+    for lines in range(1, min_lines):
+        found.append(_copies(ranks.where(F.col("run_words") > max_words), lines))
+        pairs = ranks.select("doc_id", "seq", "words", F.col("rank").alias("first"), F.first("rank").over(next_line).alias("second"),
+                             (F.col("words") + F.first("run_words").over(next_line)).alias("run_words"))
+        ranks = _ranked(pairs.where("second IS NOT NULL"))
+    return reduce(DataFrame.union, found, _copies(ranks, min_lines))
+
+
+def without_repeated_lines(
+    docs: DataFrame, min_lines: int = 3, id_col: str = "doc_id", text_col: str = "text", max_words: int = 50
+) -> DataFrame:
+    """Delete runs of lines that an earlier document, or the same one further up, has too.
+
+    Runs of fewer than ``min_lines`` lines stay, unless they have more than ``max_words`` words.
     Returns ``doc_id``, ``n_lines``, ``n_removed``, the deleted ``runs`` (``first`` and ``last`` line number, from
     0) and the remaining ``text``. Blank lines neither count nor break a run; they stay, except between
     deleted lines. A null text is empty and has one line. Earlier means a smaller id. Rows that repeat an id
     are taken once, and rows without one are left out.
     """
     documents = texts(docs, id_col, text_col).where("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
-    starts = repeated_runs(documents, min_lines).withColumn("ends", F.col("seq") + min_lines)
+    starts = repeated_runs(documents, min_lines, max_words)
     # Overlapping or touching copies are one run.
     before = Window.partitionBy("doc_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
     opens = F.coalesce(F.col("seq") > F.max("ends").over(before), F.lit(True)).cast("int")
