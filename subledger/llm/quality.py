@@ -126,13 +126,12 @@ def fit(bags: list[np.ndarray], labels: np.ndarray, width: int = 24, epochs: int
 
 def train(
     docs: DataFrame, labels: DataFrame, label_col: str = "quality", id_col: str = "doc_id", text_col: str = "text",
-    max_documents: int = 6000, max_passages: int = 32,
+    max_documents: int = 6000,
 ) -> AttentionModel:
     """Learn ``label_col`` (1 or 0) from the labelled documents.
 
-    At most ``max_documents`` of them are used, chosen by a hash of their id, and of each at most
-    ``max_passages`` evenly spread passages; that bounds what the driver gathers. Null labels don't count,
-    and of repeated ones the largest does. Without any label every text scores one half.
+    At most ``max_documents`` of them are used, chosen by a hash of their id, each with all its passages. Null
+    labels don't count, and of repeated ones the largest does. Without any label every text scores one half.
     """
     given = labels.where(F.col(label_col).isin(0, 1)).groupBy(F.col(id_col).cast("long").alias("labelled"))
     chosen = given.agg(F.max(label_col).cast("int").alias("label")).orderBy(F.xxhash64("labelled"), "labelled").limit(max_documents)
@@ -143,10 +142,8 @@ def train(
             at = 0
             for ids, data, starts in chunks(batch[0], batch[1]):
                 features, row = encode_passages(data, starts)
-                own = []
-                for k in range(len(ids)):
-                    bag = features[np.searchsorted(row, k) : np.searchsorted(row, k, side="right")]
-                    own.append(bag[np.unique(np.linspace(0, len(bag) - 1, min(len(bag), max_passages)).astype(int))].tobytes())
+                ends = np.searchsorted(row, np.arange(len(ids) + 1))
+                own = [features[a:b].tobytes() for a, b in zip(ends, ends[1:])]
                 yield pa.RecordBatch.from_arrays([pa.array(ids), batch[2].slice(at, len(ids)), pa.array(own, pa.binary())],
                                                  ["doc_id", "label", "bag"])
                 at += len(ids)
