@@ -51,8 +51,8 @@ class PrefixHash:
         return (self.sums[length:] - self.sums[:-length]) * self.down[: len(self.sums) - length]
 
 
-def chunks(doc_ids: pa.Array, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Rows in groups of about ``CHUNK_BYTES``: ids, the texts' UTF-8 bytes one after another, and where each starts.
+def chunks(doc_ids: pa.Array, texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Rows in groups of about ``size`` bytes: ids, the texts' UTF-8 bytes one after another, and where each starts.
 
     The starts have one more entry, the end of the last text.
     """
@@ -65,7 +65,7 @@ def chunks(doc_ids: pa.Array, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
     at = 0
     while at < len(ids):
-        to = max(at + 1, int(np.searchsorted(ends, ends[at] + CHUNK_BYTES, side="right")) - 1)
+        to = max(at + 1, int(np.searchsorted(ends, ends[at] + size, side="right")) - 1)
         yield ids[at:to], data[ends[at] : ends[to]], ends[at : to + 1] - ends[at]
         at = to
 

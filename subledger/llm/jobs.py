@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subledger.llm import exact_dedup, line_runs, minhash, packing, piece_bpe, quality, repeated_text, suffix_tree, topk_search, warc
+from subledger.llm import (
+    divergence, exact_dedup, line_runs, minhash, packing, piece_bpe, quality, repeated_text, secret_scan, suffix_tree, topk_search, warc)
 from subledger.llm.texts import read, texts
 from subledger.session import shared_dir
 
@@ -81,3 +82,15 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def piece_digests(spark: SparkSession, root: str) -> DataFrame:
     """Every document encoded into pieces and decoded again, as digests."""
     return piece_bpe.round_trip_digests(read(spark, root, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How the word use of each source differs from its language's other sources, and its ten most typical terms."""
+    return divergence.source_divergence(read(spark, root, "documents"))
+
+
+def secrets(spark: SparkSession, root: str) -> DataFrame:
+    """The credentials in every document, with a digest of those that patterns find."""
+    found = secret_scan.find_secrets(read(spark, root, "documents"))
+    return found.select("doc_id", "n_assign", "n_access", "n_hex", F.sha2("base_spans", 256).alias("base_sha256"), "spans",
+                        "n_live", "n_copied", "most_repositories")
