@@ -112,6 +112,17 @@ def pack(pieces: DataFrame, capacity: int, key: list[str]) -> DataFrame:
     return placed.select(*pieces.columns, "__place.sequence_id", "__place.offset")
 
 
+class Spelling(dict):
+    """How the tokenizer's model spells each letter, by code point."""
+
+    def __init__(self, pre_tokenizer):
+        self.pre_tokenizer = pre_tokenizer
+
+    def __missing__(self, letter: int) -> str:
+        self[letter] = "".join(part for part, _ in self.pre_tokenizer.pre_tokenize_str(chr(letter)))
+        return self[letter]
+
+
 class WordIds:
     """Token ids of texts, put together from the ids of their words.
 
@@ -125,20 +136,19 @@ class WordIds:
         from tokenizers import Tokenizer
 
         self.tokenizer, self.known = Tokenizer.from_file(path), {}
+        self.spelling = Spelling(self.tokenizer.pre_tokenizer)
 
     def __call__(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit numbers."""
         data = text.encode("utf-8", "replace")
         # The tokenizer ignores case, except in the names of special tokens.
         words = (data if b"<|" in data else data.lower()).split()
-        found = list(map(self.known.get, words))
-        if None in found:
-            if len(self.known) > REMEMBERED_WORDS:
-                # Frequent words are met early.
-                self.known = dict(islice(self.known.items(), REMEMBERED_WORDS // 2))
-            self._learn({w for w in words if w not in self.known})
-            found = map(self.known.__getitem__, words)
-        return b"".join(found)
+        if len(self.known) > REMEMBERED_WORDS:
+            # Frequent words are met early.
+            self.known = dict(islice(self.known.items(), REMEMBERED_WORDS // 2))
+        if new := set(words).difference(self.known):
+            self._learn(new)
+        return b"".join(map(self.known.__getitem__, words))
 
     def _learn(self, new: set[bytes]) -> None:
         """Remember the ids of ``new`` words.
@@ -146,23 +156,25 @@ class WordIds:
         Letters and the marks behind them are always tokens of their own. Such words are the most, and their
         letters go straight to the tokenizer's model; only marks and other words need all of its steps.
         """
-        split, stems, other = {}, {}, set()
+        known, tokenize, marked, other = self.known, self.tokenizer.model.tokenize, [], []
         for word in new:
             stem = word.rstrip(MARKS)
-            letters = stem.decode()
-            if letters.isalpha() and letters == letters.lower() and is_normalized("NFC", letters):
-                split[word] = stem, word[len(stem) :]
-                stems[stem] = letters
-            else:
-                other.add(word)
-        other |= {marks for _, marks in split.values() if marks}
-        parts = self.tokenizer.pre_tokenizer.pre_tokenize_str(" ".join(stems.values()))
-        tokenize = self.tokenizer.model.tokenize
-        ids = {stem: array("I", [t.id for t in tokenize(part)]).tobytes() for stem, (part, _) in zip(stems, parts, strict=True)}
-        other = [w for w in other if w not in self.known]
+            ids = known.get(stem) if len(stem) < len(word) else None
+            if ids is None:
+                letters = stem.decode()
+                plain = letters.isascii()
+                if not letters.isalpha() or letters != letters.lower() or not (plain or is_normalized("NFC", letters)):
+                    other.append(word)
+                    continue
+                if not plain:
+                    letters = letters.translate(self.spelling)
+                ids = known[stem] = array("I", [t.id for t in tokenize(letters)]).tobytes()
+            if len(stem) < len(word):
+                marked.append((word, ids, word[len(stem) :]))
+        other += {marks for _, _, marks in marked}.difference(known, other)
         encoded = self.tokenizer.encode_batch([w.decode() for w in other], add_special_tokens=False)
-        self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(other, encoded))
-        self.known.update((w, ids[stem] + self.known[marks] if marks else ids[stem]) for w, (stem, marks) in split.items())
+        known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(other, encoded))
+        known.update((word, ids + known[marks]) for word, ids, marks in marked)
 
 
 _encoders: dict[str, WordIds] = {}
