@@ -61,3 +61,29 @@ def stamp_updated(table_df: DataFrame, condition: Column, table: str | TableSpec
         .otherwise(F.col(name))
         for name, value in changes.items()
     })
+
+
+def utc_month(moment: Column) -> Column:
+    """First day of the month of a timestamp in UTC, whatever the session's time zone."""
+    return F.trunc(F.to_utc_timestamp(moment, F.current_timezone()), "month")
+
+
+def activity(table_df: DataFrame, table: str | TableSpec) -> DataFrame:
+    """table_name, user_name, month, created_rows, edited_rows from the stamps of one table, in one scan.
+
+    A row counts as created for its creator in the month of its creation time, and as edited for its last editor in
+    the month of its last edit, unless both times are equal, as a new row carries the same time twice. A NULL user or
+    time leaves out that count.
+    """
+    spec = _spec(table)
+    creator, created, editor, edited = (F.col(c) for c in spec.audit.names)
+    one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
+
+    def stamp(user: Column, at: Column, is_created: Column, is_edited: Column) -> Column:
+        return F.when(user.isNotNull() & at.isNotNull(), F.struct(
+            user.alias("user_name"), utc_month(at).alias("month"), is_created.alias("created"), is_edited.alias("edited")))
+
+    stamps = F.array(stamp(creator, created, one, none), F.when(~edited.eqNullSafe(created), stamp(editor, edited, none, one)))
+    rows = table_df.select(F.inline(F.filter(stamps, lambda x: x.isNotNull())))
+    return rows.groupBy(F.lit(spec.name).alias("table_name"), "user_name", "month").agg(
+        F.sum("created").alias("created_rows"), F.sum("edited").alias("edited_rows"))

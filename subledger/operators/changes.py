@@ -12,14 +12,16 @@ no foreign key cascades.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from subledger.operators.audit import stamp_inserted
 from subledger.operators.constraints import conform, missing_required, present_values, reference_counts, repeated_values
 from subledger.operators.keys import fill_surrogate_keys, max_key, number_rows
 from subledger.schema import SPECS, TableSpec, referencing
+from subledger.session import cut_lineage
 
 
 class ConstraintViolation(RuntimeError):
@@ -96,9 +98,16 @@ def checked_rows(table: DataFrame, rows: DataFrame, spec: TableSpec | str) -> Da
     return new_rows
 
 
-def insert_rows(table: DataFrame, rows: DataFrame, spec: TableSpec | str) -> DataFrame:
-    """``table`` with ``rows`` appended, checked and numbered as by ``checked_rows``."""
-    return table.unionByName(checked_rows(table, rows, spec).select(*table.columns), allowMissingColumns=False)
+def insert_rows(table: DataFrame, rows: DataFrame, spec: TableSpec | str, actor: str | None = None,
+                at: dt.datetime | None = None) -> DataFrame:
+    """``table`` with ``rows`` appended, checked and numbered as by ``checked_rows``.
+
+    With ``actor`` and ``at``, the new rows carry them as creator and last editor; else their stamps are NULL.
+    """
+    new_rows = checked_rows(table, rows, spec)
+    if actor is not None:
+        new_rows = stamp_inserted(new_rows, spec, actor, at)
+    return table.unionByName(new_rows, allowMissingColumns=True).select(*table.columns)
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Mapping], spec: TableSpec | str) -> DataFrame:
@@ -154,6 +163,32 @@ def delete_where(table: DataFrame, condition: Column) -> DataFrame:
     return table.where(~F.coalesce(condition, F.lit(False)))
 
 
+def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Rows that agree with a row of ``keys`` in all columns of ``keys``."""
+    return rows.join(keys, keys.columns, "left_semi")
+
+
+def without_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Rows that agree with no row of ``keys``; rows with a NULL in such a column stay."""
+    return rows.join(keys, keys.columns, "left_anti")
+
+
+def dependent_keys(table: Callable[[str], DataFrame], parent: str, deleted: DataFrame) -> dict[str, DataFrame]:
+    """What else a cascading delete removes: for each table, one column whose values mark the rows to go.
+
+    ``deleted`` holds the ids that go from ``parent``. Foreign keys are followed from table to table, so rows that
+    refer to a removed row go too, whatever table they are in.
+    """
+    # Every table is compared with the same keys, so they are read from the parent once.
+    deleted = cut_lineage(deleted.where(F.col("id").isNotNull()).distinct())
+    removed = {}
+    for child, fk in referencing(parent):
+        removed[child] = deleted.withColumnRenamed("id", fk.column)
+        if referencing(child):
+            removed |= dependent_keys(table, child, matching(table(child), removed[child]).select("id"))
+    return removed
+
+
 def referencing_children(tables: Mapping[str, DataFrame], parent: str) -> dict[str, tuple[DataFrame, str]]:
     """Child tables (among ``tables``) with a foreign key to ``parent``, with the key column."""
     return {child: (tables[child], fk.column) for child, fk in referencing(parent) if child in tables}

@@ -22,6 +22,7 @@ from subledger.operators.audit import stamp_inserted
 from subledger.operators.constraints import conform, missing_required, present_values, repeated_values, with_flag
 from subledger.operators.keys import max_key, number_rows
 from subledger.operators.screening import ages, in_arrears, only_keys, payment_totals, underage
+from subledger.schema import SPECS, TableSpec
 from subledger.session import cut_lineage
 
 
@@ -162,3 +163,32 @@ def ingest_movie_orders(batch: DataFrame, movie_orders: DataFrame, subscribers:
     verdicts = judged.where(~(F.col("accepted") & F.col("id").isNull())).unionByName(fresh.select(*judged.columns))
     accepted = stamp_inserted(verdicts.where("accepted").select(*cols[:-1]), "movie_orders", actor, at)
     return IngestResult(verdicts, accepted, verdicts.where("NOT accepted"))
+
+
+def ingest_entries(batch: DataFrame, table: DataFrame, spec: TableSpec | str, parents: dict[str, DataFrame],
+                   order_by: list[str], actor: str, at: dt.datetime) -> IngestResult:
+    """Validate new rows of any table with creator stamps against its declared constraints.
+
+    ``batch`` has no repeated rows, the table's columns (absent ones take their defaults) and ``received_at``.
+    ``parents`` maps the columns that must refer to existing rows to the tables they refer to. Reasons in order:
+    null_required (a required column without default is missing), duplicate_key (id already used or shared by
+    distinct batch rows; every sharer is rejected), orphan. Accepted rows without id get new ids above every stored
+    or given one, in the order of ``order_by``. Rejected rows are kept as they came in.
+    """
+    spec = SPECS[spec] if isinstance(spec, str) else spec
+    rows = conform(batch.withColumn("__row", F.struct(*batch.columns)), spec, keep=["received_at", "__row"])
+    rows = with_flag(rows, "id", _union_ids(present_values(table, "id", rows, "id"), repeated_values(rows, "id")), "__used")
+    for column, parent in parents.items():
+        rows = with_flag(rows, column, present_values(parent, "id", rows, column), f"__known_{column}")
+    required = [c for c in spec.required if c != spec.key]
+    orphan = [F.col(c).isNotNull() & ~F.col(f"__known_{c}") for c in parents]
+    reason = first_reason((F.size(missing_required(required)) > 0, "null_required"), (F.col("__used"), "duplicate_key"),
+                          *[(condition, "orphan") for condition in orphan])
+    judged = rows.withColumn("reject_reason", reason).withColumn("accepted", F.col("reject_reason").isNull())
+    judged = cut_lineage(judged.select(*spec.business_columns, "received_at", "accepted", "reject_reason", "__row"))
+    unnumbered = F.col("accepted") & F.col("id").isNull()
+    taken = _union_ids(table.select("id"), judged.select("id"))
+    fresh = number_rows(judged.where(unnumbered).drop("id"), order_by, max_key(taken), "id")
+    verdicts = judged.where(~unnumbered).unionByName(fresh)
+    accepted = stamp_inserted(verdicts.where("accepted").select(*spec.business_columns), spec, actor, at)
+    return IngestResult(verdicts.drop("__row"), accepted, judged.where("NOT accepted").select("__row.*", "reject_reason"))

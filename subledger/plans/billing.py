@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subledger.operators import billing
 from subledger.operators.audit import job_clock
-from subledger.plans.common import BILLING_ACTOR, BILLING_MONTH, BILLING_YEAR, open_snapshot
-from subledger.sources.snapshots import publish
+from subledger.plans.common import AS_OF, BILLING_ACTOR, BILLING_MONTH, BILLING_YEAR, open_snapshot
+from subledger.sources.snapshots import publish, rewrite_touched
 
 # Each subscriber's charge for July 2022.
 MONTHLY_CHARGES_SQL = """
@@ -76,6 +78,15 @@ JOIN m ON s.start_date <= m.d AND (s.end_date IS NULL OR s.end_date >= m.d)
 GROUP BY m.d, s.service_id
 """
 
+# Charges of subscribers that the run for October 2023 would write.
+BILLING_PREVIEW_NEXT_MONTH_SQL = """
+SELECT s.subscriber_id, CAST(sum(v.monthly_price) AS DECIMAL(10,2)) AS amount, DATE '2023-10-01' AS payment_date
+FROM subscriptions s JOIN services v ON v.id = s.service_id
+WHERE s.start_date <= DATE '2023-10-01' AND (s.end_date IS NULL OR s.end_date >= DATE '2023-10-01')
+  AND s.subscriber_id IN (SELECT id FROM subscribers)
+GROUP BY s.subscriber_id
+"""
+
 
 def monthly_charges(spark: SparkSession, root: str) -> DataFrame:
     """Each subscriber's service charge for the billing month."""
@@ -112,16 +123,24 @@ def bill_one_subscriber(spark: SparkSession, root: str, subscriber_id: int = 7,
                         year: int = 2022, actor: str = BILLING_ACTOR) -> DataFrame:
     """Bill one subscriber for a month (by default subscriber 7 for January 2022)."""
     snap = open_snapshot(spark, root)
-    subscribers = snap.table("subscribers")
-    run = billing.bill(subscribers, snap.table("subscriptions"), snap.table("services"), snap.table("payments"),
+    run = billing.bill(snap.table("subscribers"), snap.table("subscriptions"), snap.table("services"), snap.table("payments"),
                        month, year, actor, job_clock(), subscriber_id=subscriber_id)
-    others = subscribers.where(F.col("id") != F.lit(subscriber_id))
-    published = publish(spark, {"subscribers": others.unionByName(run.subscribers)}, base=snap,
-                        appended={"payments": run.ledger_rows})
+    billed = rewrite_touched(snap, "subscribers", lambda rows: rows.where(F.col("id") == F.lit(subscriber_id)),
+                             lambda rows: billing.apply_charges(rows, run.charges).drop("charge"))
+    published = publish(spark, {}, base=snap, rewritten={"subscribers": billed}, appended={"payments": run.ledger_rows})
     mine = published.business("subscribers").where(F.col("id") == F.lit(subscriber_id))
     return run.report(mine)
 
 
+def billing_preview_next_month(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """The charges that billing the month after ``as_of`` would write; nothing is changed."""
+    snap = open_snapshot(spark, root)
+    month, year = as_of.month % 12 + 1, as_of.year + as_of.month // 12
+    charges = billing.monthly_charges(snap.table("subscriptions"), snap.table("services"), month, year)
+    return billing.of_subscribers(charges, snap.table("subscribers")).withColumn(
+        "payment_date", F.lit(dt.date(year, month, 1)))
+
+
 def billing_restart_guard(spark: SparkSession, root: str, month: int = BILLING_MONTH, year: int = BILLING_YEAR,
                           actor: str = BILLING_ACTOR) -> DataFrame:
     """Resume a month's billing: charge only subscribers the ledger does not show as billed.

@@ -10,7 +10,7 @@ import datetime as dt
 import logging
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,7 +19,7 @@ from subledger.operators.audit import job_clock, stamp_inserted, stamp_updated
 from subledger.operators.keys import fill_surrogate_keys
 from subledger.plans.common import job_actor, open_snapshot
 from subledger.schema import OPERATIONAL_TABLES, SPECS
-from subledger.sources.snapshots import add_column, publish
+from subledger.sources.snapshots import add_column, publish, rewrite_touched
 
 log = logging.getLogger(__name__)
 
@@ -28,6 +28,22 @@ SUBSCRIBER_COLUMNS = "id, name, address, phone, balance, last_payment_date, susp
 # The default literal subscriber row: an id and phone not in use, other columns defaulted.
 LITERAL_SUBSCRIBERS = ({"id": 1000000001, "name": "Test Person", "address": "1 Test St", "phone": "555-0100"},)
 
+# A service and a package to offer; their ids are assigned.
+LITERAL_SERVICES = ({"name": "Basic Internet", "description": "Standard internet service", "monthly_price": Decimal("29.99")},)
+LITERAL_PACKAGES = ({"name": "Premium TV", "description": "Includes premium TV channels", "monthly_price": Decimal("49.99")},)
+
+# Both catalogues with one more service and package, numbered after the highest ids.
+INSERT_CATALOGUE_ROWS_SQL = """
+SELECT 'services' AS table_name, id, name, description, monthly_price, created_by, created_at, modified_by, modified_at
+FROM services
+UNION ALL SELECT 'packages', id, name, description, monthly_price, ucr, dcr, ulc, dlc FROM packages
+UNION ALL
+SELECT 'services', (SELECT coalesce(max(id), 0) + 1 FROM services), 'Basic Internet', 'Standard internet service', 29.99,
+       'catalogue_admin', TIMESTAMP '2023-09-01', 'catalogue_admin', TIMESTAMP '2023-09-01'
+UNION ALL
+SELECT 'packages', (SELECT coalesce(max(id), 0) + 1 FROM packages), 'Premium TV', 'Includes premium TV channels', 49.99,
+       'catalogue_admin', TIMESTAMP '2023-09-01', 'catalogue_admin', TIMESTAMP '2023-09-01'
+"""
 # Subscribers after adding 10.00 to subscriber 123's balance.
 CREDIT_BALANCE_SQL = f"""
 SELECT id, name, address, phone,
@@ -59,6 +75,12 @@ DELETE_WHERE_ROWS_SQL = """
 SELECT id, subscriber_id, service_id, package_id, start_date, end_date FROM subscriptions
 WHERE NOT coalesce(service_id = 2, false)
 """
+# Rows removed from and left in each table when subscriber 1 goes with all that refers to it.
+DELETE_SUBSCRIBERS_CASCADE_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) FILTER (WHERE {c} = 1) AS deleted_rows, "
+    f"count(*) FILTER (WHERE {c} IS DISTINCT FROM 1) AS kept_rows FROM {t}"
+    for t, c in (("subscribers", "id"), ("subscriptions", "subscriber_id"), ("movie_orders", "subscriber_id"),
+                 ("payments", "subscriber_id")))
 # Incoming subscribers in the declared layout with defaults for missing balance and suspension.
 CONFORM_BATCH_SQL = """
 SELECT id, name, address, phone, CAST(coalesce(balance, 0.00) AS DECIMAL(10,2)) AS balance, last_payment_date,
@@ -78,10 +100,10 @@ def credit_balance(spark: SparkSession, root: str, subscriber_id: int = 123,
                    delta: Decimal = Decimal("10.00")) -> DataFrame:
     """Add a fixed amount to matching balances and publish the new subscribers table."""
     snap = open_snapshot(spark, root)
-    subscribers = snap.table("subscribers")
-    updated = changes.update_where(subscribers, F.col("id") == F.lit(subscriber_id),
-                                   {"balance": F.col("balance") + F.lit(delta)})
-    return publish(spark, {"subscribers": updated}, base=snap).business("subscribers")
+    condition = F.col("id") == F.lit(subscriber_id)
+    updated = rewrite_touched(snap, "subscribers", lambda rows: rows.where(condition), lambda rows: changes.update_where(
+        rows, condition, {"balance": F.col("balance") + F.lit(delta)}))
+    return publish(spark, {}, base=snap, rewritten={"subscribers": updated}).business("subscribers")
 
 
 def add_package_price_to_balance(spark: SparkSession, root: str) -> DataFrame:
@@ -103,6 +125,27 @@ def insert_literal_rows(spark: SparkSession, root: str, rows=LITERAL_SUBSCRIBERS
     return publish(spark, {}, base=snap, appended={"subscribers": new_rows}).business("subscribers")
 
 
+def insert_catalogue_rows(spark: SparkSession, root: str, services=LITERAL_SERVICES, packages=LITERAL_PACKAGES,
+                          actor: str = "catalogue_admin",
+                          at: dt.datetime = dt.datetime(2023, 9, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """Append literal services and packages, numbered and stamped; refuse all of them if any row is invalid.
+
+    Returns both catalogues after the insert, with the column names of services.
+    """
+    snap = open_snapshot(spark, root)
+    new_rows = {}
+    for name, rows in (("services", services), ("packages", packages)):
+        if rows:
+            checked = changes.checked_rows(snap.table(name), changes.literal_rows(spark, rows, name), name)
+            new_rows[name] = stamp_inserted(checked, name, actor, at)
+    published = publish(spark, {}, base=snap, appended=new_rows)
+    stamps = zip(SPECS["packages"].audit.names, SPECS["services"].audit.names)
+    offered = published.table("packages").withColumnsRenamed(dict(stamps))
+    columns = SPECS["services"].column_names
+    return published.table("services").select(F.lit("services").alias("table_name"), *columns).unionByName(
+        offered.select(F.lit("packages").alias("table_name"), *columns))
+
+
 def insert_services_from_packages(spark: SparkSession, root: str, actor: str | None = None) -> DataFrame:
     """One service per package named 'tv'; appended only when its id is free and unique.
 
@@ -167,21 +210,45 @@ def delete_where_rows(spark: SparkSession, root: str, service_id: int = 2) -> Da
     blocked = changes.delete_blockers(subscriptions.where(condition), everything, "subscriptions")
     if not blocked.isEmpty():
         raise changes.ConstraintViolation("delete refused: rows are still referenced")
-    kept = changes.delete_where(subscriptions, condition)
-    return publish(spark, {"subscriptions": kept}, base=snap).table("subscriptions").select(
+    kept = rewrite_touched(snap, "subscriptions", lambda rows: rows.where(condition),
+                           lambda rows: changes.delete_where(rows, condition))
+    return publish(spark, {}, base=snap, rewritten={"subscriptions": kept}).table("subscriptions").select(
         "id", "subscriber_id", "service_id", "package_id", "start_date", "end_date")
 
 
 def delete_subscribers_where(spark: SparkSession, root: str, condition) -> DataFrame:
     """Delete subscribers matching ``condition`` unless a deleted one is referenced."""
     snap = open_snapshot(spark, root)
-    subscribers = snap.business("subscribers")
     everything = {n: snap.table(n) for n in OPERATIONAL_TABLES}
-    blocked = changes.delete_blockers(subscribers.where(condition), everything, "subscribers")
+    blocked = changes.delete_blockers(everything["subscribers"].where(condition), everything, "subscribers")
     if not blocked.isEmpty():
         raise changes.ConstraintViolation("delete refused: deleted subscribers are still referenced")
-    return publish(spark, {"subscribers": changes.delete_where(subscribers, condition)}, base=snap).business(
-        "subscribers")
+    kept = rewrite_touched(snap, "subscribers", lambda rows: rows.where(condition),
+                           lambda rows: changes.delete_where(rows, condition))
+    return publish(spark, {}, base=snap, rewritten={"subscribers": kept}).business("subscribers")
+
+
+def delete_subscribers_cascade(spark: SparkSession, root: str, condition: Column | None = None) -> DataFrame:
+    """Delete subscribers (by default subscriber 1) with every row that refers to them, in one snapshot.
+
+    Returns table_name, deleted_rows and kept_rows for each table that foreign keys lead to.
+    """
+    snap = open_snapshot(spark, root)
+    condition = F.col("id") == 1 if condition is None else condition
+    removed = changes.dependent_keys(snap.table, "subscribers", snap.table("subscribers").where(condition).select("id"))
+    rewritten = {"subscribers": rewrite_touched(snap, "subscribers", lambda rows: rows.where(condition),
+                                                lambda rows: changes.delete_where(rows, condition))}
+    for name, keys in removed.items():
+        rewritten[name] = rewrite_touched(snap, name, lambda rows, keys=keys: changes.matching(rows, keys),
+                                          lambda rows, keys=keys: changes.without_matching(rows, keys))
+    published = publish(spark, {}, base=snap, rewritten=rewritten)
+    report = None
+    for name in rewritten:
+        before, after = (s.table(name).agg(F.count(F.lit(1)).alias("n")) for s in (snap, published))
+        row = after.select(F.lit(name).alias("table_name"), (before.scalar() - F.col("n")).alias("deleted_rows"),
+                           F.col("n").alias("kept_rows"))
+        report = row if report is None else report.unionByName(row)
+    return report
 
 
 def conform_batch(spark: SparkSession, root: str) -> DataFrame:
@@ -203,10 +270,10 @@ def stamp_updated_payments(spark: SparkSession, root: str, subscriber_id: int =
                            at: dt.datetime | None = None) -> DataFrame:
     """A no-op update of one subscriber's ledger rows that still records the editor and time."""
     snap = open_snapshot(spark, root)
-    payments = snap.table("payments")
-    updated = stamp_updated(payments, F.col("subscriber_id") == F.lit(subscriber_id), "payments",
-                            actor or job_actor(spark), at or job_clock(), {"amount": F.col("amount")})
-    return publish(spark, {"payments": updated}, base=snap).table("payments").select(
+    condition = F.col("subscriber_id") == F.lit(subscriber_id)
+    updated = rewrite_touched(snap, "payments", lambda rows: rows.where(condition), lambda rows: stamp_updated(
+        rows, condition, "payments", actor or job_actor(spark), at or job_clock(), {"amount": F.col("amount")}))
+    return publish(spark, {}, base=snap, rewritten={"payments": updated}).table("payments").select(
         "id", "amount", "ucr", "dcr", "ulc", "dlc")
 
 

@@ -188,10 +188,42 @@ ORDER_BATCH = TableSpec(
     key=None,
 )
 
+PAYMENT_BATCH = TableSpec(
+    "payment_batch",
+    (("id", KEY), ("subscriber_id", KEY), ("amount", MONEY), ("payment_date", D), ("received_at", TS)),
+    required=("received_at",),
+    key=None,
+)
+
+# New services and packages; ``is_package`` says which, and the id in use is that of the same kind.
+OFFER_BATCH = TableSpec(
+    "offer_batch",
+    (("is_package", B), ("service_id", KEY), ("package_id", KEY), ("name", S), ("description", S),
+     ("monthly_price", MONEY), ("received_at", TS)),
+    required=("is_package", "received_at"),
+    key=None,
+)
+
+MOVIE_BATCH = TableSpec(
+    "movie_batch",
+    (("id", KEY), ("title", S), ("genre", S), ("release_date", D), ("price", MONEY), ("received_at", TS)),
+    required=("received_at",),
+    key=None,
+)
+
+# Each subscriber's balance at the end of an earlier day.
+BALANCE_SNAPSHOT = TableSpec(
+    "balance_snapshot",
+    (("subscriber_id", KEY), ("taken_on", D), ("balance", MONEY)),
+    required=("subscriber_id", "taken_on", "balance"),
+    key="subscriber_id",
+)
+
 SPECS: dict[str, TableSpec] = {
     spec.name: spec
     for spec in (SUBSCRIBERS, SERVICES, PACKAGES, MOVIES, SUBSCRIPTIONS, MOVIE_ORDERS, PAYMENTS, ACL_EVENTS,
-                 ROLE_MEMBERS, SUBSCRIBER_BATCH, SUBSCRIPTION_REQUESTS, ORDER_BATCH)
+                 ROLE_MEMBERS, SUBSCRIBER_BATCH, SUBSCRIPTION_REQUESTS, ORDER_BATCH, PAYMENT_BATCH, OFFER_BATCH, MOVIE_BATCH,
+                 BALANCE_SNAPSHOT)
 }
 
 # The seven operational tables, in declaration order.

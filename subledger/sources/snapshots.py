@@ -7,7 +7,8 @@ written last, and Spark's ``_SUCCESS`` marker on it is what makes the snapshot
 visible: a job that stops half-way leaves an unpublished folder that no reader
 opens, the snapshot being read is never touched, and a retry from the old
 snapshot is safe. Unchanged tables are not copied; the manifest keeps pointing
-at their existing files.
+at their existing files. A change to few rows of a large table rewrites only the
+files that hold them (``rewrite_touched``), and the manifest names the others.
 
 A plain folder holding ``<table>.parquet`` entries (no manifest) opens as a
 read-only base snapshot.
@@ -17,7 +18,10 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import re
+from collections.abc import Callable
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,6 +92,10 @@ class Snapshot:
         """The table without audit columns."""
         return self.table(name, SPECS[name].business_columns)
 
+    def files(self, name: str) -> set[str]:
+        """The single files of a table."""
+        return {_plain_path(f) for f in self.spark.read.schema(self.schema(name)).parquet(*self.path(name)).inputFiles()}
+
     def scan(self, name: str) -> DataFrame:
         """Strict read: fails when a file stores a declared column with another type."""
         return scan_table(self.spark, self.path(name), name, schema=self.schema(name))
@@ -96,14 +104,51 @@ class Snapshot:
         return [self.table(n) for n in names]
 
 
+@dataclass
+class TouchedFiles:
+    """A change to some files of a table: the paths that stay, and all rows of the others after the change."""
+
+    kept: list[str]
+    rows: DataFrame | None
+
+
+def _plain_path(url: str) -> str:
+    """A file's path as the readers take it; Spark reports file names as URLs, with or without an empty host."""
+    return re.sub(r"^([\w+.-]+):///", r"\1:/", unquote(url))
+
+
+def rewrite_touched(snapshot: Snapshot, name: str, touched: Callable[[DataFrame], DataFrame],
+                    change: Callable[[DataFrame], DataFrame]) -> TouchedFiles:
+    """Change few rows of a large table without rewriting the files that hold none of them.
+
+    ``touched`` picks the rows to change out of the table (a filter or a semi-join), which finds their files;
+    ``change`` gets all rows of these files and returns what they hold afterwards. Only the columns that ``touched``
+    needs are read from the whole table, and only names of files come to the driver.
+    """
+    file = F.col("_metadata.file_path")
+    # The file name is added first, as a join would hide it.
+    hits = touched(snapshot.table(name).withColumn("__file", file)).select("__file").distinct()
+    found = {_plain_path(r["__file"]) for r in hits.toLocalIterator()}
+    if not found:
+        return TouchedFiles(snapshot.path(name), None)
+    kept = []
+    for path in snapshot.path(name):
+        inside = {_plain_path(f) for f in snapshot.spark.read.schema(snapshot.schema(name)).parquet(path).inputFiles()}
+        kept += sorted(inside - found) if inside & found else [path]
+    rows = read_table(snapshot.spark, sorted(found), name, schema=snapshot.schema(name))
+    return TouchedFiles(kept, change(rows))
+
+
 def publish(spark: SparkSession, changed: dict[str, DataFrame], base: Snapshot | None = None,
             schemas: dict[str, T.StructType] | None = None, root: str | None = None,
-            appended: dict[str, DataFrame] | None = None) -> Snapshot:
+            appended: dict[str, DataFrame] | None = None,
+            rewritten: dict[str, TouchedFiles] | None = None) -> Snapshot:
     """Write ``changed`` tables under a new snapshot folder and publish it.
 
     Tables of ``base`` that are not changed are referenced, not copied.
     ``appended`` rows are written as one more folder of the table, so appending
-    to a large ledger costs only the new rows. ``schemas`` records a schema
+    to a large ledger costs only the new rows. ``rewritten`` tables keep the files
+    that no change touched. ``schemas`` records a schema
     change without rewriting data (a widened table whose old files read NULL
     for the new column).
     """
@@ -116,6 +161,11 @@ def publish(spark: SparkSession, changed: dict[str, DataFrame], base: Snapshot |
             entries[name] = (base.path(name), base.schema(name))
     for name, df in changed.items():
         entries[name] = ([write_table(_clustered(name, df), table_path(folder, name))], df.schema)
+    for name, change in (rewritten or {}).items():
+        struct, new = entries[name][1], []
+        if change.rows is not None:
+            new = [write_table(_clustered(name, change.rows.select(*struct.fieldNames())), f"{folder}/{name}.rewrite.parquet")]
+        entries[name] = (change.kept + new, struct)
     for name, df in (appended or {}).items():
         old_paths, struct = entries[name] if name in entries else ([], SPECS[name].struct())
         rows_df = df.select(*[df[f.name].cast(f.dataType) if f.name in df.columns else

@@ -11,7 +11,7 @@ import pytest
 
 from tests.oracle import assert_same
 
-MODULES = ["billing", "reports", "screening", "entitlements", "changes", "validation", "analytics", "streams"]
+MODULES = ["billing", "reports", "screening", "entitlements", "changes", "validation", "analytics", "streams", "ledger"]
 
 
 def _cases():
