@@ -9,10 +9,13 @@ come back to be joined to the batch.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subledger.schema import SPECS, TableSpec
+from subledger.session import cut_lineage
 
 
 def _spec(spec: TableSpec | str) -> TableSpec:
@@ -123,40 +126,48 @@ def reference_counts(children: dict[str, tuple[DataFrame, str]], keys: DataFrame
     return out
 
 
+def _keys(spec: TableSpec) -> list[tuple[str, str, str, str]]:
+    """(rule, column, domain, owner) of every value of a row that other values must differ from or must match.
+
+    Values share a domain when they are compared with each other: a unique column, and all columns that refer to it.
+    """
+    own = [("duplicate_key", spec.key, f"{spec.name}.{spec.key}", "own")]
+    own += [(f"duplicate_{c}", c, f"{spec.name}.{c}", "own") for c in spec.unique]
+    return own + [("orphan", fk.column, f"{fk.parent}.{fk.parent_column}", "reference") for fk in spec.foreign_keys]
+
+
 def snapshot_violations(tables: dict[str, DataFrame], specs: list[TableSpec] | None = None) -> DataFrame:
     """table_name, row_id, rule, column_name for every broken declared constraint.
 
     Rules: null_required (a required column, the key included, is NULL),
     duplicate_key, duplicate_phone (subscribers), orphan (a non-NULL foreign key
     without a parent).
+
+    Each table is read twice. The first pass counts the keys of all tables and the references to them in a single
+    grouping, which leaves the values that repeat or that nothing has; the second picks the rows with such values.
     """
     specs = specs or [SPECS[n] for n in tables]
-    parts = []
-    for spec in specs:
-        df = tables[spec.name]
-        key = F.col(spec.key)
-
-        def row(rule: str, column: Column) -> list[Column]:
-            return [F.lit(spec.name).alias("table_name"), key.alias("row_id"), F.lit(rule).alias("rule"),
-                    column.alias("column_name")]
-
-        parts.append(df.select(*row("null_required", F.explode(missing_required(list(spec.required))))))
-        dup_keys = repeated_values(df, spec.key)
-        parts.append(df.join(dup_keys, key == dup_keys["__v"], "left_semi").select(
-            *row("duplicate_key", F.lit(spec.key))))
-        for column in spec.unique:
-            dup = repeated_values(df, column)
-            parts.append(df.join(dup, F.col(column) == dup["__v"], "left_semi").select(
-                *row(f"duplicate_{column}", F.lit(column))))
-        for fk in spec.foreign_keys:
-            # Only the distinct key values of the child are shuffled against the parent; the
-            # (usually few) missing values then pick their rows out of the child in one pass.
-            parent = tables[fk.parent].select(F.col(fk.parent_column).alias("__v"))
-            used = df.where(F.col(fk.column).isNotNull()).select(F.col(fk.column).alias("__v")).distinct()
-            missing = used.join(parent, "__v", "left_anti")
-            orphans = df.join(missing, F.col(fk.column) == missing["__v"], "left_semi")
-            parts.append(orphans.select(*row("orphan", F.lit(fk.column))))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out.distinct()
+
+    def values(spec: TableSpec) -> Column:
+        entries = F.array(*[F.struct(F.lit(rule).alias("rule"), F.lit(column).alias("column_name"), F.lit(domain).alias("domain"),
+                                     F.col(column).cast("string").alias("value"), F.lit(owner == "own").alias("own"))
+                            for rule, column, domain, owner in _keys(spec)])
+        return F.filter(entries, lambda x: x["value"].isNotNull())
+
+    def every(select) -> DataFrame:
+        return reduce(DataFrame.unionByName, [select(spec, tables[spec.name]) for spec in specs])
+
+    counted = every(lambda spec, df: df.select(F.inline(values(spec)))).groupBy("domain", "value").agg(
+        F.count_if("own").alias("owners"), F.count_if(~F.col("own")).alias("references"))
+    broken = cut_lineage(counted.where("owners > 1 OR owners = 0 AND references > 0").select("domain", "value", "owners"))
+
+    def suspects(spec: TableSpec, df: DataFrame) -> DataFrame:
+        missing = F.transform(missing_required(list(spec.required)), lambda c: F.struct(
+            F.lit("null_required").alias("rule"), c.alias("column_name"), F.lit(None).cast("string").alias("domain"),
+            F.lit(None).cast("string").alias("value"), F.lit(False).alias("own")))
+        return df.select(F.lit(spec.name).alias("table_name"), F.col(spec.key).alias("row_id"), F.inline(F.concat(values(spec), missing)))
+
+    # Usually few values are broken, and Spark then sends them to the rows instead of shuffling all rows.
+    found = every(suspects).join(broken, ["domain", "value"], "left").where(
+        (F.col("rule") == "null_required") | F.when(F.col("own"), F.col("owners") > 1).otherwise(F.col("owners") == 0))
+    return found.select("table_name", "row_id", "rule", "column_name").distinct()

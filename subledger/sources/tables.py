@@ -9,11 +9,16 @@ fails instead of converting.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from subledger.schema import SPECS, TableSpec
 
+FOOTERS_AT_ONCE = 16
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -33,32 +38,37 @@ def read_table(spark: SparkSession, path: str | list[str], spec: TableSpec | str
     return df.select(*columns) if columns else df
 
 
+def _misfit(spec: TableSpec, declared: dict[str, T.DataType], stored: T.StructType) -> str | None:
+    """Why a file with the ``stored`` columns can't be part of the table, if it can't."""
+    absent = [c for c in spec.required if c not in stored.names]
+    if absent:
+        return f"has no column {', '.join(absent)}"
+    for field in stored.fields:
+        want = declared.get(field.name)
+        if want is not None and field.dataType != want:
+            return f"stores {field.name} as {field.dataType.simpleString()}, not {want.simpleString()}"
+    return None
+
+
 def verify_file_schema(spark: SparkSession, path: str | list[str], spec: TableSpec | str,
                        schema: T.StructType | None = None) -> None:
-    """Fail when any file under ``path`` stores a declared column with another type, or none has a required one.
+    """Fail when any file under ``path`` stores a declared column with another type or lacks a required one.
 
-    Footers of all files are merged (Spark reads them in parallel for large
-    folders), so a file written before a column was added is fine, while a file
-    whose column changed type fails the merge or the comparison.
+    Each file is judged by its own footer, since merging the footers would hide a narrower decimal, or a column that
+    only some files have. Executors read the footers, many at a time. Optional columns may be absent.
     """
     spec = SPECS[spec] if isinstance(spec, str) else spec
-    declared = {f.name: f.dataType for f in (schema or spec.struct()).fields}
-    files = spark.read.parquet(*_paths(path)).inputFiles()
-    # One file has one footer; several are merged by a parallel Spark job.
-    reader = spark.read if len(files) <= 1 else spark.read.option("mergeSchema", "true")
-    stored = reader.parquet(*_paths(path)).schema
-    absent = [c for c in spec.required if c not in stored.names]
-    if absent:
-        raise TypeError(f"{spec.name}: no file has the required columns {', '.join(absent)}")
-    for field in stored.fields:
-        want = declared.get(field.name)
-        if want is None:
-            continue
-        if isinstance(want, T.TimestampType) and isinstance(field.dataType, T.TimestampNTZType):
-            raise TypeError(f"{spec.name}.{field.name}: stored {field.dataType.simpleString()}, declared timestamp")
-        if field.dataType != want:
-            raise TypeError(
-                f"{spec.name}.{field.name}: stored {field.dataType.simpleString()}, declared {want.simpleString()}")
+    struct = schema or spec.struct()
+    declared = {f.name: f.dataType for f in struct.fields}
+    files = spark.read.schema(struct).parquet(*_paths(path)).inputFiles()
+
+    def check(file: str) -> str | None:
+        return _misfit(spec, declared, spark.read.parquet(unquote(file)).schema)
+
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+        for file, misfit in zip(files, pool.map(check, files)):
+            if misfit:
+                raise TypeError(f"{spec.name}: {file} {misfit}")
 
 
 def scan_table(spark: SparkSession, path: str | list[str], spec: TableSpec | str,
