@@ -164,7 +164,8 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
     if conversations is not None:
         everyone = everyone.union(conversations.where("conv_id IS NOT NULL").select(F.col("conv_id").cast("long")))
     everyone = cut_lineage(everyone.distinct())
-    height = 2 << int(digested.agg(F.max("depth") + 1).first()[0] or 0).bit_length() - 1 if not digested.isEmpty() else 2
+    longest = digested.agg(F.max("depth") + 1).first()[0] or 0
+    height = max(2, 1 << longest.bit_length())
     paths = name_prefixes(digested, everyone, height)
 
     nodes = paths.groupBy("name", "depth").agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_convs"))
