@@ -139,21 +139,25 @@ def resume_billing(subscribers: DataFrame, subscriptions: DataFrame, services: D
     return BillingRun(updated.drop("charge"), ledger, pending)
 
 
-def month_starts_in_force(subscriptions: DataFrame, year: int) -> DataFrame:
-    """One row per subscription and first-of-month day of ``year`` on which it is in force.
+def month_starts_between(subscriptions: DataFrame, first_month: dt.date, last_month: dt.date) -> DataFrame:
+    """One row per subscription and first-of-month day in the range on which it is in force.
 
-    Each subscription expands to at most twelve rows (the months its period
-    covers), so the work stays proportional to the table.
+    Each subscription expands to the months that its period covers, so the work
+    stays proportional to the table.
     """
-    jan, dec = dt.date(year, 1, 1), dt.date(year, 12, 1)
-    first = F.greatest(F.lit(jan), F.add_months(F.trunc(F.date_sub("start_date", 1), "month"), 1))
-    last = F.least(F.lit(dec), F.coalesce(F.trunc("end_date", "month"), F.lit(dec)))
+    first = F.greatest(F.lit(first_month), F.add_months(F.trunc(F.date_sub("start_date", 1), "month"), 1))
+    last = F.least(F.lit(last_month), F.coalesce(F.trunc("end_date", "month"), F.lit(last_month)))
     covering = subscriptions.where(
-        (F.col("start_date") <= F.lit(dec)) & (F.col("end_date").isNull() | (F.col("end_date") >= F.lit(jan))))
+        (F.col("start_date") <= F.lit(last_month)) & (F.col("end_date").isNull() | (F.col("end_date") >= F.lit(first_month))))
     return covering.where(first <= last).withColumn(
         "month", F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))))
 
 
+def month_starts_in_force(subscriptions: DataFrame, year: int) -> DataFrame:
+    """One row per subscription and first-of-month day of ``year`` on which it is in force."""
+    return month_starts_between(subscriptions, dt.date(year, 1, 1), dt.date(year, 12, 1))
+
+
 def charges_by_month(subscriptions: DataFrame, services: DataFrame, year: int) -> DataFrame:
     """subscriber_id, month (first day), amount for every month of ``year``; each must fit DECIMAL(10,2)."""
     months = month_starts_in_force(subscriptions.select("subscriber_id", "service_id", "start_date", "end_date"), year)

@@ -7,10 +7,13 @@ per day.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from subledger.functions.money import to_money
+from subledger.operators.billing import month_starts_between
 
 TOTAL = "decimal(20,2)"
 
@@ -38,6 +41,50 @@ def reconcile(subscribers: DataFrame, balances: DataFrame, payments: DataFrame)
         (F.col("drift") != 0).alias("drifted"))
 
 
+def account_history(subscribers: DataFrame, payments: DataFrame) -> DataFrame:
+    """Every ledger entry with its account's balance before and after it: id, subscriber_id, payment_date, amount,
+    balance_before, balance_after.
+
+    Entries follow each other by date, then id, and the last one leads to the stored balance. Running sums are taken
+    over days first and then within each day, so a very busy account is spread over its days.
+    """
+    days = payments.groupBy("subscriber_id", "payment_date").agg(F.sum("amount").alias("day_total"))
+    account, day = Window.partitionBy("subscriber_id"), Window.partitionBy("subscriber_id", "payment_date")
+    earlier = account.orderBy("payment_date").rowsBetween(Window.unboundedPreceding, -1)
+    none = F.lit(0).cast(TOTAL)
+    days = days.withColumns({"before": F.coalesce(F.sum("day_total").over(earlier), none), "all": F.sum("day_total").over(account)})
+    opening = days.join(subscribers.select(F.col("id").alias("subscriber_id"), "balance"), "subscriber_id", "left").select(
+        "subscriber_id", "payment_date", (F.col("balance") - F.col("all") + F.col("before")).alias("opening"))
+    within = F.sum("amount").over(day.orderBy("id").rowsBetween(Window.unboundedPreceding, 0))
+    after = (F.col("opening") + F.col("within")).cast(TOTAL)
+    return payments.select("id", "subscriber_id", "payment_date", "amount").withColumn("within", within).join(
+        opening, ["subscriber_id", "payment_date"]).select(
+        "id", "subscriber_id", "payment_date", "amount", (after - F.col("amount")).cast(TOTAL).alias("balance_before"),
+        after.alias("balance_after"))
+
+
+def audit_billing(subscribers: DataFrame, subscriptions: DataFrame, services: DataFrame, payments: DataFrame,
+                  first: dt.date, last: dt.date, actor: str) -> DataFrame:
+    """Subscribers and months whose charges differ from the billing rule: subscriber_id, month, due, billed, entries, difference.
+
+    Checks every first of a month from ``first`` to ``last``. ``due`` sums the present prices of the subscriptions in
+    force, ``billed`` the ledger entries that ``actor`` wrote for the day; NULL means that there are none, which
+    differs from 0.00. A charge written in several entries is right if their sum is.
+    """
+    months = month_starts_between(subscriptions.select("subscriber_id", "service_id", "start_date", "end_date"), first, last)
+    prices = services.select(F.col("id").alias("service_id"), "monthly_price")
+    due = months.join(prices, "service_id").groupBy("subscriber_id", "month").agg(F.sum("monthly_price").cast(TOTAL).alias("due"))
+    written = payments.where((F.col("ucr") == F.lit(actor)) & F.col("payment_date").between(first, last) & (F.day("payment_date") == 1))
+    billed = written.groupBy("subscriber_id", F.col("payment_date").alias("month")).agg(
+        F.sum("amount").cast(TOTAL).alias("billed"), F.count(F.lit(1)).alias("entries"))
+    known = subscribers.select(F.col("id").alias("subscriber_id"))
+    none = F.lit(0).cast(TOTAL)
+    return due.join(billed, ["subscriber_id", "month"], "full_outer").where(~F.col("due").eqNullSafe(F.col("billed"))).join(
+        known, "subscriber_id", "left_semi").select(
+        "subscriber_id", "month", "due", "billed", F.coalesce("entries", F.lit(0)).cast("long").alias("entries"),
+        (F.coalesce("billed", none) - F.coalesce("due", none)).cast(TOTAL).alias("difference"))
+
+
 def repeated_charges(payments: DataFrame, actor: str) -> DataFrame:
     """Ledger rows that ``actor`` wrote more than once for a subscriber, date and amount, except the first of each.
 

@@ -12,7 +12,7 @@ from subledger.operators import ingest, screening
 from subledger.operators.changes import ConstraintViolation
 from subledger.operators.audit import job_clock
 from subledger.plans.common import AS_OF, job_actor, open_snapshot
-from subledger.sources.snapshots import publish
+from subledger.sources.snapshots import Snapshot, publish
 
 
 def _publish(spark, snap, accepted: dict[str, DataFrame], quarantine: dict[str, DataFrame], verdicts: DataFrame,
@@ -30,11 +30,17 @@ def _publish(spark, snap, accepted: dict[str, DataFrame], quarantine: dict[str,
                 f"{r['reject_reason']}={r['count']}" for r in rejected))
     elif on_error != "quarantine":
         raise ValueError(f"on_error must be 'raise' or 'quarantine', got {on_error!r}")
-    known = {n: rows for n, rows in quarantine.items() if snap.published and n in snap.paths}  # rows of earlier batches stay
-    publish(spark, {n: rows for n, rows in quarantine.items() if n not in known}, base=snap, appended=accepted | known)
+    new, known = split_quarantine(snap, quarantine)
+    publish(spark, new, base=snap, appended=accepted | known)
     return verdicts
 
 
+def split_quarantine(snap: Snapshot, quarantine: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+    """Quarantine tables to create and those to append to, so that rows of earlier batches stay."""
+    known = {n for n in quarantine if snap.published and n in snap.paths}
+    return ({n: rows for n, rows in quarantine.items() if n not in known}, {n: quarantine[n] for n in known})
+
+
 def subscriber_ingest(spark: SparkSession, root: str, as_of: dt.date = AS_OF,
                       on_error: str = "quarantine") -> DataFrame:
     """Validate new subscribers; append the accepted ones and quarantine the rest with a reason."""
@@ -68,14 +74,18 @@ def movie_order_ingest(spark: SparkSession, root: str, as_of: dt.date = AS_OF, a
     return _publish(spark, snap, {"movie_orders": result.accepted}, {"order_quarantine": result.rejected}, result.verdicts, on_error)
 
 
+def checked_payments(snap: Snapshot, actor: str, at: dt.datetime) -> ingest.IngestResult:
+    """The waiting ledger entries, validated."""
+    return ingest.ingest_entries(
+        snap.table("payment_batch").dropDuplicates(), snap.table("payments"), "payments",
+        {"subscriber_id": snap.table("subscribers")}, ["received_at", "subscriber_id", "payment_date", "amount"], actor, at)
+
+
 def payment_ingest(spark: SparkSession, root: str, actor: str | None = None, at: dt.datetime | None = None,
                    on_error: str = "quarantine") -> DataFrame:
     """Validate incoming ledger entries; append the accepted ones and quarantine the rest with a reason."""
     snap = open_snapshot(spark, root)
-    result = ingest.ingest_entries(
-        snap.table("payment_batch").dropDuplicates(), snap.table("payments"), "payments",
-        {"subscriber_id": snap.table("subscribers")}, ["received_at", "subscriber_id", "payment_date", "amount"],
-        actor or job_actor(spark), at or job_clock())
+    result = checked_payments(snap, actor or job_actor(spark), at or job_clock())
     return _publish(spark, snap, {"payments": result.accepted}, {"payment_quarantine": result.rejected}, result.verdicts, on_error)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,29 @@ SELECT s.id, t.taken_on, t.snapshot_balance, t.ledger_total, t.snapshot_balance
        s.balance <> t.snapshot_balance + t.ledger_total AS drifted
 FROM subscribers s LEFT JOIN t ON t.subscriber_id = s.id
 """
+# Every ledger entry with the balance before and after it.
+ACCOUNT_HISTORY_SQL = """
+WITH r AS (
+  SELECT p.id, p.subscriber_id, p.payment_date, p.amount,
+         CAST(s.balance - sum(p.amount) OVER (PARTITION BY p.subscriber_id) + sum(p.amount) OVER (
+           PARTITION BY p.subscriber_id ORDER BY p.payment_date, p.id ROWS UNBOUNDED PRECEDING) AS DECIMAL(20,2)) AS b
+  FROM payments p LEFT JOIN subscribers s ON s.id = p.subscriber_id)
+SELECT id, subscriber_id, payment_date, amount, b - amount AS balance_before, b AS balance_after FROM r
+"""
+# Months whose charges differ from the billing rule, from 2018 to August 2023.
+BILLING_AUDIT_SQL = """
+WITH m AS (SELECT CAST(unnest(range(DATE '2018-01-01', DATE '2023-08-02', INTERVAL 1 MONTH)) AS DATE) AS d),
+due AS (
+  SELECT s.subscriber_id, m.d, sum(v.monthly_price) AS due FROM subscriptions s
+  JOIN services v ON v.id = s.service_id JOIN m ON s.start_date <= m.d AND s.end_date >= m.d GROUP BY ALL),
+billed AS (
+  SELECT subscriber_id, payment_date AS d, sum(amount) AS billed, count(*) AS entries FROM payments
+  WHERE ucr = 'billing_job' AND payment_date IN (SELECT d FROM m) GROUP BY ALL)
+SELECT subscriber_id, d AS month, CAST(due AS DECIMAL(20,2)) AS due, CAST(billed AS DECIMAL(20,2)) AS billed,
+       coalesce(entries, 0) AS entries, CAST(coalesce(billed, 0) - coalesce(due, 0) AS DECIMAL(20,2)) AS difference
+FROM due FULL JOIN billed USING (subscriber_id, d)
+WHERE due IS DISTINCT FROM billed AND subscriber_id IN (SELECT id FROM subscribers)
+"""
 # What repeated billing runs charged too much, and the balances without it.
 REVERSE_REPEATED_CHARGES_SQL = """
 WITH g AS (
@@ -64,6 +88,19 @@ def ledger_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return ledger.reconcile(*snap.tables("subscribers", "balance_snapshot", "payments"))
 
 
+def account_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every ledger entry with its account's balance before and after it."""
+    snap = open_snapshot(spark, root)
+    return ledger.account_history(*snap.tables("subscribers", "payments"))
+
+
+def billing_audit(spark: SparkSession, root: str, first: dt.date = dt.date(2018, 1, 1),
+                  last: dt.date = dt.date(2023, 8, 1), actor: str = BILLING_ACTOR) -> DataFrame:
+    """Missing, wrong and unfounded charges of every past month."""
+    snap = open_snapshot(spark, root)
+    return ledger.audit_billing(*snap.tables("subscribers", "subscriptions", "services", "payments"), first, last, actor)
+
+
 def reverse_repeated_charges(spark: SparkSession, root: str, actor: str = BILLING_ACTOR) -> DataFrame:
     """Remove charges that a repeated billing run wrote again, and lower the balances by them, in one snapshot.
 

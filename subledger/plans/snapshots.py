@@ -1,14 +1,18 @@
-"""Comparing published snapshots."""
+"""Comparing snapshots, and copying them for others to use."""
 
 from __future__ import annotations
 
+import secrets
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subledger.operators.diff import row_changes
+from subledger.operators.pseudonyms import pseudonymise
+from subledger.plans.common import open_snapshot
 from subledger.schema import OPERATIONAL_TABLES
+from subledger.session import snapshot_root
 from subledger.sources.snapshots import Snapshot, publish
 from subledger.sources.tables import read_table
 
@@ -45,3 +49,15 @@ def _rows_of(snapshot: Snapshot, name: str, files: set[str]) -> DataFrame:
     if not files:
         return snapshot.spark.createDataFrame([], snapshot.schema(name))
     return read_table(snapshot.spark, sorted(files), name, schema=snapshot.schema(name))
+
+
+def pseudonymised_copy(spark: SparkSession, root: str, secret: bytes | None = None) -> DataFrame:
+    """Copy the seven tables to a place of their own, without names, addresses, phone numbers and birthdays.
+
+    The same ``secret`` gives the same stand-ins in every run; without one, a new secret is made and forgotten.
+    Tables other than these seven are left out, as they may hold personal data. Returns the copied subscribers.
+    """
+    snap = open_snapshot(spark, root)
+    copy = {name: snap.table(name) for name in OPERATIONAL_TABLES}
+    copy["subscribers"] = pseudonymise(copy["subscribers"], secret or secrets.token_bytes(32))
+    return publish(spark, copy, root=f"{snapshot_root(spark)}/pseudonymised").business("subscribers")

@@ -21,15 +21,18 @@ FROM (SELECT DISTINCT ON (id) * FROM movie_orders) GROUP BY order_date
 """
 
 
-def payment_ledger_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Latest payment date, total and entries per subscriber, maintained from the ledger as a stream."""
+def payment_ledger_stream(spark: SparkSession, root: str, stream: str | None = None) -> DataFrame:
+    """Latest payment date, total and entries per subscriber, maintained from the ledger as a stream.
+
+    Give ``stream`` a name to keep following a ledger that grows from snapshot to snapshot.
+    """
     snap = open_snapshot(spark, root)
-    sink, checkpoint = ledger.stream_folders(spark, "payment_ledger")
+    sink, checkpoint = ledger.stream_folders(spark, "payment_ledger", snap.path("payments"), stream)
     return ledger.payment_ledger_stream(spark, snap.path("payments"), sink, checkpoint)
 
 
-def order_revenue_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Daily movie revenue maintained from movie orders as a stream."""
+def order_revenue_stream(spark: SparkSession, root: str, stream: str | None = None) -> DataFrame:
+    """Daily movie revenue maintained from movie orders as a stream; ``stream`` as for the ledger."""
     snap = open_snapshot(spark, root)
-    sink, checkpoint = ledger.stream_folders(spark, "order_revenue")
+    sink, checkpoint = ledger.stream_folders(spark, "order_revenue", snap.path("movie_orders"), stream)
     return ledger.order_revenue_stream(spark, snap.path("movie_orders"), sink, checkpoint)

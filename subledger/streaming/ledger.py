@@ -13,13 +13,16 @@ counting anything twice.
 
 from __future__ import annotations
 
+import hashlib
+import json
+import re
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from subledger.schema import SPECS
-from subledger.session import new_run_id, shared_dir
+from subledger.session import shared_dir
 
 BATCH = "__batch_id"
 
@@ -61,33 +64,28 @@ def latest_rows(spark: SparkSession, sink: str, key: list[str]) -> DataFrame:
     return ranked.where(F.col("__rank") == 1).drop("__rank", BATCH)
 
 
-def _is_file(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+def _stored(spark: SparkSession, path: str) -> tuple[str, int]:
+    """A path with the name of its file system, and the length of a single file."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isFile())
+    status = fs.getFileStatus(hadoop_path)
+    return fs.makeQualified(hadoop_path).toString(), status.getLen() if status.isFile() else 0
 
 
 def read_stream(spark: SparkSession, paths: list[str], table: str, max_files: int | None = None) -> DataFrame:
-    """Stream the files of a table stored as one or more folders (or a single file).
+    """Stream the files of a table stored at one or more paths of a file system.
 
-    Each stored folder is its own file source, and the sources are unioned;
-    every source records its own progress in the query's checkpoint.
+    All paths belong to a single file source. It remembers single files, so a restarted query may be given more
+    paths than before, such as those of rows appended since, and reads only files that it hasn't seen.
     """
-    streams = []
-    for path in paths:
-        reader = spark.readStream.schema(SPECS[table].struct())
-        if max_files:
-            reader = reader.option("maxFilesPerTrigger", max_files)
-        if _is_file(spark, path):
-            folder, name = path.rstrip("/").rsplit("/", 1)
-            streams.append(reader.option("pathGlobFilter", name).parquet(folder))
-        else:
-            streams.append(reader.parquet(path))
-    out = streams[0]
-    for other in streams[1:]:
-        out = out.unionByName(other)
-    return out
+    roots, inside = zip(*[re.fullmatch(r"([\w+.-]+:(?://[^/]*)?/)(.*)", _stored(spark, p)[0]).groups() for p in paths])
+    if len(set(roots)) > 1:
+        raise ValueError(f"{table} is spread over several file systems: {', '.join(sorted(set(roots)))}")
+    # Names of subfolders are not columns.
+    reader = spark.readStream.schema(SPECS[table].struct()).option("recursiveFileLookup", True)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(f"{roots[0]}{{{','.join(inside)}}}")
 
 
 def ledger_totals(payments: DataFrame) -> DataFrame:
@@ -110,9 +108,15 @@ def hot_share(daily: DataFrame) -> Column:
     return (F.col("hot_orders") / F.col("orders")).cast("double")
 
 
-def stream_folders(spark: SparkSession, name: str) -> tuple[str, str]:
-    """A fresh (sink, checkpoint) pair for one run of a named stream in the shared folder."""
-    base = f"{shared_dir(spark)}/streams/{name}-{new_run_id()}"
+def stream_folders(spark: SparkSession, table: str, paths: list[str], name: str | None = None) -> tuple[str, str]:
+    """The sink and checkpoint of a stream over a table, in the shared folder.
+
+    By default a stream belongs to exactly these ``paths``: running it again after a stop resumes it, and its result
+    is always that of these rows. A stream with a ``name`` follows a growing table: give the same name for each of
+    its snapshots, and only rows appended since the last run are read.
+    """
+    key = name or hashlib.sha256(json.dumps(sorted(_stored(spark, p) for p in paths)).encode()).hexdigest()[:16]
+    base = f"{shared_dir(spark)}/streams/{table}-{key}"
     return f"{base}/sink", f"{base}/checkpoint"
 
 

@@ -4,6 +4,8 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from subledger.session import SNAPSHOT_DIR_CONF
+from tests.fixtures import tables
 
 # Spark's Python workers import the library too.
 ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
@@ -38,3 +40,13 @@ def spark():
 @pytest.fixture(scope="session")
 def sf001() -> str:
     return data_dir("sf0.01")
+
+
+@pytest.fixture
+def root(spark, tmp_path) -> str:
+    """The hand-made tables, each stored in several files; new snapshots go to a folder of their own."""
+    for name, rows in tables(spark).items():
+        rows.repartitionByRange(3, "id").write.parquet(f"{tmp_path}/{name}.parquet")
+    spark.conf.set(SNAPSHOT_DIR_CONF, f"{tmp_path}/snapshots")
+    yield str(tmp_path)
+    spark.conf.unset(SNAPSHOT_DIR_CONF)

@@ -95,5 +95,10 @@ def tables(spark: SparkSession) -> dict[str, DataFrame]:
     return {name: frame(spark, name) for name in ROWS}
 
 
+def store(spark: SparkSession, root: str, name: str, rows: DataFrame) -> None:
+    """Replace the stored table ``name`` of a test's own folder."""
+    rows.write.mode("overwrite").parquet(f"{root}/{name}.parquet")
+
+
 def ids(df: DataFrame, column: str = "id") -> list:
     return sorted(r[column] for r in df.select(column).collect())

@@ -15,23 +15,8 @@ from subledger.plans import ingest as ingest_jobs
 from subledger.plans import ledger as ledger_jobs
 from subledger.plans.snapshots import compare_snapshots
 from subledger.schema import OPERATIONAL_TABLES, SPECS
-from subledger.session import SNAPSHOT_DIR_CONF
 from subledger.sources.snapshots import Snapshot, add_column, latest_snapshot, publish, rewrite_touched
-from tests.fixtures import D, M, frame, ids, tables
-
-
-@pytest.fixture
-def root(spark, tmp_path):
-    """The hand-made tables, each stored in several files; new snapshots go to a folder of their own."""
-    for name, rows in tables(spark).items():
-        rows.repartitionByRange(3, "id").write.parquet(f"{tmp_path}/{name}.parquet")
-    spark.conf.set(SNAPSHOT_DIR_CONF, f"{tmp_path}/snapshots")
-    yield str(tmp_path)
-    spark.conf.unset(SNAPSHOT_DIR_CONF)
-
-
-def store(spark, root, name, rows):
-    rows.write.mode("overwrite").parquet(f"{root}/{name}.parquet")
+from tests.fixtures import D, M, frame, ids, store
 
 
 def test_small_changes_leave_other_files_in_place(spark, root):
