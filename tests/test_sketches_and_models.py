@@ -94,3 +94,23 @@ def test_recommendations_fill_k_for_heavy_buyers(snap):
     got = {r["subscriber_id"]: r["count"] for r in recs.groupBy("subscriber_id").count().collect()}
     for r in seen.collect():
         assert got.get(r["subscriber_id"], 0) == min(k, movies - r["n"])
+
+
+def test_every_subscriber_gets_new_movies_whatever_its_id(spark, root):
+    from subledger.plans.learning import movie_recommendations
+    from tests.fixtures import D, M, MOVIE_ORDERS, SUBSCRIBERS, frame, store
+
+    far = 5_000_000_000
+    store(spark, root, "subscribers", frame(spark, "subscribers", SUBSCRIBERS + [
+        (far, "Flo", "Kyiv 6", "+380558", M("0.00"), None, False, None)]))
+    orders = MOVIE_ORDERS + [(6, far, 1, D("2023-01-06"), M("5.00")), (7, far, 2, D("2023-01-06"), M("5.00"))]
+    store(spark, root, "movie_orders", frame(spark, "movie_orders", orders))
+    got = {}
+    for r in sorted(movie_recommendations(spark, root, k=2).collect(), key=lambda r: (r["subscriber_id"], r["rank"])):
+        got.setdefault(r["subscriber_id"], []).append((r["rank"], r["movie_id"]))
+    # Nobody ordered movie 4, so it comes last; subscriber 5 has no orders and gets the most popular movies.
+    assert got[5] == [(1, 3), (2, 1)]
+    assert got[far] == [(1, 3), (2, 4)]
+    assert got[3] == [(1, 1), (2, 4)]
+    assert {r for r in got} == {1, 2, 3, 4, 5, far}
+    assert all([rank for rank, _ in rows] == [1, 2] for rows in got.values())
