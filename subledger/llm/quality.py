@@ -13,9 +13,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from subledger.llm.hashing import PrefixHash, chunks, words
-from subledger.llm.texts import texts
+from subledger.llm.texts import cut_lineage, texts
 
 PASSAGE_BYTES = 1024
 PAIRS = 512
@@ -124,18 +125,29 @@ def fit(bags: list[np.ndarray], labels: np.ndarray, width: int = 24, epochs: int
     return AttentionModel(mean.astype(np.float32), scale.astype(np.float32), p)
 
 
+def undecided() -> AttentionModel:
+    """A model that scores every text one half."""
+    none = np.zeros((1, FEATURES), np.float32)
+    model = fit([none], np.zeros(1, np.float32), epochs=0)
+    model.weights["c"][:] = 0
+    return model
+
+
 def train(
     docs: DataFrame, labels: DataFrame, label_col: str = "quality", id_col: str = "doc_id", text_col: str = "text",
-    max_documents: int = 6000,
+    max_documents: int = 6000, max_passages: int = 200_000,
 ) -> AttentionModel:
     """Learn ``label_col`` (1 or 0) from the labelled documents.
 
-    At most ``max_documents`` of them are used, chosen by a hash of their id, each with all its passages. Null
+    At most ``max_documents`` of them are used, chosen by a hash of their id, each with all its passages. They end
+    where they would exceed ``max_passages`` together (some 2 KB each), which bounds the driver's memory however
+    long texts are; one that has over a hundredth of these itself isn't learnt from. Null
     labels don't count, and of repeated ones the largest does. Without any label every text scores one half.
     """
     given = labels.where(F.col(label_col).isin(0, 1)).groupBy(F.col(id_col).cast("long").alias("labelled"))
     chosen = given.agg(F.max(label_col).cast("int").alias("label")).orderBy(F.xxhash64("labelled"), "labelled").limit(max_documents)
-    rows = texts(docs, id_col, text_col).join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled"))
+    rows = texts(docs, id_col, text_col).where(F.octet_length("text") <= max_passages // 100 * PASSAGE_BYTES)
+    rows = rows.join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -148,11 +160,13 @@ def train(
                                                  ["doc_id", "label", "bag"])
                 at += len(ids)
 
-    found = rows.select("doc_id", "text", "label").mapInArrow(encode, "doc_id long, label int, bag binary").toArrow()
+    encoded = cut_lineage(rows.select("doc_id", "text", "label").mapInArrow(encode, "doc_id long, label int, bag binary"))
+    # One row for each chosen document, so a single window is enough.
+    so_far = F.sum(F.octet_length("bag")).over(Window.orderBy(F.xxhash64("doc_id"), "doc_id"))
+    sizes = encoded.select("doc_id", "label", "bag", so_far.alias("so_far"))
+    found = sizes.where(F.col("so_far") <= max_passages * FEATURES * 4).drop("so_far").toArrow().sort_by("doc_id")
     if not len(found):
-        none = np.zeros((1, FEATURES), np.float32)
-        return fit([none, none], np.array([0.0, 1.0], np.float32), epochs=0)
-    found = found.sort_by("doc_id")
+        return undecided()
     bags = [np.frombuffer(b, np.float32).reshape(-1, FEATURES) for b in found["bag"].to_pylist()]
     return fit(bags, found["label"].to_numpy().astype(np.float32))
 
