@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from subledger.operators import analytics, sketches
+from subledger.operators import affinity, analytics, sketches
 from subledger.plans.common import AS_OF, open_snapshot
 
 # One statement line per subscriber at 2023-09-01.
@@ -36,6 +36,17 @@ WITH c AS (SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, movie_
 r AS (SELECT *, row_number() OVER (PARTITION BY month ORDER BY orders DESC, movie_id) AS rank FROM c)
 SELECT month, CAST(rank AS INTEGER) AS rank, movie_id, orders, revenue FROM r WHERE rank <= 10
 """
+# The ten movies with the most similar buyers, for each movie.
+MOVIES_BOUGHT_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT subscriber_id, movie_id FROM movie_orders WHERE subscriber_id IS NOT NULL AND movie_id IS NOT NULL),
+n AS (SELECT movie_id, count(*) AS buyers FROM b GROUP BY movie_id),
+c AS (SELECT x.movie_id, y.movie_id AS other_movie_id, count(*) AS common_buyers
+      FROM b x JOIN b y ON y.subscriber_id = x.subscriber_id AND y.movie_id <> x.movie_id GROUP BY 1, 2 HAVING count(*) > 1),
+s AS (SELECT c.*, common_buyers / (n.buyers + o.buyers - common_buyers) AS similarity
+      FROM c JOIN n ON n.movie_id = c.movie_id JOIN n o ON o.movie_id = c.other_movie_id),
+r AS (SELECT *, row_number() OVER (PARTITION BY movie_id ORDER BY similarity DESC, other_movie_id) AS rank FROM s)
+SELECT movie_id, CAST(rank AS INTEGER) AS rank, other_movie_id, common_buyers, similarity FROM r WHERE rank <= 10
+"""
 # Billing charges written more than once.
 DUPLICATE_BILLING_CHARGES_SQL = """
 SELECT subscriber_id, payment_date, amount, count(*) AS entries, min(id) AS kept_id,
@@ -171,6 +182,11 @@ def overlapping_subscriptions(spark: SparkSession, root: str) -> DataFrame:
     return analytics.overlapping_subscriptions(open_snapshot(spark, root).table("subscriptions"))
 
 
+def movies_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """For each movie, the ten others that share most of its buyers, to offer on its page in the shop."""
+    return affinity.bought_together(open_snapshot(spark, root).table("movie_orders"))
+
+
 def approx_distinct_buyers_per_movie(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct buyers per movie."""
     return sketches.distinct_buyers_per_movie(open_snapshot(spark, root).table("movie_orders"))
