@@ -14,19 +14,18 @@ from pyspark.sql import functions as F
 QUANTILE_PROBABILITIES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 
 
-def distinct_buyers_per_movie(movie_orders: DataFrame, method: str = "exact", relative_sd: float = 0.01) -> DataFrame:
+def distinct_buyers_per_movie(movie_orders: DataFrame, method: str = "hll", log_buckets: int = 14) -> DataFrame:
     """movie_id, buyers: distinct subscribers per movie, as a double.
 
-    ``exact`` (the default) deduplicates (movie, subscriber) pairs map-side and
-    shuffles only those pairs, then counts per movie. ``hll`` uses
-    HyperLogLog++; meeting a 5% bound needs ``relative_sd`` near 0.01, i.e. a
-    dense buffer of about 13 KB per movie and task, which outweighs the pairs
-    when the catalogue is large and most movies have modest audiences.
+    ``hll`` (the default) shuffles one sketch per movie and task. Small audiences are kept as short lists and counted nearly
+    exactly; a sketch never exceeds about ``2 ** log_buckets`` bytes. With 14, estimates are off by 0.8% on average, so 5% is
+    six times that. A movie whose orders name no subscriber has 0 buyers. ``exact`` shuffles every different pair of
+    movie and subscriber.
     """
     if method == "exact":
         buyers = F.countDistinct("subscriber_id")
     elif method == "hll":
-        buyers = F.approx_count_distinct("subscriber_id", rsd=relative_sd)
+        buyers = F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("subscriber_id", log_buckets)), F.lit(0))
     else:
         raise ValueError(f"method must be 'exact' or 'hll', got {method!r}")
     return movie_orders.groupBy("movie_id").agg(buyers.cast("double").alias("buyers"))

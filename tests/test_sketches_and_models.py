@@ -96,6 +96,22 @@ def test_recommendations_fill_k_for_heavy_buyers(snap):
         assert got.get(r["subscriber_id"], 0) == min(k, movies - r["n"])
 
 
+def test_movies_bought_together_are_recommended_first(spark):
+    # Movies 7 and 8 sell together; movie 1 sells best, but to others.
+    orders = [(s, m) for s in range(10) for m in (7, 8)] + [(s, 1) for s in range(20, 60)] + [(99, 7)]
+    made = spark.createDataFrame(orders, "subscriber_id long, movie_id long")
+    got = {(r["subscriber_id"], r["rank"]): (r["movie_id"], r["score"]) for r in learning.movie_recommendations(made, k=2).collect()}
+    assert got[99, 1] == (8, 10.0)
+    assert got[99, 2] == (1, None)
+    assert got[20, 1] == (7, None)
+
+
+def test_small_and_missing_audiences(spark):
+    made = spark.createDataFrame([(1, 5), (1, 6), (1, 5), (2, None)], "movie_id long, subscriber_id long")
+    got = {r["movie_id"]: r["buyers"] for r in sketches.distinct_buyers_per_movie(made).collect()}
+    assert got == {1: 2.0, 2: 0.0}
+
+
 def test_every_subscriber_gets_new_movies_whatever_its_id(spark, root):
     from subledger.plans.learning import movie_recommendations
     from tests.fixtures import D, M, MOVIE_ORDERS, SUBSCRIBERS, frame, store
