@@ -34,13 +34,18 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+#: What each byte counts in a second hash: strings that meet in the first one by chance don't meet in this one too.
+SECOND = mix(np.arange(1, 257, dtype=np.uint64))
+
+
 class PrefixHash:
     """Hashes of any substrings of ``data`` (bytes as an array) from one pass over it."""
 
-    def __init__(self, data: np.ndarray):
+    def __init__(self, data: np.ndarray, second: bool = False):
         up, self.down = powers(len(data) + 1)
         self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[: len(data)], out=self.sums[1:])
+        values = SECOND[data] if second else data.astype(np.uint64) + np.uint64(1)
+        np.cumsum(values * up[: len(data)], out=self.sums[1:])
 
     def between(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """Hashes of the substrings from ``start`` up to ``end``; equal strings have equal hashes."""

@@ -4,6 +4,8 @@ Every string of ``length`` bytes has an anchor: of the shorter strings inside it
 hash. Equal strings have equal anchors, so only strings whose anchor occurs in several documents have to be
 sorted, and they meet in the part that their anchor belongs to. Neighbouring strings with the same anchor
 travel together, as one *run*. Whole copies of an earlier text are known beforehand and take no part.
+Runs with equal hashes are compared byte by byte before they count as equal, and a text finds what was said of
+its runs by two independent hashes.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 from subledger.llm.exact_dedup import exact_duplicates
 from subledger.llm.hashing import PrefixHash, chunks, mix
 from subledger.llm.packed import INTS, LONGS, flat, part_of, rows, signed, spark_schema
-from subledger.llm.suffix_sort import equal_to_previous, sort_suffixes
+from subledger.llm.suffix_sort import equal_strings, equal_to_previous, sort_suffixes
 from subledger.llm.texts import cut_lineage, text_blocks, texts
 
 ANCHOR_BYTES = 24
@@ -103,7 +105,7 @@ ANCHORS = pa.schema([("part", pa.int32()), ("block", pa.int32()), ("anchor", LON
 SHARED = pa.schema([("to", pa.int32()), ("anchor", LONGS), ("common", INTS)])
 RUNS = pa.schema([("part", pa.int32()), ("block", pa.int32()), ("common", INTS), ("n", INTS),
                   ("to_anchor", INTS), ("least", LONGS), ("most", LONGS), ("bytes", pa.binary())])
-EARLIER = pa.schema([("to", pa.int32()), ("key", LONGS), ("first", INTS), ("n", INTS), ("doc", LONGS), ("common", LONGS)])
+EARLIER = pa.schema([("to", pa.int32()), ("key", LONGS), ("check", LONGS), ("first", INTS), ("n", INTS), ("doc", LONGS), ("common", LONGS)])
 
 KEPT = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("starts", LONGS), ("ends", LONGS), ("kept", pa.binary())])
 
@@ -154,12 +156,12 @@ def runs_of_block(block: pa.Table, shared: pa.Table, length: int, parts: int) ->
         runs = runs.take(_among(runs.anchor, anchor))
         runs = one_by_one(runs, hashes, _among(runs.anchor, common), length)
         doc = ids[runs.row]
-        order = np.lexsort((doc, runs.key))
-        runs, doc = runs.take(order), doc[order]
-        _, first = np.unique(runs.key, return_index=True)
-        if not len(first):
+        if not len(doc):
             continue
-        least, most = doc[first], doc[np.r_[first[1:], len(doc)] - 1]
+        first, which = equal_strings(data, runs.start, runs.n + length - 1, runs.key)
+        least, most = doc[first], doc[first]
+        np.minimum.at(least, which, doc)
+        np.maximum.at(most, which, doc)
         runs = runs.take(first)
         part = part_of(np.where(runs.common, runs.key, runs.anchor), parts)
         order = np.argsort(part, kind="stable")
@@ -184,7 +186,8 @@ def earlier_documents(part: pa.Table, length: int) -> pa.Table:
     start, hashes = np.cumsum(n + length - 1) - (n + length - 1), PrefixHash(data)
     anchor = signed(mix(hashes.between(start + to_anchor, start + to_anchor + ANCHOR_BYTES)))
     key = _keys(hashes, start, n, to_anchor, length)
-    _, one, which = np.unique(key, return_index=True, return_inverse=True)
+    check = PrefixHash(data, second=True).between(start, start + n + length - 1)
+    one, which = equal_strings(data, start, n + length - 1, key)
     smallest = np.full(len(one), np.iinfo(np.int64).max)
     np.minimum.at(smallest, which, least)
 
@@ -214,16 +217,17 @@ def earlier_documents(part: pa.Table, length: int) -> pa.Table:
     span = (np.cumsum(spans) - spans)[which][run] + nth
     useful = doc[at][span] < most[run]
     run, span = run[useful], span[useful]
-    return rows({"key": signed(key[run]), "first": k[at][span], "n": length_of[span], "doc": doc[at][span],
+    return rows({"key": signed(key[run]), "check": signed(check[run]), "first": k[at][span], "n": length_of[span], "doc": doc[at][span],
                   "common": np.where(common[run], anchor[run], 0)}, block[run], {}, "to", EARLIER)
 
 
 def covered_spans(block: pa.Table, earlier: pa.Table, length: int) -> Iterator[tuple[int, bytes, np.ndarray, np.ndarray]]:
     """For each text of a block: its id, its bytes, and where the spans that repeat earlier documents start and end."""
-    key, doc, common = (flat(earlier, c, np.int64) for c in ("key", "doc", "common"))
+    key, check, doc, common = (flat(earlier, c, np.int64) for c in ("key", "check", "doc", "common"))
     first, n = flat(earlier, "first", np.int64), flat(earlier, "n", np.int64)
     order = np.argsort(key.view(np.uint64), kind="stable")
-    key, doc, first, n = key[order].view(np.uint64), doc[order], first[order], n[order]
+    key, check = key[order].view(np.uint64), check[order].view(np.uint64)
+    doc, first, n = doc[order], first[order], n[order]
     common = np.unique(common[common != 0]).view(np.uint64)
     common.sort()
     copies = set(flat(earlier, "copies", np.int64))
@@ -235,7 +239,8 @@ def covered_spans(block: pa.Table, earlier: pa.Table, length: int) -> Iterator[t
             low = np.searchsorted(key, runs.key, side="left")
             run, nth = _spread(np.searchsorted(key, runs.key, side="right") - low)
             span = low[run] + nth
-            later = ids[runs.row[run]] > doc[span]
+            own = PrefixHash(data, second=True).between(runs.start[run], runs.start[run] + runs.n[run] + length - 1)
+            later = (ids[runs.row[run]] > doc[span]) & (check[span] == own)
             begin = runs.start[run[later]] + first[span[later]]
             np.add.at(change, begin, 1)
             np.add.at(change, begin + n[span[later]] + length - 1, -1)

@@ -65,3 +65,25 @@ def equal_to_previous(data: np.ndarray, hashes: PrefixHash, suffixes: np.ndarray
         pairs = np.flatnonzero(same)
         same[pairs[data[suffixes[pairs] + k] != data[suffixes[pairs - 1] + k]]] = False
     return same
+
+
+def equal_strings(data: np.ndarray, start: np.ndarray, size: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Group equal strings of ``data``: the index of one string of each group, and the group of each string.
+
+    Equal strings have equal ``key``; strings with equal keys are confirmed byte by byte, and part if they differ.
+    """
+    _, first, group = np.unique(key, return_index=True, return_inverse=True)
+    pending = np.flatnonzero(first[group] != np.arange(len(key)))
+    while len(pending):
+        one = first[group[pending]]
+        same = size[pending] == size[one]
+        for k in range(int(size[pending].max())):
+            at = np.flatnonzero(same & (size[pending] > k))
+            same[at] = data[start[pending[at]] + k] == data[start[one[at]] + k]
+        # Those unlike the first string of their group form a new one, and are compared with its first.
+        pending = pending[~same]
+        _, new, which = np.unique(group[pending], return_index=True, return_inverse=True)
+        group[pending] = len(first) + which
+        first = np.r_[first, pending[new]]
+        pending = np.delete(pending, new)
+    return first, group
