@@ -1,11 +1,11 @@
-"""Comparing snapshots, and copying them for others to use."""
+"""Comparing snapshots, sizing them up, and copying them for others to use."""
 
 from __future__ import annotations
 
 import secrets
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from subledger.operators.diff import row_changes
@@ -13,7 +13,7 @@ from subledger.operators.pseudonyms import pseudonymise
 from subledger.plans.common import open_snapshot
 from subledger.schema import OPERATIONAL_TABLES
 from subledger.session import snapshot_root
-from subledger.sources.snapshots import Snapshot, publish
+from subledger.sources.snapshots import Snapshot, publish, published_snapshots, qualified
 from subledger.sources.tables import read_table
 
 
@@ -51,6 +51,40 @@ def _rows_of(snapshot: Snapshot, name: str, files: set[str]) -> DataFrame:
     return read_table(snapshot.spark, sorted(files), name, schema=snapshot.schema(name))
 
 
+def storage_report(spark: SparkSession, folder: str | None = None, keep: int = 2) -> DataFrame:
+    """What each published snapshot in ``folder`` takes up, and what would be free without all but the newest ``keep``.
+
+    Returns snapshot (1 is the oldest), table_name, kept, files, bytes, removable_files and removable_bytes. Snapshots
+    share files, so a file is removable only if no kept snapshot uses it, and it counts once, for the last one that does.
+    Files outside ``folder``, such as the tables that the first snapshot was made from, are never removable. Nothing is
+    deleted, and only names and sizes of files are read.
+    """
+    folder = folder or snapshot_root(spark)
+    snapshots = [Snapshot.open(spark, path) for path in published_snapshots(spark, folder)]
+    newest_removed = len(snapshots) - keep
+    uses = [(n, name, qualified(spark, path)) for n, snap in enumerate(snapshots, 1) for name in snap.paths for path in snap.path(name)]
+    used = spark.createDataFrame(uses, "snapshot int, table_name string, location string")
+    tables = used.select("snapshot", "table_name").distinct()
+    if not uses:
+        sizes = spark.createDataFrame([], "path string, length bigint")
+    else:
+        sizes = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(
+            sorted({location for *_, location in uses})).select("path", "length").distinct()
+    # A snapshot names single files or folders, so each file is looked up by its own path and by all folders around it.
+    parts = F.split("path", "/")
+    around = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda n: F.array_join(F.slice(parts, F.lit(1), n), "/"))
+    files = sizes.withColumn("location", F.explode(around)).join(used, "location").select(
+        "snapshot", "table_name", "path", "length").distinct()
+    last_use = F.max("snapshot").over(Window.partitionBy("path"))
+    removable = (F.col("snapshot") == F.col("last_use")) & (F.col("last_use") <= newest_removed) & F.col("path").startswith(
+        qualified(spark, folder) + "/")
+    totals = files.withColumn("last_use", last_use).groupBy("snapshot", "table_name").agg(
+        F.count("*").alias("files"), F.sum("length").alias("bytes"), F.count_if(removable).alias("removable_files"),
+        F.sum(F.when(removable, F.col("length")).otherwise(0)).alias("removable_bytes"))
+    return tables.join(totals, ["snapshot", "table_name"], "left").na.fill(0).select(
+        "snapshot", "table_name", (F.col("snapshot") > newest_removed).alias("kept"), "files", "bytes", "removable_files", "removable_bytes")
+
+
 def pseudonymised_copy(spark: SparkSession, root: str, secret: bytes | None = None) -> DataFrame:
     """Copy the seven tables to a place of their own, without names, addresses, phone numbers and birthdays.
 

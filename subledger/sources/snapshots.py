@@ -201,8 +201,15 @@ def _is_base_table(base: Snapshot, name: str) -> bool:
     return _path_exists(base.spark, table_path(base.root, name))
 
 
-def latest_snapshot(spark: SparkSession, root: str | None = None) -> Snapshot | None:
-    """The most recently published snapshot under ``root`` (default: the session's snapshot folder).
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with the name of its file system, as Spark reports the files it reads."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.makeQualified(hadoop_path).toString()
+
+
+def published_snapshots(spark: SparkSession, root: str | None = None) -> list[str]:
+    """The folders of all published snapshots under ``root`` (default: the session's snapshot folder), oldest first.
 
     Folders without a complete manifest (a job that stopped before publishing)
     are skipped.
@@ -213,7 +220,13 @@ def latest_snapshot(spark: SparkSession, root: str | None = None) -> Snapshot |
     fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     statuses = fs.globStatus(pattern) or []
     names = sorted(str(st.getPath().getParent().getParent().getName()) for st in statuses)
-    return Snapshot.open(spark, f"{base}/{names[-1]}") if names else None
+    return [f"{base}/{name}" for name in names]
+
+
+def latest_snapshot(spark: SparkSession, root: str | None = None) -> Snapshot | None:
+    """The most recently published snapshot under ``root``, as in ``published_snapshots``."""
+    folders = published_snapshots(spark, root)
+    return Snapshot.open(spark, folders[-1]) if folders else None
 
 
 def add_column(snapshot: Snapshot, table: str, column: str, data_type: T.DataType) -> Snapshot:
