@@ -49,7 +49,8 @@ def transitive_closure(edges: DataFrame, src: str, dst: str, starts: Iterable[st
 
     ``hops`` is the fewest edges on a path. Semi-naive evaluation: each round
     extends only the pairs first found in the previous round, so every pair is
-    joined once. Repeated edges count once.
+    joined once. Repeated edges count once. Edges and pairs are shuffled, never
+    broadcast: each round would send them through the driver again.
     """
     base = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")).distinct()
     step_edges = cut_lineage(base)
@@ -61,8 +62,8 @@ def transitive_closure(edges: DataFrame, src: str, dst: str, starts: Iterable[st
     while not frontier.isEmpty():
         hops += 1
         extended = frontier.select("src", F.col("dst").alias("mid")).join(
-            step_edges.select(F.col("src").alias("mid"), "dst"), "mid").select("src", "dst").distinct()
-        fresh = cut_lineage(extended.join(found, ["src", "dst"], "left_anti").withColumn("hops", F.lit(hops)))
+            step_edges.select(F.col("src").alias("mid"), "dst").hint("merge"), "mid").select("src", "dst").distinct()
+        fresh = cut_lineage(extended.join(found.hint("merge"), ["src", "dst"], "left_anti").withColumn("hops", F.lit(hops)))
         # Every piece of ``found`` is a written table, so the union never recomputes earlier rounds.
         found = found.unionByName(fresh)
         frontier = fresh

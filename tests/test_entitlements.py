@@ -110,3 +110,15 @@ def test_asked_principals_have_the_same_privileges_as_in_the_full_report(acl):
     for principal in {r["principal"] for r in everyone}:
         asked = entitlements.effective_privileges(events, members, [principal]).collect()
         assert sorted(asked) == sorted(r for r in everyone if r["principal"] == principal)
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_role_closure_broadcasts_no_table(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(recursion, "cut_lineage", lambda df, cut=recursion.cut_lineage: plans.append(plan_of(df)) or cut(df))
+    members = spark.createDataFrame([("b", "a"), ("c", "b"), ("d", "c")], "role string, member string")
+    assert recursion.role_closure(members).count() == 6
+    assert len(plans) == 4 and not any("Broadcast" in p for p in plans)
