@@ -47,10 +47,13 @@ def current_grants(acl_events: DataFrame) -> DataFrame:
 
 
 def effective_from(grants: DataFrame, closure: DataFrame) -> DataFrame:
-    """principal, object, privilege, direct from direct grants and a (member, role) closure."""
+    """principal, object, privilege, direct from direct grants and a (member, role) closure.
+
+    Both grow with the number of principals, so neither is broadcast.
+    """
     direct = grants.select(F.col("grantee").alias("principal"), "object", "privilege", F.lit(True).alias("direct"))
     inherited = closure.select("member", "role").join(
-        grants.select(F.col("grantee").alias("role"), "object", "privilege"), "role").select(
+        grants.select(F.col("grantee").alias("role"), "object", "privilege").hint("merge"), "role").select(
         F.col("member").alias("principal"), "object", "privilege", F.lit(False).alias("direct"))
     return direct.unionByName(inherited).groupBy("principal", "object", "privilege").agg(
         F.max("direct").alias("direct"))

@@ -122,3 +122,7 @@ def test_role_closure_broadcasts_no_table(spark, monkeypatch):
     members = spark.createDataFrame([("b", "a"), ("c", "b"), ("d", "c")], "role string, member string")
     assert recursion.role_closure(members).count() == 6
     assert len(plans) == 4 and not any("Broadcast" in p for p in plans)
+
+
+def test_effective_privileges_broadcast_no_table(acl):
+    assert "Broadcast" not in plan_of(entitlements.effective_privileges(*acl))
