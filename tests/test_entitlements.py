@@ -126,3 +126,7 @@ def test_role_closure_broadcasts_no_table(spark, monkeypatch):
 
 def test_effective_privileges_broadcast_no_table(acl):
     assert "Broadcast" not in plan_of(entitlements.effective_privileges(*acl))
+
+
+def test_without_role_broadcasts_no_table(acl):
+    assert "Broadcast" not in plan_of(entitlements.without_role(*acl, "seller"))
