@@ -130,3 +130,7 @@ def test_effective_privileges_broadcast_no_table(acl):
 
 def test_without_role_broadcasts_no_table(acl):
     assert "Broadcast" not in plan_of(entitlements.without_role(*acl, "seller"))
+
+
+def test_entitlement_summary_broadcasts_no_table(acl):
+    assert "Broadcast" not in plan_of(entitlements.entitlement_summary(entitlements.effective_privileges(*acl)))
