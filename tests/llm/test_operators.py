@@ -207,6 +207,22 @@ def test_suffix_tree_keeps_rare_contexts_of_large_inputs(spark):
     assert found[51]["n_known"] == 1 and found[51]["score"] > -25
 
 
+def test_suffix_tree_tells_words_apart_by_whole_words_before_them(spark):
+    # Made-up texts: only the word before last, more than five letters away, says which word comes next.
+    made = [(i, ("yesterday everybody laughed " if i % 2 else "tomorrow everybody travels ") * 5) for i in range(40)]
+    made += [(50, "yesterday everybody laughed"), (51, "yesterday everybody travels"), (52, "tomorrow everybody laughed"), (53, "tomorrow everybody travels")]
+    found = rows(suffix_tree.score_texts(spark.createDataFrame(made, "doc_id long, text string"), F.col("doc_id") >= 50))
+    assert found[50]["score"] > found[51]["score"] + 1 and found[53]["score"] > found[52]["score"] + 1
+    assert found[50]["score"] > found[50]["base_score"]
+
+
+def test_suffix_tree_asks_for_pairs_of_words_in_both_orders():
+    end, a, b = suffix_tree.END, *suffix_tree.mix(np.array([1, 2], np.uint64))
+    token = np.array([end, a, b, a, a, end])
+    cells = suffix_tree.follow(token, np.zeros(6), suffix_tree.TOLD.empty_table(), 4)[2]
+    assert len(set(cells.tolist())) == len(cells) == 5
+
+
 def test_suffix_tree_probabilities_add_up_to_one():
     random = np.random.default_rng(4)
     n = np.zeros((4, 4, 256))
