@@ -6,11 +6,12 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from subledger.llm import (
-    components, exact_dedup, line_runs, minhash, packing, piece_bpe, quality, repeated_text, suffix_tree, topk_search, warc)
+    components, exact_dedup, line_runs, minhash, packed, packing, piece_bpe, quality, repeated_text, suffix_tree, topk_search, warc)
 
 WORDS = [f"w{i}" for i in range(400)]
 PASSAGE = " ".join(WORDS[:30])
@@ -223,6 +224,22 @@ def test_suffix_tree_asks_for_pairs_of_words_in_both_orders():
     assert len(set(cells.tolist())) == len(cells) == 5
 
 
+def test_suffix_tree_asks_for_pairs_of_words_in_little_space():
+    random = np.random.default_rng(5)
+    number = np.minimum(random.zipf(1.3, 200_000), 100_000).astype(np.uint64)
+    token = number << np.uint64(36) | suffix_tree.mix(number) >> np.uint64(28)
+    block = pa.table({"block": [0], "held_out": [False]})
+    asked = suffix_tree.cells_to_ask(block, token, np.zeros(len(token), np.int64), np.log10(1 / (number + 1.0)), suffix_tree.TOLD.empty_table(), 4, 200_000)
+    pairs = len(np.unique(number[:-1] << np.uint64(28) | number[1:]))
+    assert asked.nbytes < 7 * pairs
+
+
+def test_squeezed_numbers_come_back():
+    for made in ([], [0], [0, 0], [3, 1, 2], [5, 5, 900], [2**64 - 1, 0, 7], [1, 2**63, 2**64 - 1]):
+        values = np.array(made, np.uint64)
+        assert packed.unsqueeze(packed.squeeze(values)).tolist() == made
+
+
 def test_suffix_tree_probabilities_add_up_to_one():
     random = np.random.default_rng(4)
     n = np.zeros((4, 4, 256))
