@@ -3,6 +3,7 @@
 import hashlib
 import io
 import os
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -265,3 +266,18 @@ def test_quality_learns_from_every_passage_of_long_texts(spark, monkeypatch):
     docs = spark.createDataFrame([(1, "a " * 51200, 1), (2, "b", 0), (3, None, 1)], "doc_id long, text string, quality int")
     monkeypatch.setattr(quality, "fit", lambda bags, labels: [len(b) for b in bags])
     assert quality.train(docs, docs) == [100, 1, 1]
+
+
+def test_quality_sends_only_the_model_to_the_driver(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, "a", 1), (2, "b", 0)], "doc_id long, text string, quality int")
+    monkeypatch.setattr(quality, "fit", lambda bags, labels: os.getpid())
+    assert quality.train(docs, docs) != os.getpid()
+
+
+def test_quality_learns_with_one_copy_of_the_passages():
+    bags = list(np.random.default_rng(3).random((40, 250, quality.FEATURES), np.float32))
+    tracemalloc.start()
+    quality.fit(bags, np.arange(40, dtype=np.float32) % 2, epochs=0)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 1.5 * sum(b.nbytes for b in bags)
