@@ -5,6 +5,7 @@ import io
 import os
 import tracemalloc
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -218,6 +219,25 @@ def test_suffix_tree_tells_words_apart_by_whole_words_before_them(spark):
     assert found[50]["score"] > found[50]["base_score"]
 
 
+def test_suffix_tree_settles_the_longest_contexts_without_the_texts(spark, docs, tmp_path):
+    docs.write.parquet(str(tmp_path / "texts"))
+    found = suffix_tree.score_texts(spark.read.parquet(str(tmp_path / "texts")), F.col("doc_id") % 2 == 0)
+    assert not [f for f in found.inputFiles() if str(tmp_path) in f]
+    scored = found.collect()
+    assert Counter(r["doc_id"] for r in scored) == Counter([i for i, _ in TEXTS] + [None])
+    assert len({r["score"] for r in scored if r["doc_id"] in (8, 9)}) == 1 and all(r["score"] < 0 for r in scored)
+
+
+def test_suffix_tree_adds_late_answers_to_the_texts_that_wait_for_them():
+    texts = pa.table({name: [7, 8, 8] for name in suffix_tree.SCORES.names} | {
+        "score": [-9.0, -1.0, -5.0], "answer": pa.array([[2, 0], [], [1, 2]], pa.list_(pa.int32()))})
+    # The first of the answers is that of part 0.
+    told = pa.table({"part": [3, 0], "log10": [packed.squeeze(np.array(x)) for x in ([257, 513], [1025])]})
+    assert suffix_tree.settle(texts, told)["score"].to_pylist() == [-10.5, -1.0, -5.75]
+    none = suffix_tree.settle(texts.slice(1, 1), told.slice(0, 0))
+    assert none["score"].to_pylist() == [-1.0] and none["doc_id"].to_pylist() == [8]
+
+
 def test_suffix_tree_asks_for_pairs_of_words_in_both_orders():
     end, a, b = suffix_tree.END, *suffix_tree.mix(np.array([1, 2], np.uint64))
     token = np.array([end, a, b, a, a, end])
