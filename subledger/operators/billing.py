billing_audit: expand subscriptions to months after the shuffle

Symptom: comparing charges with the billing rule shuffled 183 MB for 0.07 GB of tables.
Evidence: 97 MB were subscriptions, sent as a row for each month that they cover (700,000 subscriptions made 6.9 million rows), and 82 MB the compared months, sent once more to leave out unknown subscribers.
Fix: periods of a subscriber that cover the same months are summed, then dealt out by the subscriber together with the charges. They expand to months only there, where months are also summed, compared and matched with the subscribers, so neither months nor results are shuffled.
Effect: at 1 GB of input CPU 468 -> 424 s, shuffle 1.10 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 18 -> 3 s, peak JVM execution memory of a task 970 -> 276 MB; at 6 GB of input CPU 2694 -> 1580 s, shuffle 12.48 -> 2.14 GB, spill 3.83 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 49 -> 7 s, peak JVM execution memory of a task 919 -> 839 MB; with hot keys, at 1 GB of input CPU 483 -> 358 s, shuffle 0.90 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 20 -> 3 s, peak JVM execution memory of a task 1006 -> 267 MB.

@@ -139,18 +139,29 @@ def resume_billing(subscribers: DataFrame, subscriptions: DataFrame, services: D
     return BillingRun(updated.drop("charge"), ledger, pending)
 
 
+def _covering(subscriptions: DataFrame, first_month: dt.date, last_month: dt.date) -> tuple[DataFrame, Column, Column]:
+    """The subscriptions in force on any first-of-month day in the range, and each one's first and last such day."""
+    first = F.greatest(F.lit(first_month), F.add_months(F.trunc(F.date_sub("start_date", 1), "month"), 1))
+    last = F.least(F.lit(last_month), F.coalesce(F.trunc("end_date", "month"), F.lit(last_month)))
+    covering = subscriptions.where(
+        (F.col("start_date") <= F.lit(last_month)) & (F.col("end_date").isNull() | (F.col("end_date") >= F.lit(first_month))))
+    return covering.where(first <= last), first, last
+
+
+def within_month_starts(subscriptions: DataFrame, first_month: dt.date, last_month: dt.date) -> DataFrame:
+    """The subscriptions in force on any first-of-month day in the range, with the first and last such day as their dates."""
+    covering, first, last = _covering(subscriptions, first_month, last_month)
+    return covering.withColumns({"start_date": first, "end_date": last})
+
+
 def month_starts_between(subscriptions: DataFrame, first_month: dt.date, last_month: dt.date) -> DataFrame:
     """One row per subscription and first-of-month day in the range on which it is in force.
 
     Each subscription expands to the months that its period covers, so the work
     stays proportional to the table.
     """
-    first = F.greatest(F.lit(first_month), F.add_months(F.trunc(F.date_sub("start_date", 1), "month"), 1))
-    last = F.least(F.lit(last_month), F.coalesce(F.trunc("end_date", "month"), F.lit(last_month)))
-    covering = subscriptions.where(
-        (F.col("start_date") <= F.lit(last_month)) & (F.col("end_date").isNull() | (F.col("end_date") >= F.lit(first_month))))
-    return covering.where(first <= last).withColumn(
-        "month", F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))))
+    covering, first, last = _covering(subscriptions, first_month, last_month)
+    return covering.withColumn("month", F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))))
 
 
 def month_starts_in_force(subscriptions: DataFrame, year: int) -> DataFrame:

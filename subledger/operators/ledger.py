@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from subledger.functions.money import to_money
-from subledger.operators.billing import month_starts_between
+from subledger.operators.billing import month_starts_between, within_month_starts
 
 TOTAL = "decimal(20,2)"
 
@@ -70,17 +70,25 @@ def audit_billing(subscribers: DataFrame, subscriptions: DataFrame, services: Da
     Checks every first of a month from ``first`` to ``last``. ``due`` sums the present prices of the subscriptions in
     force, ``billed`` the ledger entries that ``actor`` wrote for the day; NULL means that there are none, which
     differs from 0.00. A charge written in several entries is right if their sum is.
+
+    Periods expand to months only once all rows of a subscriber are in one place. Before that, periods of the same months
+    are summed, so a subscriber with very many subscriptions has no more rows there than there are such periods.
     """
-    months = month_starts_between(subscriptions.select("subscriber_id", "service_id", "start_date", "end_date"), first, last)
+    periods = within_month_starts(subscriptions.select("subscriber_id", "service_id", "start_date", "end_date"), first, last)
     prices = services.select(F.col("id").alias("service_id"), "monthly_price")
-    due = months.join(prices, "service_id").groupBy("subscriber_id", "month").agg(F.sum("monthly_price").cast(TOTAL).alias("due"))
+    due = periods.join(prices, "service_id").groupBy("subscriber_id", "start_date", "end_date").agg(F.sum("monthly_price").alias("due"))
     written = payments.where((F.col("ucr") == F.lit(actor)) & F.col("payment_date").between(first, last) & (F.day("payment_date") == 1))
-    billed = written.groupBy("subscriber_id", F.col("payment_date").alias("month")).agg(
-        F.sum("amount").cast(TOTAL).alias("billed"), F.count(F.lit(1)).alias("entries"))
+    billed = written.groupBy("subscriber_id", F.col("payment_date").alias("start_date")).agg(
+        F.sum("amount").alias("billed"), F.count(F.lit(1)).alias("entries")).withColumn("end_date", F.col("start_date"))
+    # Rows expand and are summed and sorted in the same task, so it gets half as many subscribers as elsewhere. Without a
+    # number, partitions would be merged by their size before rows expand.
+    partitions = 2 * int(subscribers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    together = due.unionByName(billed, allowMissingColumns=True).repartition(partitions, "subscriber_id")
+    months = month_starts_between(together, first, last).groupBy("subscriber_id", "month").agg(
+        F.sum("due").cast(TOTAL).alias("due"), F.sum("billed").cast(TOTAL).alias("billed"), F.sum("entries").alias("entries"))
     known = subscribers.select(F.col("id").alias("subscriber_id"))
     none = F.lit(0).cast(TOTAL)
-    return due.join(billed, ["subscriber_id", "month"], "full_outer").where(~F.col("due").eqNullSafe(F.col("billed"))).join(
-        known, "subscriber_id", "left_semi").select(
+    return months.where(~F.col("due").eqNullSafe(F.col("billed"))).join(known, "subscriber_id", "left_semi").select(
         "subscriber_id", "month", "due", "billed", F.coalesce("entries", F.lit(0)).cast("long").alias("entries"),
         (F.coalesce("billed", none) - F.coalesce("due", none)).cast(TOTAL).alias("difference"))
 

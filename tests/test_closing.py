@@ -55,6 +55,29 @@ def test_billing_audit(spark):
                    (3, july, M("60.00"), M("1.00"), 1, M("-59.00")), (3, august, M("60.00"), None, 0, M("-60.00")), (4, july, None, M("0.00"), 1, M("0.00"))}
 
 
+def test_billing_audit_sums_periods_before_they_expand_to_months(spark):
+    first, last = D("2022-01-01"), D("2022-12-01")
+    # Subscriber 1 has a very large share of all subscriptions, some of them equal; id 9 comes twice, and one start and one subscriber are missing.
+    periods = [(i, 1, 1, D(f"2022-0{1 + i % 3}-15"), D("2022-05-31") if i % 2 else None) for i in range(60)]
+    periods += [(90, 3, 2, D("2021-01-01"), D("2022-01-01")), (90, 3, 2, D("2021-01-01"), D("2022-01-01")), (91, 3, 1, None, None), (92, None, 1, first, None)]
+    subscriptions = spark.createDataFrame(periods, "id long, subscriber_id long, service_id long, start_date date, end_date date")
+    services = spark.createDataFrame([(1, M("2.50")), (2, None)], "id long, monthly_price decimal(10,2)")
+    subscribers = spark.createDataFrame([(1,), (3,), (3,), (None,)], "id long")
+    charges = [(9, 1, M("1.00"), first, "job"), (9, 1, M("1.00"), first, "job"), (10, 3, None, last, "job"), (11, None, M("7.00"), last, "job"), (12, 3, M("7.00"), None, "job")]
+    payments = spark.createDataFrame(charges, "id long, subscriber_id long, amount decimal(10,2), payment_date date, ucr string")
+    found = ledger.audit_billing(subscribers, subscriptions, services, payments, first, last, "job")
+
+    expected = {(1, first, None, M("2.00"), 2, M("2.00"))}
+    for day in (D(f"2022-{m:02}-01") for m in range(2, 13)):
+        due = M("2.50") * sum(s <= day and (e is None or e >= day) for _, i, _, s, e in periods if i == 1)
+        expected.add((1, day, due, None, 0, -due))
+    got = [tuple(r) for r in found.collect()]
+    assert set(got) == expected and len(got) == len(expected)
+    # The rows that expand to months are dealt out before that, by their subscriber alone, and not again.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate explode") < plan.index("RepartitionByExpression [subscriber_id") < plan.index("Union")
+
+
 def test_pseudonyms(spark, root):
     value = spark.createDataFrame([("Ä b",), (None,)], "v string").select(keyed_hash(F.col("v"), b"key").alias("h"))
     assert [r["h"] for r in value.collect()] == [hmac.new(b"key", "Ä b".encode(), hashlib.sha256).hexdigest(), None]
