@@ -57,8 +57,14 @@ def run_update_stream(aggregated: DataFrame, sink: str, checkpoint: str, availab
 
 
 def latest_rows(spark: SparkSession, sink: str, key: list[str]) -> DataFrame:
-    """The latest emitted row of every key in ``sink``."""
+    """The latest emitted row of every key in ``sink``.
+
+    A batch has each key once, so the rows of a single one are the latest as they are and needn't be shuffled.
+    """
     emitted = spark.read.parquet(sink)
+    batches = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{sink}/{BATCH}=*")
+    if len(batches.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(batches)) == 1:
+        return emitted.drop(BATCH)
     ranked = emitted.withColumn("__rank", F.row_number().over(
         Window.partitionBy(*key).orderBy(F.col(BATCH).desc())))
     return ranked.where(F.col("__rank") == 1).drop("__rank", BATCH)

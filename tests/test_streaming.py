@@ -32,6 +32,22 @@ def test_ledger_stream_survives_restart_and_redelivery(spark):
     assert got == {1: (dt.date(2023, 3, 1), Decimal("18.00"), 4), 2: (dt.date(2022, 1, 1), Decimal("0.00"), 1)}
 
 
+def test_latest_rows_are_ranked_only_among_several_batches(spark, tmp_path):
+    sink = str(tmp_path / "sink")
+
+    def emit(rows, batch):
+        spark.createDataFrame(rows, "subscriber_id long, entries long").write.parquet(f"{sink}/{ledger.BATCH}={batch}")
+        return ledger.latest_rows(spark, sink, ["subscriber_id"])
+
+    plan = lambda found: found._jdf.queryExecution().executedPlan().toString()
+    one = emit([(1, 2), (2, 5), (None, 1)], 9)
+    assert one.columns == ["subscriber_id", "entries"] and "Exchange" not in plan(one)
+    assert sorted(map(str, map(tuple, one.collect()))) == ["(1, 2)", "(2, 5)", "(None, 1)"]
+    several = emit([(1, 3), (None, 4), (7, 1)], 10)
+    assert several.columns == one.columns and "Exchange" in plan(several)
+    assert sorted(map(str, map(tuple, several.collect()))) == ["(1, 3)", "(2, 5)", "(7, 1)", "(None, 4)"]
+
+
 def test_order_revenue_stream_hot_share(spark):
     folder = tempfile.mkdtemp(prefix="orders-")
     source, sink, checkpoint = (os.path.join(folder, p) for p in ("in", "sink", "ckpt"))
